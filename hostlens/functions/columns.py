@@ -111,19 +111,20 @@ def duration_text(start: Column, end: Column) -> Column:
 
 
 def url_ancestors(url: Column) -> Column:
-    """Every prefix of ``url`` that ends just before a '/', lower-cased
-    (ASCII), so a ``LIKE 'base/%'`` test becomes an equi-join on the prefix.
-
-    Prefixes that end inside the scheme separator (``http:`` and
-    ``http:/``) are dropped: every URL shares them and they would make one
-    join key hold the whole table.
-    """
+    """Every prefix of ``url`` that ends just before a '/', with ASCII letters
+    lower-cased, so a ``lower(url) LIKE lower(base) || '/%'`` test becomes an
+    equi-join of ``lower(base)`` with one of these prefixes."""
     low = ascii_lower(url)
     positions = F.filter(
         F.sequence(F.lit(1), F.greatest(F.length(low), F.lit(1))),
         lambda i: F.substring(low, i, 1) == "/")
-    prefixes = F.transform(positions, lambda i: F.substring(low, F.lit(1), i - 1))
-    return F.filter(prefixes, lambda p: ~p.endswith(":") & ~p.endswith(":/") & (p != ""))
+    return F.transform(positions, lambda i: F.substring(low, F.lit(1), i - 1))
+
+
+def is_scheme_prefix(prefix: Column) -> Column:
+    """True for prefixes every URL of a scheme shares (``''``, ``http:`` and
+    ``http:/``); joins salt these keys so one key never holds every row."""
+    return (prefix == "") | prefix.endswith(":") | prefix.endswith(":/")
 
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"

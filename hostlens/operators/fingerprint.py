@@ -118,10 +118,11 @@ def apply_banner_rules(hosts: DataFrame, matches: DataFrame, rules: list[dict])
                                                       F.lit(False))
 
     def update(acc, r):
-        return F.struct(r["os_name"].alias("os_name"),
-                        _keep_or_set(acc["os_flavor"], r["os_flavor"]).alias("os_flavor"),
-                        _keep_or_set(acc["purpose"], r["purpose"]).alias("purpose"),
-                        F.lit(BANNER_PROVENANCE).alias("comments"))
+        return F.named_struct(
+            F.lit("os_name"), r["os_name"],
+            F.lit("os_flavor"), _keep_or_set(acc["os_flavor"], r["os_flavor"]),
+            F.lit("purpose"), _keep_or_set(acc["purpose"], r["purpose"]),
+            F.lit("comments"), F.lit(BANNER_PROVENANCE))
 
     folded = _fold(F.col("_rules"), rules, fields, start, fires, update)
     out = joined.withColumn("_fp", F.when(F.col("_rules").isNull(), start).otherwise(folded))
@@ -151,11 +152,12 @@ def apply_web_rules(hosts: DataFrame, matches: DataFrame, rules: list[dict]) ->
         return (r["only_unknown"] == "0") | F.coalesce(acc["os_name"] == "Unknown", F.lit(False))
 
     def update(acc, r):
-        return F.struct(r["os_name"].alias("os_name"),
-                        _keep_or_set(acc["os_flavor"], r["os_flavor"]).alias("os_flavor"),
-                        _keep_or_set(acc["purpose"], r["purpose"]).alias("purpose"),
-                        _keep_or_set(acc["info"], r["info"]).alias("info"),
-                        F.lit(WEB_PROVENANCE).alias("comments"))
+        return F.named_struct(
+            F.lit("os_name"), r["os_name"],
+            F.lit("os_flavor"), _keep_or_set(acc["os_flavor"], r["os_flavor"]),
+            F.lit("purpose"), _keep_or_set(acc["purpose"], r["purpose"]),
+            F.lit("info"), _keep_or_set(acc["info"], r["info"]),
+            F.lit("comments"), F.lit(WEB_PROVENANCE))
 
     folded = _fold(F.col("_rules"), rules, fields, start, fires, update)
     out = joined.withColumn("_fp", F.when(F.col("_rules").isNull(), start).otherwise(folded))

@@ -37,8 +37,8 @@ def rows_of_duck(con, sql: str) -> Counter:
 def assert_same(df, con, sql: str, label: str = "") -> None:
     got, want = rows_of_spark(df), rows_of_duck(con, sql)
     if got != want:
-        extra = list((got - want).items())[:5]
-        missing = list((want - got).items())[:5]
+        extra = [repr(x)[:300] for x in list((got - want).items())[:5]]
+        missing = [repr(x)[:300] for x in list((want - got).items())[:5]]
         raise AssertionError(
             f"{label}: {sum(got.values())} rows vs {sum(want.values())} expected; "
             f"unexpected {extra}; missing {missing}")
