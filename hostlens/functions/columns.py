@@ -99,7 +99,7 @@ def display(col: Column, default: str = "-", width: int | None = 100,
 
 def epoch_to_text(seconds: Column, fmt: str = "yyyy/MM/dd HH:mm:ss") -> Column:
     """Render epoch seconds in UTC regardless of the session time zone."""
-    ntz = F.timestampadd("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    ntz = F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return F.date_format(ntz, fmt)
 
 
