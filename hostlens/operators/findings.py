@@ -357,3 +357,67 @@ def host_exposure_summary(f: Findings) -> DataFrame:
         out = out.join(part.withColumnRenamed("host_id", "id"), "id", "left")
     return out.select("id", "address", "os_name",
                       *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
+
+
+# ------------------------------------------------------------------ report
+
+REPORT_COLUMNS = ["section", "check", "title", "address", "host_name", "os_name", "port",
+                  "service", "detail"]
+
+
+def _report_rows(df: DataFrame, section: str, check: Column, title: Column,
+                 **cols: Column) -> DataFrame:
+    base = {c: F.lit(None).cast("int" if c == "port" else "string") for c in REPORT_COLUMNS}
+    base.update(section=F.lit(section), check=check, title=title)
+    base.update(cols)
+    return df.select(*[base[c].alias(c) for c in REPORT_COLUMNS])
+
+
+def _title(mapping: dict[str, str], col: str) -> Column:
+    return F.coalesce(F.element_at(F.create_map(*[F.lit(x) for kv in mapping.items()
+                                                  for x in kv]), F.col(col)), F.lit(None))
+
+
+def findings_report(f: Findings) -> DataFrame:
+    """Every finding family as one table ``(section, check, title, address,
+    host_name, os_name, port, service, detail)``.  Each family keeps its own
+    rows (repeats included); columns a family lacks are NULL."""
+    c, a = F.col, F.col("address")
+    parts = [
+        _report_rows(insecure_protocols(f), "service", c("check"), _title(INSECURE_TITLES, "check"),
+                     address=a, host_name=c("host_name"), os_name=c("os_name"), port=c("port"),
+                     service=c("service")),
+        _report_rows(outdated_services(f), "service", c("check"), _title(OUTDATED_TITLES, "check"),
+                     address=a, host_name=c("host_name"), os_name=c("os_name"), port=c("port"),
+                     service=c("service"), detail=c("info")),
+        _report_rows(common_findings(f), "plugin", c("plugin_id").cast("string"),
+                     F.lit("Common weakness"), address=a, host_name=c("host_name"),
+                     os_name=c("os_name"), port=c("port"), service=c("service")),
+        _report_rows(critical_service_findings(f), "plugin", c("plugin_id").cast("string"),
+                     F.lit("Critical remote exploit"), address=a, host_name=c("host_name"),
+                     os_name=c("os_name"), port=c("port"), service=c("service")),
+        _report_rows(critical_host_findings(f), "plugin", c("label"),
+                     F.concat(F.lit("Critical group "), c("label")), address=a,
+                     host_name=c("host_name"), os_name=c("os_name"), detail=c("qualifier")),
+        _report_rows(compliance_findings(f), "compliance", c("check"),
+                     _title(COMPLIANCE_TITLES, "check"), address=a, host_name=c("host_name"),
+                     os_name=c("os_name")),
+        _report_rows(unprivileged_scans(f), "quality", F.lit("unprivileged"),
+                     F.lit("Authenticated scan without root"), address=a,
+                     host_name=c("host_name"), os_name=c("os_name")),
+        _report_rows(failed_authentication(f), "quality", F.lit("failed_auth"),
+                     F.lit("Scanner login failed"), address=a, os_name=c("os_name"),
+                     detail=c("vuln_name")),
+        _report_rows(duplicate_macs(f.hosts), "quality", F.lit("duplicate_mac"),
+                     F.lit("MAC shared by several hosts"), address=a, host_name=c("name"),
+                     detail=c("mac")),
+        _report_rows(unknown_host_banners(f.hosts, f.services), "quality", F.lit("unknown_host"),
+                     F.lit("Banner of an unidentified host"), address=a, port=c("port"),
+                     service=c("service"), detail=c("info")),
+        _report_rows(devices_for_review(f.hosts), "quality", F.lit("review"),
+                     F.lit("Factory password review"), address=a),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
