@@ -28,13 +28,17 @@ def icontains(col: Column, term: str) -> Column:
 # ------------------------------------------------------------------ counts
 
 def inventory_totals(hosts: DataFrame, services: DataFrame, vulns: DataFrame) -> DataFrame:
-    """Dashboard totals: host rows, open service rows, vuln rows."""
-    h = hosts.agg(F.count("*").alias("hosts"))
-    s = services.agg(F.count_if(F.col("state") == "open").alias("services_open"))
-    v = vulns.agg(F.count("*").alias("vulns"))
-    return h.crossJoin(s).crossJoin(v).select(
-        F.col("hosts").cast("long"), F.col("services_open").cast("long"),
-        F.col("vulns").cast("long"))
+    """Dashboard totals: host rows, open service rows, vuln rows.  One pass
+    per table feeding a single global sum (partial sums per task)."""
+    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
+    parts = (hosts.select(one.alias("h"), zero.alias("s"), zero.alias("v"))
+             .unionByName(services.select(zero.alias("h"),
+                                          F.when(F.col("state") == "open", one)
+                                          .otherwise(zero).alias("s"), zero.alias("v")))
+             .unionByName(vulns.select(zero.alias("h"), zero.alias("s"), one.alias("v"))))
+    return parts.agg(F.coalesce(F.sum("h"), zero).alias("hosts"),
+                     F.coalesce(F.sum("s"), zero).alias("services_open"),
+                     F.coalesce(F.sum("v"), zero).alias("vulns"))
 
 
 def _top(df: DataFrame, order: list[Column], k: int) -> DataFrame:
