@@ -125,14 +125,20 @@ def host_services(services: DataFrame, host_id: int) -> DataFrame:
     return services.filter(F.col("host_id") == host_id)
 
 
-def vuln_ref_lists(vulns: DataFrame, vulns_refs: DataFrame, refs: DataFrame) -> DataFrame:
-    """``(vuln_id, refs)``: each vuln's ref names sorted (binary order) and
-    joined by ', '; a repeated link repeats its name; NULL when none."""
+def ref_name_lists(vulns_refs: DataFrame, refs: DataFrame) -> DataFrame:
+    """``(vuln_id, refs)`` for vulns with at least one resolvable link: ref
+    names sorted (binary order) and joined by ', '; a repeated link repeats
+    its name; links to missing refs are ignored."""
     names = vulns_refs.join(refs.select(F.col("id").alias("ref_id"), "name"), "ref_id") \
         .select("vuln_id", "name")
-    lists = names.groupBy("vuln_id").agg(
+    return names.groupBy("vuln_id").agg(
         F.array_join(F.array_sort(F.collect_list("name")), ", ").alias("refs"))
-    return vulns.select(F.col("id").alias("vuln_id")).join(lists, "vuln_id", "left")
+
+
+def vuln_ref_lists(vulns: DataFrame, vulns_refs: DataFrame, refs: DataFrame) -> DataFrame:
+    """``(vuln_id, refs)`` for every vuln; NULL when no name remains."""
+    return vulns.select(F.col("id").alias("vuln_id")).join(
+        ref_name_lists(vulns_refs, refs), "vuln_id", "left")
 
 
 def host_vulns(vulns: DataFrame, services: DataFrame, vulns_refs: DataFrame, refs: DataFrame,
@@ -142,9 +148,9 @@ def host_vulns(vulns: DataFrame, services: DataFrame, vulns_refs: DataFrame, ref
     svc = services.select(F.col("id").alias("service_id"), "port")
     ids = v.select(F.col("id").alias("vuln_id"))
     link = vulns_refs.join(ids, "vuln_id", "left_semi")
-    lists = vuln_ref_lists(v, link, refs)
+    lists = ref_name_lists(link, refs).withColumnRenamed("vuln_id", "id")
     return (v.join(svc, "service_id", "left")
-            .join(lists.withColumnRenamed("vuln_id", "id"), "id", "left")
+            .join(lists, "id", "left")
             .select("id", "name", "info", "service_id", "port", "refs"))
 
 
@@ -198,7 +204,7 @@ def search_vulns(hosts: DataFrame, services: DataFrame, vulns: DataFrame,
             F.col("vuln_id").alias("id"))
         v = v.join(linked, "id", "left_semi")
     svc = services.select(F.col("id").alias("service_id"), "port")
-    lists = vuln_ref_lists(v.select("id"), vulns_refs, refs).withColumnRenamed("vuln_id", "id")
+    lists = ref_name_lists(vulns_refs, refs).withColumnRenamed("vuln_id", "id")
     return (v.join(svc, "service_id", "left").join(lists, "id", "left")
             .select("id", "address", "hostname", "port", "name", "info", "refs"))
 

@@ -107,7 +107,8 @@ def mark_banner_attempted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark pending banners as attempted where a version scan probed the
     host port without an answer (TCP entries with an empty banner)."""
     hosts = table(spark, data_dir, "hosts")
-    obs = nmap_observations(table(spark, data_dir, "nmap_hosts"))
+    # a set of (address, port) pairs: repeated records change nothing
+    obs = nmap_observations(table(spark, data_dir, "nmap_hosts"), distinct_records=False)
     probed = (obs.filter((F.col("proto") == "tcp") & (F.col("info") == ""))
               .select("address", "port").distinct())
     attempted = hosts.select(F.col("id").alias("host_id"), "address") \

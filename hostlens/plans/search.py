@@ -225,7 +225,7 @@ def vulns_export_rows(hosts: DataFrame, services: DataFrame, vulns: DataFrame,
                       vulns_refs: DataFrame, refs: DataFrame) -> DataFrame:
     v = vulns.join(hosts.select(F.col("id").alias("host_id"), "address",
                                 F.col("name").alias("hostname")), "host_id")
-    lists = sr.vuln_ref_lists(v.select("id"), vulns_refs, refs).withColumnRenamed("vuln_id", "id")
+    lists = sr.ref_name_lists(vulns_refs, refs).withColumnRenamed("vuln_id", "id")
     j = (v.join(services.select(F.col("id").alias("service_id"), "port"), "service_id", "left")
          .join(lists, "id", "left"))
     return j.select(F.col("address").alias("Host"), F.col("hostname").alias("Hostname"),

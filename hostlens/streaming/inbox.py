@@ -90,7 +90,7 @@ def nmap_inbox(spark: SparkSession, paths: StreamPaths, hosts: DataFrame, servic
             base = mg.to_summaries(mg.inventory_service_observations(hosts, services))
         else:
             base = _service_summaries_of(spark, prev)
-        obs = nmap_observations(batch)
+        obs = nmap_observations(batch, distinct_records=False)
         incoming = mg.to_summaries(mg.scan_port_observations(obs))
         merged = mg.combine_summaries(base.unionByName(incoming))
         merged.write.mode("overwrite").parquet(f"{target}/summaries.parquet")
@@ -159,7 +159,7 @@ def nessus_inbox(spark: SparkSession, paths: StreamPaths, fmt: str = "xml",
         if is_published(spark, target):
             return
         prev = latest_published(spark, paths.state)
-        incoming = finding_summaries(nessus_items(batch))
+        incoming = finding_summaries(nessus_items(batch, distinct_records=False))
         if prev is not None:
             incoming = spark.read.parquet(f"{prev}/findings.parquet").unionByName(incoming)
         combine_findings(incoming).write.mode("overwrite").parquet(f"{target}/findings.parquet")
