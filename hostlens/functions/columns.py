@@ -6,19 +6,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_IPV4 = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$"
-_IPV6_CHARS = r"^[0-9A-Fa-f:]*(:[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3})?$"
+_OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_IPV4 = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
+_IPV6_CHARS = r"^[0-9a-f:]*(:[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3})?$"
 DOTTED_QUAD = r"[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}"
 
 
-def _octets_valid(parts: Column) -> Column:
-    return F.forall(parts, lambda p: p.try_cast("int") <= 255)
-
-
-def _ipv4_hex(text: Column) -> Column:
+def _ipv4_value(text: Column) -> Column:
+    """The 32-bit value of a dotted quad (validated by the caller)."""
     parts = F.split(text, r"\.")
-    return F.array_join(
-        F.transform(parts, lambda p: F.lpad(F.hex(p.try_cast("int")), 2, "0")), "")
+    value = F.lit(0).cast("long")
+    for i in range(4):
+        value = value * 256 + F.get(parts, i).cast("long")
+    return value
 
 
 def _ipv6_hex(addr: Column) -> Column:
@@ -26,8 +26,8 @@ def _ipv6_hex(addr: Column) -> Column:
     a = F.lower(addr)
     # an embedded dotted quad becomes two hex groups
     quad = F.regexp_extract(a, r"([0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3})$", 1)
-    quad_hex = _ipv4_hex(quad)
-    a = F.when(quad != "", F.concat(
+    quad_hex = F.lower(F.lpad(F.hex(_ipv4_value(quad)), 8, "0"))
+    a = F.when(quad.rlike(_IPV4), F.concat(
         F.regexp_replace(a, r"[0-9.]+$", ""),
         F.substring(quad_hex, 1, 4), F.lit(":"), F.substring(quad_hex, 5, 4))).otherwise(a)
     halves = F.split(a, "::", -1)
@@ -52,12 +52,15 @@ def _ipv6_hex(addr: Column) -> Column:
 def ip_sort_key(address: Column) -> Column:
     """Sort key that orders addresses the way network addresses sort:
     IPv4 numerically, then IPv6 by 128-bit value, then other text by binary
-    order.  The key is a struct (kind, hex, text); compare it directly."""
-    v4 = address.rlike(_IPV4) & _octets_valid(F.split(address, r"\."))
-    v6hex = F.when(address.contains(":"), _ipv6_hex(address))
-    kind = F.when(v4, 0).when(v6hex.isNotNull(), 1).otherwise(2)
-    hexkey = F.when(v4, _ipv4_hex(address)).when(v6hex.isNotNull(), v6hex).otherwise(F.lit(""))
-    return F.struct(kind.alias("kind"), hexkey.alias("hex"),
+    order.  The key is a struct (kind, v4, v6, text); compare it directly.
+    Materialise it as a column before sorting: a computed sort expression
+    is re-evaluated by every comparison."""
+    v4 = address.rlike(_IPV4)
+    v6 = F.when(~v4 & address.contains(":"), _ipv6_hex(address))
+    kind = F.when(v4, 0).when(v6.isNotNull(), 1).otherwise(2)
+    return F.struct(kind.alias("kind"),
+                    F.when(v4, _ipv4_value(address)).otherwise(F.lit(0).cast("long")).alias("v4"),
+                    F.coalesce(v6, F.lit("")).alias("v6"),
                     F.when(kind == 2, address).otherwise(F.lit("")).alias("text"))
 
 

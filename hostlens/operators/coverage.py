@@ -108,24 +108,30 @@ def url_cover_keys(results: DataFrame) -> DataFrame:
     The authority is the text after ``://`` up to the next '/'.  A bracketed
     IPv6 host matches the bare address.  An authority that is the address
     alone also covers port 80 under ``http`` and port 443 under ``https``.
+    The parsing is staged in successive projections so each step is
+    computed once per row.
     """
     url = F.col("url")
     sep = F.instr(url, "://")
-    scheme = F.lower(F.substring(url, F.lit(1), sep - 1))
-    rest = F.substring(url, sep + 3, 1 << 20)
-    slash = F.instr(rest, "/")
-    authority = ascii_lower(F.when(slash > 0, F.substring(rest, F.lit(1), slash - 1))
-                            .otherwise(rest))
-    close = F.instr(authority, "]")
-    bracketed = authority.startswith("[") & (close > 0)
-    inner = F.substring(authority, F.lit(2), close - 2)
-    after = F.substring(authority, close + 1, 1 << 20)
-    as_given = F.when(bracketed, F.concat(inner, after)).otherwise(authority)
-    alone = F.when(bracketed & (after == ""), inner).when(~bracketed, authority)
-    default = (F.when(scheme == "http", F.concat(alone, F.lit(":80")))
-               .when(scheme == "https", F.concat(alone, F.lit(":443"))))
+    step1 = results.filter(sep > 0).select(
+        F.lower(F.substring(url, F.lit(1), sep - 1)).alias("scheme"),
+        F.substring(url, sep + 3, 1 << 20).alias("rest"))
+    slash = F.instr(F.col("rest"), "/")
+    step2 = step1.select("scheme", ascii_lower(
+        F.when(slash > 0, F.substring(F.col("rest"), F.lit(1), slash - 1))
+        .otherwise(F.col("rest"))).alias("auth")).distinct()
+    auth = F.col("auth")
+    close = F.instr(auth, "]")
+    step3 = step2.select("scheme", "auth", (auth.startswith("[") & (close > 0)).alias("br"),
+                         F.substring(auth, F.lit(2), close - 2).alias("inner"),
+                         F.substring(auth, close + 1, 1 << 20).alias("after"))
+    br, inner, after = F.col("br"), F.col("inner"), F.col("after")
+    as_given = F.when(br, F.concat(inner, after)).otherwise(auth)
+    alone = F.when(br & (after == ""), inner).when(~br, auth)
+    default = (F.when(F.col("scheme") == "http", F.concat(alone, F.lit(":80")))
+               .when(F.col("scheme") == "https", F.concat(alone, F.lit(":443"))))
     keys = F.filter(F.array(as_given, default), lambda k: k.isNotNull())
-    return (results.filter(sep > 0).select(F.explode(keys).alias("key")).distinct())
+    return step3.select(F.explode(keys).alias("key")).distinct()
 
 
 def web_probe_gaps(hosts: DataFrame, services: DataFrame, results: DataFrame) -> DataFrame:
