@@ -228,21 +228,25 @@ def host_list_page(hosts: DataFrame, size: int = 100, number: int = 1) -> DataFr
 EXACT_BELOW = 1000
 """Groups whose sketch estimate is below this are recounted exactly."""
 
+SKETCH_LG_K = 14
+"""HLL sketch size: 2^14 buckets, about 0.8% relative standard error, so the
+5% tolerance is more than six standard errors."""
 
-def approx_open_host_counts(hosts: DataFrame, services: DataFrame,
-                            rsd: float = 0.01) -> DataFrame:
+
+def approx_open_host_counts(hosts: DataFrame, services: DataFrame) -> DataFrame:
     """Estimated distinct host addresses per open ``(port, proto)``.
 
-    A HyperLogLog++ sketch per group (partial sketches merge map-side)
-    gives the estimate; groups whose estimate is below ``EXACT_BELOW`` are
-    recounted exactly, so small counts are exact while large ones cost one
-    sketch.  The recount only shuffles rows of small groups.
+    A mergeable HyperLogLog sketch per group (partial sketches are built in
+    each task and unioned after the shuffle) gives the estimate; groups whose
+    estimate is below ``EXACT_BELOW`` are recounted exactly, so small counts
+    are exact while large ones cost one sketch.  The recount only shuffles
+    rows of small groups.
     """
     open_s = services.filter(F.col("state") == "open").select("host_id", "port", "proto")
     rows = open_s.join(hosts.select(F.col("id").alias("host_id"), "address"), "host_id") \
         .select("port", "proto", "address")
     est = rows.groupBy("port", "proto").agg(
-        F.approx_count_distinct("address", rsd).alias("approx"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("address", SKETCH_LG_K)).alias("approx"))
     small = est.filter(F.col("approx") < EXACT_BELOW).select("port", "proto")
     exact = (rows.join(small, ["port", "proto"], "left_semi").distinct()
              .groupBy("port", "proto").agg(F.count("*").alias("exact")))

@@ -42,3 +42,19 @@ def test_host_list_page_follows_address_order(spark):
     rows.sort(key=lambda r: (_key(r[1]), r[0]))
     want = [(i + 201, *r) for i, r in enumerate(rows[200:300])]
     assert sorted(got) == want
+
+
+def test_sketch_path_for_large_groups(spark):
+    from hostlens.operators.search import approx_open_host_counts
+    from hostlens.sources.tables import HOSTS, SERVICES
+    n = 5000
+    hosts = spark.createDataFrame(
+        [(i, f"10.{i // 65536}.{i // 256 % 256}.{i % 256}", None, None, None, None, None,
+          None, None, None) for i in range(n)], HOSTS)
+    services = spark.createDataFrame(
+        [(i, i, 80, "tcp", "open", "http", "", None) for i in range(n)]
+        + [(n + i, i, 22, "tcp", "open", "ssh", "", None) for i in range(42)], SERVICES)
+    got = {(r.port, r.proto): r.hosts_est for r in approx_open_host_counts(hosts, services)
+           .collect()}
+    assert got[(22, "tcp")] == 42
+    assert abs(got[(80, "tcp")] - n) <= 0.05 * n
