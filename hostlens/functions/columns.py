@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-_IPV4 = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
+IPV4_PATTERN = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
 _IPV6_CHARS = r"^[0-9a-f:]*(:[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3})?$"
 DOTTED_QUAD = r"[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}"
 
@@ -27,7 +27,7 @@ def _ipv6_hex(addr: Column) -> Column:
     # an embedded dotted quad becomes two hex groups
     quad = F.regexp_extract(a, r"([0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3})$", 1)
     quad_hex = F.lower(F.lpad(F.hex(_ipv4_value(quad)), 8, "0"))
-    a = F.when(quad.rlike(_IPV4), F.concat(
+    a = F.when(quad.rlike(IPV4_PATTERN), F.concat(
         F.regexp_replace(a, r"[0-9.]+$", ""),
         F.substring(quad_hex, 1, 4), F.lit(":"), F.substring(quad_hex, 5, 4))).otherwise(a)
     halves = F.split(a, "::", -1)
@@ -55,7 +55,7 @@ def ip_sort_key(address: Column) -> Column:
     order.  The key is a struct (kind, v4, v6, text); compare it directly.
     Materialise it as a column before sorting: a computed sort expression
     is re-evaluated by every comparison."""
-    v4 = address.rlike(_IPV4)
+    v4 = address.rlike(IPV4_PATTERN)
     v6 = F.when(~v4 & address.contains(":"), _ipv6_hex(address))
     kind = F.when(v4, 0).when(v6.isNotNull(), 1).otherwise(2)
     return F.struct(kind.alias("kind"),

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hostlens.operators import merge as mg
+from hostlens.operators.cleaning import prune_services
 from hostlens.operators.imports import nessus_inventory
 from hostlens.operators.web import clean_web_results
 from hostlens.sinks.snapshots import (is_published, latest_published, mark_published)
@@ -79,7 +80,8 @@ def nmap_inbox(spark: SparkSession, paths: StreamPaths, hosts: DataFrame, servic
 
     After each batch the state folder holds a published snapshot with the
     merged observation summaries (never pruned) and a separate refreshed
-    view of current services.  Returns the streaming query.
+    view of current services without closed and filtered ones.  Returns the
+    streaming query.
     """
     def fold(batch: DataFrame, batch_id: int) -> None:
         target = f"{paths.state.rstrip('/')}/snapshot-{batch_id:012d}"
@@ -94,7 +96,9 @@ def nmap_inbox(spark: SparkSession, paths: StreamPaths, hosts: DataFrame, servic
         incoming = mg.to_summaries(mg.scan_port_observations(obs))
         merged = mg.combine_summaries(base.unionByName(incoming))
         merged.write.mode("overwrite").parquet(f"{target}/summaries.parquet")
-        view = mg.current_services(_service_summaries_of(spark, target))
+        # the refreshed view drops closed and filtered services; the merged
+        # summaries themselves stay unpruned
+        view = prune_services(mg.current_services(_service_summaries_of(spark, target)))
         view.write.mode("overwrite").parquet(f"{target}/services_view.parquet")
         mark_published(spark, target)
 

@@ -10,8 +10,8 @@ import pytest
 
 from conftest import data_root
 
-MODULES = ["cleaning", "coverage", "findings", "fingerprints", "imports", "scans", "search",
-           "web"]
+MODULES = ["cleaning", "coverage", "exposure", "findings", "fingerprints", "imports", "scans",
+           "search", "web"]
 WRITERS = {"inventory_refresh", "clear_failed_auth", "web_results_cleaning", "nmap_import",
            "nessus_import", "inventory_merge", "services_csv_export", "vulns_csv_export",
            "findings_report", "scan_export_manifest"}
