@@ -89,6 +89,9 @@ def bre_to_java(pattern: str) -> str:
             i = j + 1
             continue
         if ch == "*":
+            if out and out[-1] == "*":
+                i += 1
+                continue
             prev_is_atom = bool(out) and not (len(out) == 1 and out[0] == "^")
             out.append("*" if prev_is_atom else "\\*")
         elif ch == ".":

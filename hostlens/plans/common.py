@@ -25,13 +25,15 @@ def findings_input(spark: SparkSession, data_dir: str, hosts: DataFrame | None =
     )
 
 
-def banner_pack(spark: SparkSession, data_dir: str,
-                file_name: str = BANNER_RULES_FILE) -> list[dict]:
-    """The banner rule file, validated (raises on any error) and ordered."""
-    return load_rule_file(table(spark, data_dir, "rule_lines"), "banner", file_name)
-
-
-def web_pack(spark: SparkSession, data_dir: str,
-             file_name: str = WEB_RULES_FILE) -> list[dict]:
-    """The web rule file, validated (raises on any error) and ordered."""
-    return load_rule_file(table(spark, data_dir, "rule_lines"), "web", file_name)
+def banner_pack(spark: SparkSession, data_dir: str, file_name: str = BANNER_RULES_FILE,
+                strict: bool = True) -> list[dict]:
+    """The banner rule file, validated and ordered.  ``strict`` raises on any
+    validation error (jobs that change the inventory); otherwise a file with
+    errors loads no rules."""
+    return load_rule_file(table(spark, data_dir, "rule_lines"), "banner", file_name, strict)
+
+
+def web_pack(spark: SparkSession, data_dir: str, file_name: str = WEB_RULES_FILE,
+             strict: bool = True) -> list[dict]:
+    """The web rule file, validated and ordered (see :func:`banner_pack`)."""
+    return load_rule_file(table(spark, data_dir, "rule_lines"), "web", file_name, strict)

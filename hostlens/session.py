@@ -25,6 +25,27 @@ _LOCAL_DEFAULTS = {
 }
 
 
+CLUSTER_DEFAULTS = {
+    # adaptive execution: coalesce small shuffle partitions, split skewed
+    # ones (a hot host or plugin), and turn joins with a small measured side
+    # into broadcast joins at run time
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    # broadcast only sides measured below this size
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # start with enough shuffle partitions for the largest stage; adaptive
+    # execution coalesces them for smaller ones
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+}
+"""Settings for a large cluster reading tens of terabytes of scan data."""
+
+
 def local_session(app_name: str = "hostlens", cores: int | str = "*",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Build (or reuse) a local session with the settings the jobs expect."""

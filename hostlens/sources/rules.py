@@ -143,17 +143,21 @@ def web_rules(lines: DataFrame) -> DataFrame:
     return _load(lines, "web")
 
 
-def load_rule_file(lines: DataFrame, pack: str, file_name: str) -> list[dict]:
+def load_rule_file(lines: DataFrame, pack: str, file_name: str,
+                   strict: bool = True) -> list[dict]:
     """Load one rule file, refusing it when validation finds any error.
 
     Returns the rules in rule order as plain dicts.  Rule files are small
     by nature (hand-written packs); collecting them lets the jobs compile
     each rule into a literal predicate, so matching is a single scan.
-    Raises :class:`RuleValidationError` with every error of the file.
+    With ``strict`` a file with errors raises :class:`RuleValidationError`
+    listing every error; otherwise it loads no rules.
     """
-    one = lines.filter(F.col("file_name") == file_name)
+    one = lines.filter((F.col("file_name") == file_name) & (F.col("pack") == pack))
     errors = _errors(one, pack).orderBy("line_no", "error").collect()
     if errors:
+        if not strict:
+            return []
         raise RuleValidationError(file_name, [(r.line_no, r.error) for r in errors])
     rules = _load(one, pack).orderBy("rule_id").collect()
     return [r.asDict() for r in rules]

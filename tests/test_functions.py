@@ -59,3 +59,17 @@ def test_time_rendering_is_utc(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert rows[0].t == "1970/01/01 00:00:00" and rows[0].d == "75:04"
     assert rows[1].t == "2026/02/25 09:36:01" and rows[1].d is None
+
+
+def test_basic_regex_translation():
+    import re
+
+    from hostlens.functions.patterns import bre_to_java
+
+    cases = [("a.b", "axb", True), ("a+b", "a+b", True), ("a+b", "aab", False),
+             ("(x)", "(x)", True), ("a{2}", "a{2}", True), ("a|b", "a|b", True),
+             ("*star", "*star", True), ("ab**c", "abbbc", True), ("^ab", "xab", False),
+             ("ab$", "ab", True), ("a$b", "a$b", True), ("[0-9]x", "5x", True),
+             ("[^a]b", "\nb", False), ("a\\.b", "axb", False), ("a\\.b", "a.b", True)]
+    for pattern, text, want in cases:
+        assert (re.search(bre_to_java(pattern), text) is not None) == want, pattern
