@@ -216,3 +216,21 @@ def export_manifest(docs: DataFrame, fmt: str = "nessus",
     return j.select(F.col("id").alias("scan_id"),
                     F.concat(F.col("folder"), F.lit("/"), fname).alias("path"),
                     "folder").distinct()
+
+
+SEVERITY_LEVELS = ["info", "low", "medium", "high", "critical"]
+"""Scanner severity 0..4, in order."""
+
+
+def scan_severity_summary(docs: DataFrame) -> DataFrame:
+    """Per scan: hosts with a host document, findings per severity level
+    (0 info .. 4 critical) and distinct plugins, from the host documents
+    of the scan's listed hosts.  Pre-aggregated per scan in each task."""
+    hosts = scan_host_entries(docs).select("scan_id", "host_id").distinct()
+    hd = docs_of(docs, "host", HOST_BODY).join(hosts, ["scan_id", "host_id"], "left_semi")
+    v = hd.select("scan_id", "host_id", F.explode_outer(F.col("b.vulnerabilities")).alias("v"))
+    sev = F.col("v.severity")
+    return v.groupBy("scan_id").agg(
+        F.countDistinct("host_id").alias("hosts"),
+        *[F.count_if(sev == i).alias(name) for i, name in enumerate(SEVERITY_LEVELS)],
+        F.countDistinct("v.plugin_id").alias("plugins"))

@@ -97,6 +97,24 @@ FROM sc JOIN fo ON fo.id = sc.folder_id
 WHERE sc.status = 'completed' AND fo.type IS DISTINCT FROM 'trash'
 """
 
+SCAN_SEVERITY_SUMMARY_SQL = f"""
+WITH s AS (SELECT DISTINCT scan_id, unnest(json_transform(body, '{{"hosts":{_HOSTS_T}}}').hosts)
+                  .host_id AS host_id
+           FROM scanner_docs WHERE doc_type = 'scan'),
+h AS (SELECT DISTINCT d.* FROM scanner_docs d JOIN s ON s.scan_id = d.scan_id
+        AND s.host_id = d.host_id WHERE d.doc_type = 'host'),
+l AS (SELECT scan_id, host_id, json_transform(body,
+        '{{"vulnerabilities":[{{"plugin_id":"BIGINT","severity":"INTEGER"}}]}}').vulnerabilities
+        AS l FROM h),
+v AS (SELECT scan_id, host_id,
+        unnest(CASE WHEN len(coalesce(l, [])) = 0 THEN [NULL] ELSE l END) AS v FROM l)
+SELECT scan_id, count(DISTINCT host_id) AS hosts,
+  count(*) FILTER (WHERE v.severity = 0) AS info, count(*) FILTER (WHERE v.severity = 1) AS low,
+  count(*) FILTER (WHERE v.severity = 2) AS medium, count(*) FILTER (WHERE v.severity = 3) AS high,
+  count(*) FILTER (WHERE v.severity = 4) AS critical, count(DISTINCT v.plugin_id) AS plugins
+FROM v GROUP BY scan_id
+"""
+
 RESULT_PLUGINS = [41028, 10079, 20007]
 
 
@@ -149,3 +167,8 @@ def scan_export_manifest(spark: SparkSession, data_dir: str, out_dir: str | None
         path = jvm.org.apache.hadoop.fs.Path(root, name.replace("/", "_"))
         path.getFileSystem(conf).mkdirs(path)
     return manifest.select("scan_id", "path")
+
+
+def scan_severity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per saved scan: hosts, findings per severity level and distinct plugins."""
+    return sc.scan_severity_summary(table(spark, data_dir, "scanner_docs"))
