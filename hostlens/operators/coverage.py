@@ -142,11 +142,11 @@ def web_probe_gaps(hosts: DataFrame, services: DataFrame, results: DataFrame) ->
     return ep.join(covered, "key", "left_anti").select("address", "port")
 
 
-def stale_hosts(hosts: DataFrame, reference, days: int = 30) -> DataFrame:
-    """Hosts not seen for more than ``days`` days before ``reference`` (the
+def stale_hosts(hosts: DataFrame, newest, days: int = 30) -> DataFrame:
+    """Hosts not seen for more than ``days`` days before ``newest`` (the
     newest inventory time): candidates for a rescan or for retirement."""
-    age = F.floor((F.lit(reference).cast("timestamp").cast("long")
+    age = F.floor((F.lit(newest).cast("timestamp").cast("long")
                    - F.col("updated_at").cast("long")) / 86400).cast("long")
-    return (hosts.filter(F.col("updated_at") < F.lit(reference).cast("timestamp")
+    return (hosts.filter(F.col("updated_at") < F.lit(newest).cast("timestamp")
                          - F.expr(f"INTERVAL {int(days)} DAYS"))
             .select("id", "address", "updated_at", age.alias("days_since")))

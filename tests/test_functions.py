@@ -1,4 +1,4 @@
-"""Column expressions against plain Python references."""
+"""Column expressions against plain Python models."""
 
 from __future__ import annotations
 
