@@ -29,9 +29,11 @@ def write_csv(df: DataFrame, path: str, order: list[Column], single_file: bool =
     """
     # materialise the sort keys: a computed key inside orderBy would be
     # re-evaluated by every comparison
-    keyed = df.select("*", *[c.alias(f"_sort{i}") for i, c in enumerate(order)])
-    out = keyed.orderBy(*[f"_sort{i}" for i in range(len(order))]) \
-        .drop(*[f"_sort{i}" for i in range(len(order))])
+    out = df
+    if order:
+        keyed = df.select("*", *[c.alias(f"_sort{i}") for i, c in enumerate(order)])
+        out = keyed.orderBy(*[f"_sort{i}" for i in range(len(order))]) \
+            .drop(*[f"_sort{i}" for i in range(len(order))])
     if single_file:
         out = out.coalesce(1)
     writer = out.write.mode("errorifexists")
