@@ -69,24 +69,28 @@ def pruned_services(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.prune_services(table(spark, data_dir, "services"))
 
 
-def inventory_refresh(spark: SparkSession, data_dir: str,
-                      out_dir: str | None = None) -> DataFrame:
-    """Refresh the inventory and publish refreshed hosts and pruned services
-    as a new snapshot; returns the refreshed hosts read back from it.
-
-    Both rule files are validated before anything is written; a file with
-    errors stops the job.  Web rules are skipped when there are no pages.
-    """
+def refresh_and_publish(spark: SparkSession, data_dir: str, root: str) -> str:
+    """Validate both rule files (any error stops the job before anything is
+    written), refresh the inventory and publish refreshed hosts and pruned
+    services as a new snapshot under ``root``; returns its path.  Web rules
+    are skipped when there are no pages."""
     banner = banner_pack(spark, data_dir)
     web = web_pack(spark, data_dir)
     pages = table(spark, data_dir, "web_pages")
     has_pages = not pages.isEmpty()
     r = refresh(table(spark, data_dir, "hosts"), table(spark, data_dir, "services"), banner,
                 web if has_pages else None, pages if has_pages else None)
-    root = out_dir or new_work_dir(spark, "inventory")
-    path = publish(spark, new_snapshot_path(root),
+    return publish(spark, new_snapshot_path(root, "inventory"),
                    {"hosts": r.hosts, "services": r.services},
                    sort_within={"hosts": ["id"], "services": ["host_id", "port"]})
+
+
+def inventory_refresh(spark: SparkSession, data_dir: str,
+                      out_dir: str | None = None) -> DataFrame:
+    """Refresh the inventory and publish refreshed hosts and pruned services
+    as a new snapshot; returns the refreshed hosts read back from it.
+    Children of pruned hosts are left in place."""
+    path = refresh_and_publish(spark, data_dir, out_dir or new_work_dir(spark, "inventory"))
     return read_snapshot_table(spark, path, "hosts")
 
 

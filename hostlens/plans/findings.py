@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from hostlens.operators import findings as fnd
 from hostlens.operators.refresh import refresh
-from hostlens.plans.common import banner_pack, findings_input, table, web_pack
+from hostlens.plans.common import banner_pack, findings_input, table
 from hostlens.session import new_work_dir
-from hostlens.sinks.snapshots import new_snapshot_path, publish, read_snapshot_table
+from hostlens.sinks.snapshots import new_snapshot_path, read_snapshot_table
 
 # ------------------------------------------------------------------ oracles
 
@@ -269,18 +269,12 @@ def host_exposure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def findings_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refresh the inventory and persist it, then write every finding family
     as one report table partitioned by section; returns the report."""
-    banner, web = banner_pack(spark, data_dir), web_pack(spark, data_dir)
-    pages = table(spark, data_dir, "web_pages")
-    has_pages = not pages.isEmpty()
-    r = refresh(table(spark, data_dir, "hosts"), table(spark, data_dir, "services"), banner,
-                web if has_pages else None, pages if has_pages else None)
+    from hostlens.plans.cleaning import refresh_and_publish
+
     root = out_dir or new_work_dir(spark, "report")
-    inv_path = publish(spark, new_snapshot_path(root, "inventory"),
-                       {"hosts": r.hosts, "services": r.services},
-                       sort_within={"hosts": ["id"], "services": ["host_id", "port"]})
+    inv_path = refresh_and_publish(spark, data_dir, root)
     f = findings_input(spark, data_dir, hosts=read_snapshot_table(spark, inv_path, "hosts"),
                        services=read_snapshot_table(spark, inv_path, "services"))
-    report = fnd.findings_report(f)
-    path = f"{new_snapshot_path(root, 'report')}"
-    report.write.partitionBy("section").parquet(path)
+    path = new_snapshot_path(root, "report")
+    fnd.findings_report(f).write.partitionBy("section").parquet(path)
     return spark.read.parquet(path).select(*fnd.REPORT_COLUMNS)

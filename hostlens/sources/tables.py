@@ -123,16 +123,14 @@ def read_inventory(spark: SparkSession, data_dir: str) -> Inventory:
                        for n in ("hosts", "services", "vulns", "refs", "vulns_refs")))
 
 
-def write_inventory(inv: Inventory, path: str, mode: str = "errorifexists") -> None:
-    """Persist an inventory as a new snapshot: one Parquet folder per table.
-
-    Hosts are sorted by id and children by their host key within files, so
-    Parquet min/max statistics let point lookups skip row groups.
-    """
-    inv.hosts.sortWithinPartitions("id").write.mode(mode).parquet(f"{path}/hosts.parquet")
-    inv.services.sortWithinPartitions("host_id", "port").write.mode(mode).parquet(
-        f"{path}/services.parquet")
-    inv.vulns.sortWithinPartitions("host_id", "id").write.mode(mode).parquet(
-        f"{path}/vulns.parquet")
-    inv.refs.write.mode(mode).parquet(f"{path}/refs.parquet")
-    inv.vulns_refs.write.mode(mode).parquet(f"{path}/vulns_refs.parquet")
+def write_inventory(inv: Inventory, path: str) -> str:
+    """Persist an inventory as a new published snapshot: one Parquet folder
+    per table, hosts sorted by id and children by host within files so that
+    Parquet statistics let point lookups skip row groups."""
+    from hostlens.sinks.snapshots import publish
+
+    return publish(inv.hosts.sparkSession, path,
+                   {"hosts": inv.hosts, "services": inv.services, "vulns": inv.vulns,
+                    "refs": inv.refs, "vulns_refs": inv.vulns_refs},
+                   sort_within={"hosts": ["id"], "services": ["host_id", "port"],
+                                "vulns": ["host_id", "id"]})
