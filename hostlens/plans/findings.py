@@ -276,5 +276,6 @@ def findings_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     f = findings_input(spark, data_dir, hosts=read_snapshot_table(spark, inv_path, "hosts"),
                        services=read_snapshot_table(spark, inv_path, "services"))
     path = new_snapshot_path(root, "report")
-    fnd.findings_report(f).write.partitionBy("section").parquet(path)
-    return spark.read.parquet(path).select(*fnd.REPORT_COLUMNS)
+    report = fnd.findings_report(f)
+    report.write.partitionBy("section").parquet(path)
+    return spark.read.schema(report.schema).parquet(path).select(*fnd.REPORT_COLUMNS)

@@ -106,10 +106,15 @@ def nmap_inbox(spark: SparkSession, paths: StreamPaths, hosts: DataFrame, servic
     return _run(stream, paths, fold, once)
 
 
-def nmap_current_services(spark: SparkSession, state: str) -> DataFrame | None:
-    """The current merged services of the newest published Nmap state."""
+def nmap_current_services(spark: SparkSession, state: str, hosts: DataFrame,
+                          services: DataFrame) -> DataFrame:
+    """The current merged services of the newest published Nmap state; the
+    initial inventory when no file has been merged yet."""
     path = latest_published(spark, state)
-    return None if path is None else mg.current_services(_service_summaries_of(spark, path))
+    if path is None:
+        return mg.current_services(mg.combine_summaries(
+            mg.to_summaries(mg.inventory_service_observations(hosts, services))))
+    return mg.current_services(_service_summaries_of(spark, path))
 
 
 # ------------------------------------------------------------------ Nessus
@@ -184,10 +189,14 @@ def nessus_inbox(spark: SparkSession, paths: StreamPaths, fmt: str = "xml",
     return _run(stream, paths, fold, once)
 
 
-def nessus_current_findings(spark: SparkSession, state: str) -> DataFrame | None:
+def nessus_current_findings(spark: SparkSession, state: str) -> DataFrame:
+    """The current findings of the newest published Nessus state (empty
+    before the first file)."""
     path = latest_published(spark, state)
-    return None if path is None else current_findings(
-        spark.read.parquet(f"{path}/findings.parquet"))
+    if path is None:
+        empty = spark.createDataFrame([], NESSUS_HOSTS)
+        return current_findings(combine_findings(finding_summaries(nessus_items(empty))))
+    return current_findings(spark.read.parquet(f"{path}/findings.parquet"))
 
 
 # ------------------------------------------------------------- web results
@@ -225,6 +234,9 @@ def web_results_inbox(spark: SparkSession, paths: StreamPaths, fmt: str = "parqu
     return _run(stream, paths, fold, once)
 
 
-def web_results_current(spark: SparkSession, state: str) -> DataFrame | None:
+def web_results_current(spark: SparkSession, state: str) -> DataFrame:
+    """The newest published cleaned web results (empty before the first file)."""
     path = latest_published(spark, state)
-    return None if path is None else spark.read.parquet(f"{path}/web_results.parquet")
+    if path is None:
+        return spark.createDataFrame([], WEB_RESULT_FILES)
+    return spark.read.schema(WEB_RESULT_FILES).parquet(f"{path}/web_results.parquet")

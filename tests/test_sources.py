@@ -88,7 +88,7 @@ def test_nmap_xml_inbox_stream_with_restart_and_late_file(spark):
     ib.nmap_inbox(spark, paths, hosts, services, fmt="xml")
     ib.nmap_inbox(spark, paths, hosts, services, fmt="xml")
     got = {(r.address, r.port): (r.state, r.info) for r in
-           ib.nmap_current_services(spark, paths.state).collect()}
+           ib.nmap_current_services(spark, paths.state, hosts, services).collect()}
     assert got == {("10.0.0.47", 22): ("closed", "OpenSSH 7.4 protocol 2.0"),
                    ("10.0.0.47", 80): ("open", "")}
     snaps = [n for n in os.listdir(paths.state) if n.startswith("snapshot-")]
