@@ -50,6 +50,38 @@ LATERAL (SELECT unnest(list_filter([
 """
 
 
+WEB_PROBE_GAPS_SQL = """
+WITH ep AS (
+  SELECT DISTINCT h.address, s.port FROM services s JOIN hosts h ON h.id = s.host_id
+  WHERE s.port IN (80, 443, 8000, 8080, 8443) AND s.state = 'open'),
+u AS (
+  SELECT lower(substr(url, 1, strpos(url, '://') - 1)) AS scheme,
+         translate(CASE WHEN strpos(substr(url, strpos(url, '://') + 3), '/') > 0
+              THEN substr(substr(url, strpos(url, '://') + 3), 1,
+                          strpos(substr(url, strpos(url, '://') + 3), '/') - 1)
+              ELSE substr(url, strpos(url, '://') + 3) END,
+              'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS auth
+  FROM web_results WHERE strpos(url, '://') > 0),
+k AS (
+  SELECT scheme, auth,
+    CASE WHEN starts_with(auth, '[') AND strpos(auth, ']') > 0
+         THEN substr(auth, 2, strpos(auth, ']') - 2) || substr(auth, strpos(auth, ']') + 1)
+         ELSE auth END AS as_given,
+    CASE WHEN starts_with(auth, '[') AND strpos(auth, ']') > 0
+         THEN CASE WHEN substr(auth, strpos(auth, ']') + 1) = ''
+                   THEN substr(auth, 2, strpos(auth, ']') - 2) END
+         ELSE auth END AS alone
+  FROM u),
+keys AS (
+  SELECT as_given AS key FROM k
+  UNION SELECT alone || ':80' FROM k WHERE scheme = 'http' AND alone IS NOT NULL
+  UNION SELECT alone || ':443' FROM k WHERE scheme = 'https' AND alone IS NOT NULL)
+SELECT address, port FROM ep
+WHERE translate(address || ':' || CAST(port AS VARCHAR), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                'abcdefghijklmnopqrstuvwxyz') NOT IN (SELECT key FROM keys WHERE key IS NOT NULL)
+"""
+
+
 def port_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unidentified addresses that still need a full port scan."""
     return cv.port_backlog(table(spark, data_dir, "hosts"), table(spark, data_dir, "services"))
