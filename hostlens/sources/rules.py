@@ -39,17 +39,37 @@ class RuleValidationError(ValueError):
 def read_rule_files(spark: SparkSession, paths: list[str], pack: str) -> DataFrame:
     """Read rule CSV files as ``rule_lines`` rows, keeping line numbers.
 
-    Each file is read whole (they are small), split on newlines and
-    numbered with ``posexplode``, so numbering never depends on partitions.
+    Each file is read whole (they are small; an empty file still gives one
+    empty line), split on newlines and numbered with ``posexplode``, so
+    numbering never depends on partitions.
     """
-    raw = (spark.read.option("wholetext", True).text(paths)
-           .select(F.col("_metadata.file_name").alias("file_name"), F.col("value")))
+    raw = (spark.read.format("binaryFile").load(paths)
+           .select(F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
+                   F.decode(F.col("content"), "UTF-8").alias("value")))
+    # file sources skip zero-length files; list them (rule packs are a few
+    # files) so that an empty pack is still seen and reported
+    empty = _empty_files(spark, paths)
+    if empty:
+        raw = raw.unionByName(spark.createDataFrame([(n, "") for n in empty],
+                                                    "file_name string, value string"))
     lines = F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n", -1)
     return (raw.select("file_name", F.posexplode(lines).alias("pos", "line"))
             .select(F.lit(pack).alias("pack"), "file_name",
                     (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
 
 
+def _empty_files(spark: SparkSession, paths: list[str]) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    names = []
+    for p in paths:
+        jpath = jvm.org.apache.hadoop.fs.Path(p)
+        for st in jpath.getFileSystem(conf).globStatus(jpath) or []:
+            if st.isFile() and st.getLen() == 0:
+                names.append(str(st.getPath().getName()))
+    return names
+
+
 def _strip(col: Column) -> Column:
     """Trim Unicode white space at both ends."""
     return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
@@ -154,6 +174,10 @@ def load_rule_file(lines: DataFrame, pack: str, file_name: str,
     listing every error; otherwise it loads no rules.
     """
     one = lines.filter((F.col("file_name") == file_name) & (F.col("pack") == pack))
+    if one.isEmpty():
+        if not strict:
+            return []
+        raise RuleValidationError(file_name, [(0, "missing_file")])
     errors = _errors(one, pack).orderBy("line_no", "error").collect()
     if errors:
         if not strict:

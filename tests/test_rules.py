@@ -77,3 +77,24 @@ def test_load_keeps_values_and_order(spark):
     assert [r["rule_id"] for r in got] == [2, 3]
     assert got[0]["os_flavor"] == " C1 " and got[0]["only_unknown"] is True
     assert got[1]["only_unknown"] is False
+
+
+def test_read_rule_files_numbers_lines(spark, tmp_path):
+    # a made-up rule pack for the test, with a blank line and a trailing newline
+    text = BANNER_HEADER + "\nA,,22,ssh,%x%,r,Unknown\n\nB,,,,%y%,s,\n"
+    (tmp_path / "pack.csv").write_text(text)
+    (tmp_path / "empty.csv").write_text("")
+    lines = rl.read_rule_files(spark, [str(tmp_path / "pack.csv"), str(tmp_path / "empty.csv")],
+                               "banner")
+    got = sorted((r.file_name, r.line_no, r.line) for r in lines.collect())
+    assert got == [("empty.csv", 1, ""), ("pack.csv", 1, BANNER_HEADER), ("pack.csv", 2, "A,,22,ssh,%x%,r,Unknown"),
+                   ("pack.csv", 3, ""), ("pack.csv", 4, "B,,,,%y%,s,")]
+    rules = rl.load_rule_file(lines, "banner", "pack.csv")
+    assert [(r["rule_id"], r["os_name"], r["port"]) for r in rules] == [(2, "A", 22),
+                                                                        (4, "B", None)]
+    with pytest.raises(rl.RuleValidationError) as err:
+        rl.load_rule_file(lines, "banner", "empty.csv")
+    assert err.value.errors == [(0, "empty_file")]
+    with pytest.raises(rl.RuleValidationError) as err:
+        rl.load_rule_file(lines, "banner", "absent.csv")
+    assert err.value.errors == [(0, "missing_file")]
