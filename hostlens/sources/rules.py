@@ -14,6 +14,8 @@ producing one row per error; loading keeps a file only when it has no error.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -174,17 +176,29 @@ def load_rule_file(lines: DataFrame, pack: str, file_name: str,
     listing every error; otherwise it loads no rules.
     """
     one = lines.filter((F.col("file_name") == file_name) & (F.col("pack") == pack))
-    if one.isEmpty():
+    # one job: the line count, every error and every rule of the file
+    errs = _errors(one, pack).select(F.lit("error").alias("kind"),
+                                     F.to_json(F.struct("line_no", "error")).alias("row"))
+    rules = _load(one, pack).drop("file_name").select(F.lit("rule").alias("kind"),
+                                                       F.to_json(F.struct("*")).alias("row"))
+    count = one.agg(F.count("*").cast("string").alias("row")).select(
+        F.lit("lines").alias("kind"), "row")
+    rows = errs.unionByName(rules).unionByName(count).collect()
+    n_lines = int(next(r.row for r in rows if r.kind == "lines"))
+    if n_lines == 0:
         if not strict:
             return []
         raise RuleValidationError(file_name, [(0, "missing_file")])
-    errors = _errors(one, pack).orderBy("line_no", "error").collect()
+    errors = sorted((e["line_no"], e["error"]) for e in
+                    (json.loads(r.row) for r in rows if r.kind == "error"))
     if errors:
         if not strict:
             return []
-        raise RuleValidationError(file_name, [(r.line_no, r.error) for r in errors])
-    rules = _load(one, pack).orderBy("rule_id").collect()
-    return [r.asDict() for r in rules]
+        raise RuleValidationError(file_name, errors)
+    fields = ["rule_id", *(BANNER_FIELDS if pack == "banner" else WEB_FIELDS)]
+    loaded = [json.loads(r.row) for r in rows if r.kind == "rule"]
+    return [{f: rule.get(f) for f in fields} for rule in sorted(loaded,
+                                                                key=lambda x: x["rule_id"])]
 
 
 RULE_SCHEMA_BANNER = T.StructType([
