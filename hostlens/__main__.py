@@ -24,8 +24,9 @@ def jobs() -> dict[str, object]:
         mod = importlib.import_module(f"hostlens.plans.{area}")
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
+            returns = str(inspect.signature(fn).return_annotation)
             if fn.__module__ == mod.__name__ and not name.startswith("_") \
-                    and params[:2] == ["spark", "data_dir"]:
+                    and params[:2] == ["spark", "data_dir"] and "DataFrame" in returns:
                 found[name] = fn
     return found
 

@@ -24,7 +24,9 @@ def _jobs():
             if fn.__module__ != mod.__name__ or name.startswith("_"):
                 continue
             params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"] and name not in WRITERS:
+            returns = inspect.signature(fn).return_annotation
+            if params[:2] == ["spark", "data_dir"] and name not in WRITERS \
+                    and "DataFrame" in str(returns):
                 yield pytest.param(mod, name, id=f"{m}.{name}")
 
 
