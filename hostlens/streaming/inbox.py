@@ -2,8 +2,9 @@
 
 Each job is a Structured Streaming file source (``readStream``) with a
 checkpoint, so a restart neither loses nor repeats a file, processed files
-can be archived (``cleanSource``), and every micro-batch is folded into
-the current state with ``foreachBatch``:
+can be archived (``cleanSource``; Spark moves a batch's files once the next
+batch commits), and every micro-batch is folded into the current state with
+``foreachBatch``:
 
 * the state is a folder of snapshots; a batch writes a new snapshot named
   by its batch id and marks it published last, so a replayed batch after a

@@ -93,3 +93,7 @@ def test_nmap_xml_inbox_stream_with_restart_and_late_file(spark):
                    ("10.0.0.47", 80): ("open", "")}
     snaps = [n for n in os.listdir(paths.state) if n.startswith("snapshot-")]
     assert len(snaps) == 2
+    # files of committed batches move to the archive (the newest one moves
+    # when the next batch commits); none is processed twice
+    archived = [f for _, _, files in os.walk(paths.archive) for f in files]
+    assert "b.xml" in archived and "b.xml" not in os.listdir(paths.inbox)
