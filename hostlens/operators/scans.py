@@ -47,9 +47,15 @@ SCAN_LIST_BODY = T.StructType([
 ])
 
 
-def docs_of(docs: DataFrame, doc_type: str, schema: T.StructType | None = None) -> DataFrame:
-    """Distinct documents of one type, with ``b`` the parsed body."""
-    d = docs.filter(F.col("doc_type") == doc_type).distinct()
+def docs_of(docs: DataFrame, doc_type: str, schema: T.StructType | None = None,
+            distinct: bool = True) -> DataFrame:
+    """Documents of one type, with ``b`` the parsed body.  ``distinct``
+    removes exactly repeated documents; callers whose result is a set or an
+    aggregate that repeats cannot change pass False and skip that shuffle of
+    whole documents."""
+    d = docs.filter(F.col("doc_type") == doc_type)
+    if distinct:
+        d = d.distinct()
     if schema is None:
         return d
     return d.withColumn("b", F.from_json(F.col("body"), schema))
@@ -62,7 +68,7 @@ def _empty(col: Column, dtype: str) -> Column:
 def scan_host_list(docs: DataFrame) -> DataFrame:
     """Hosts of each scan: ``hosts`` then ``comphosts`` in list order, one
     row per ``(scan_id, hostname)`` with the id of the last entry."""
-    scans = docs_of(docs, "scan", SCAN_BODY)
+    scans = docs_of(docs, "scan", SCAN_BODY, distinct=False)
     t = "array<struct<host_id:bigint,hostname:string>>"
     entries = F.concat(_empty(F.col("b.hosts"), t), _empty(F.col("b.comphosts"), t))
     e = scans.select("scan_id", F.posexplode(entries).alias("pos", "h"))
@@ -70,10 +76,10 @@ def scan_host_list(docs: DataFrame) -> DataFrame:
             .agg(F.max_by(F.col("h.host_id"), F.col("pos")).alias("host_id")))
 
 
-def scan_host_entries(docs: DataFrame) -> DataFrame:
+def scan_host_entries(docs: DataFrame, distinct_docs: bool = True) -> DataFrame:
     """``(scan_id, pos, host_id, hostname)`` for every ``hosts`` entry of
     every scan document (comphosts excluded), repeats kept."""
-    scans = docs_of(docs, "scan", SCAN_BODY)
+    scans = docs_of(docs, "scan", SCAN_BODY, distinct=distinct_docs)
     e = scans.select("scan_id", F.posexplode(F.col("b.hosts")).alias("pos", "h"))
     return e.select("scan_id", "pos", F.col("h.host_id").alias("host_id"),
                     F.col("h.hostname").alias("hostname"))
@@ -82,8 +88,8 @@ def scan_host_entries(docs: DataFrame) -> DataFrame:
 def scan_host_vulns(docs: DataFrame) -> DataFrame:
     """``(scan_id, host_id, plugin_id)``: each host of a scan and the plugins
     its host document lists."""
-    hosts = scan_host_entries(docs).select("scan_id", "host_id").distinct()
-    hd = docs_of(docs, "host", HOST_BODY)
+    hosts = scan_host_entries(docs, distinct_docs=False).select("scan_id", "host_id").distinct()
+    hd = docs_of(docs, "host", HOST_BODY, distinct=False)
     fired = hd.select("scan_id", "host_id",
                       F.explode(F.col("b.vulnerabilities")).alias("v")) \
         .select("scan_id", "host_id", F.col("v.plugin_id").alias("plugin_id"))
@@ -105,9 +111,9 @@ def plugin_output_lookup(docs: DataFrame, plugin_id: int) -> DataFrame:
 
 def plugin_ids_used(docs: DataFrame) -> DataFrame:
     """Distinct plugin ids of host documents and scan compliance lists."""
-    from_hosts = docs_of(docs, "host", HOST_BODY).select(
+    from_hosts = docs_of(docs, "host", HOST_BODY, distinct=False).select(
         F.explode(F.col("b.vulnerabilities.plugin_id")).alias("plugin_id"))
-    from_scans = docs_of(docs, "scan", SCAN_BODY).select(
+    from_scans = docs_of(docs, "scan", SCAN_BODY, distinct=False).select(
         F.explode(F.col("b.compliance.plugin_id")).alias("plugin_id"))
     return from_hosts.unionByName(from_scans).filter(F.col("plugin_id").isNotNull()).distinct()
 
@@ -115,7 +121,8 @@ def plugin_ids_used(docs: DataFrame) -> DataFrame:
 def plugin_details(docs: DataFrame) -> DataFrame:
     """``(plugin_id, name, fname)`` of plugin documents with an attribute
     list; ``fname`` is the value of the last ``fname`` attribute."""
-    p = docs_of(docs, "plugin", PLUGIN_BODY).filter(F.col("b.attributes").isNotNull())
+    p = docs_of(docs, "plugin", PLUGIN_BODY, distinct=False).filter(
+        F.col("b.attributes").isNotNull())
     fnames = F.filter(F.col("b.attributes"), lambda a: a["attribute_name"] == "fname")
     d = p.select("plugin_id", F.col("b.name").alias("name"),
                  F.try_element_at(fnames, F.lit(-1))["attribute_value"].alias("fname"))
@@ -190,7 +197,7 @@ def compliance_results(docs: DataFrame) -> DataFrame:
 
 def scan_list_entries(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct scan entries and folder entries of all scan-list documents."""
-    lists = docs_of(docs, "scan_list", SCAN_LIST_BODY)
+    lists = docs_of(docs, "scan_list", SCAN_LIST_BODY, distinct=False)
     scans = lists.select(F.explode(F.col("b.scans")).alias("s")).select("s.*").distinct()
     folders = lists.select(F.explode(F.col("b.folders")).alias("f")).select("f.*").distinct()
     return scans, folders
@@ -199,7 +206,8 @@ def scan_list_entries(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def scan_summary(docs: DataFrame) -> DataFrame:
     """Saved scans with status, folder, start, end and duration in the
     console's display format (UTC)."""
-    scans = docs_of(docs, "scan", SCAN_BODY).select("scan_id", F.col("b.info").alias("i"))
+    scans = docs_of(docs, "scan", SCAN_BODY, distinct=False).select(
+        "scan_id", F.col("b.info").alias("i"))
     one = scans.groupBy("scan_id").agg(F.max("i").alias("i"))
     entries, _ = scan_list_entries(docs)
     folder = entries.groupBy(F.col("id").alias("scan_id")).agg(
@@ -239,7 +247,7 @@ def scan_severity_summary(docs: DataFrame) -> DataFrame:
     """Per scan: hosts with a host document, findings per severity level
     (0 info .. 4 critical) and distinct plugins, from the host documents
     of the scan's listed hosts.  Pre-aggregated per scan in each task."""
-    hosts = scan_host_entries(docs).select("scan_id", "host_id").distinct()
+    hosts = scan_host_entries(docs, distinct_docs=False).select("scan_id", "host_id").distinct()
     hd = docs_of(docs, "host", HOST_BODY).join(hosts, ["scan_id", "host_id"], "left_semi")
     v = hd.select("scan_id", "host_id", F.explode_outer(F.col("b.vulnerabilities")).alias("v"))
     sev = F.col("v.severity")
