@@ -199,11 +199,3 @@ def load_rule_file(lines: DataFrame, pack: str, file_name: str,
     loaded = [json.loads(r.row) for r in rows if r.kind == "rule"]
     return [{f: rule.get(f) for f in fields} for rule in sorted(loaded,
                                                                 key=lambda x: x["rule_id"])]
-
-
-RULE_SCHEMA_BANNER = T.StructType([
-    T.StructField("rule_id", T.IntegerType()), T.StructField("os_name", T.StringType()),
-    T.StructField("os_flavor", T.StringType()), T.StructField("port", T.IntegerType()),
-    T.StructField("service_name", T.StringType()), T.StructField("info_pattern", T.StringType()),
-    T.StructField("purpose", T.StringType()), T.StructField("prev_os_name", T.StringType()),
-])
