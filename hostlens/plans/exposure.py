@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hostlens.operators import coverage as cv
 from hostlens.operators import exposure as ex
 from hostlens.plans.common import findings_input, table
-from hostlens.plans.findings import _insecure_hits_sql, _GROUP_VALUES
+from hostlens.plans.findings import insecure_hits_sql, CRITICAL_GROUP_VALUES
 
 STALE_DAYS = 30
 
@@ -24,13 +24,13 @@ hs AS (SELECT subnet, count(DISTINCT address) AS hosts FROM h GROUP BY subnet),
 os AS (SELECT h.subnet, count(*) AS n FROM services s JOIN h ON h.id = s.host_id
        WHERE s.state = 'open' GROUP BY h.subnet),
 ins AS (SELECT hh.subnet, count(*) AS n FROM (
-          SELECT DISTINCT address, port FROM ({_insecure_hits_sql("hosts", "services")})) i
+          SELECT DISTINCT address, port FROM ({insecure_hits_sql("hosts", "services")})) i
         JOIN (SELECT DISTINCT address, subnet FROM h) hh ON hh.address = i.address
         GROUP BY hh.subnet),
 cr AS (SELECT h.subnet, count(DISTINCT h.address) AS n FROM h
        WHERE h.id IN (SELECT v.host_id FROM vulns v JOIN vulns_refs vr ON vr.vuln_id = v.id
                       JOIN refs r ON r.id = vr.ref_id
-                      JOIN (VALUES {_GROUP_VALUES}) g(label, qualifier, plugin_id)
+                      JOIN (VALUES {CRITICAL_GROUP_VALUES}) g(label, qualifier, plugin_id)
                         ON r.name = 'NSS-' || g.plugin_id)
        GROUP BY h.subnet)
 SELECT hs.subnet, hs.hosts, coalesce(os.n, 0) AS open_services,

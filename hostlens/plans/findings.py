@@ -26,7 +26,7 @@ def _plugin_vulns_sql(ids: list[int]) -> str:
     return _PLUGIN_VULNS.format(names=", ".join(f"'NSS-{i}'" for i in ids))
 
 
-def _insecure_hits_sql(hosts: str, services: str) -> str:
+def insecure_hits_sql(hosts: str, services: str) -> str:
     """Per service row and check met, with the service's host_id."""
     branches = []
     for check, name_pat, port, info_pat in fnd.INSECURE_CHECKS:
@@ -60,7 +60,7 @@ SELECT * FROM (
 
 INSECURE_PROTOCOLS_SQL = f"""
 SELECT DISTINCT "check", address, host_name, service, port, os_name
-FROM ({_insecure_hits_sql("hosts", "services")})
+FROM ({insecure_hits_sql("hosts", "services")})
 """
 
 OUTDATED_SERVICES_SQL = """
@@ -94,10 +94,10 @@ PLUGIN_FINDINGS_SQL = _plugin_findings_sql([10079], tagged=False)
 COMMON_FINDINGS_SQL = _plugin_findings_sql(fnd.COMMON_PLUGINS, tagged=True)
 CRITICAL_SERVICE_FINDINGS_SQL = _plugin_findings_sql(fnd.CRITICAL_SERVICE_PLUGINS, tagged=True)
 
-_GROUP_VALUES = ", ".join(f"('{label}', '{qual}', {pid})" for label, qual, ids
+CRITICAL_GROUP_VALUES = ", ".join(f"('{label}', '{qual}', {pid})" for label, qual, ids
                           in fnd.CRITICAL_GROUPS for pid in ids)
 CRITICAL_HOST_FINDINGS_SQL = f"""
-WITH g(label, qualifier, plugin_id) AS (VALUES {_GROUP_VALUES})
+WITH g(label, qualifier, plugin_id) AS (VALUES {CRITICAL_GROUP_VALUES})
 SELECT DISTINCT h.address, h.name AS host_name, g.label, g.qualifier, h.os_name
 FROM ({_plugin_vulns_sql(sorted({p for _, _, ids in fnd.CRITICAL_GROUPS for p in ids}))}) p
 JOIN g ON g.plugin_id = p.plugin_id
@@ -155,7 +155,7 @@ DEVICES_FOR_REVIEW_SQL = "SELECT id, address FROM hosts WHERE os_name = 'Zebra P
 HOST_EXPOSURE_SUMMARY_SQL = f"""
 WITH chk AS (
   SELECT host_id, count(DISTINCT "check") AS n
-  FROM ({_insecure_hits_sql("hosts", "services")}) GROUP BY host_id),
+  FROM ({insecure_hits_sql("hosts", "services")}) GROUP BY host_id),
 open_s AS (SELECT host_id, count(*) AS n FROM services WHERE state = 'open' GROUP BY host_id),
 vul AS (SELECT host_id, count(*) AS n FROM vulns GROUP BY host_id),
 plg AS (
@@ -166,7 +166,7 @@ plg AS (
   GROUP BY v.host_id),
 grp AS (
   SELECT v.host_id, count(DISTINCT (g.label, g.qualifier)) AS n
-  FROM (VALUES {_GROUP_VALUES}) g(label, qualifier, plugin_id)
+  FROM (VALUES {CRITICAL_GROUP_VALUES}) g(label, qualifier, plugin_id)
   JOIN refs r ON r.name = 'NSS-' || g.plugin_id
   JOIN vulns_refs vr ON vr.ref_id = r.id JOIN vulns v ON v.id = vr.vuln_id
   GROUP BY v.host_id)

@@ -12,7 +12,7 @@ import models
 from compare import rows_of_spark
 from conftest import data_root, duck
 from hostlens.plans import cleaning, findings
-from hostlens.plans.findings import _insecure_hits_sql
+from hostlens.plans.findings import insecure_hits_sql
 from hostlens.sources.rules import load_rule_file
 from hostlens.sources.tables import read_table
 
@@ -64,7 +64,7 @@ def test_live_insecure_devices_matches_model(spark, folder):
     sql = f"""
       SELECT DISTINCT i."check", i.address, i.host_name, i.service, i.port, i.os_name,
              h.os_flavor, h.purpose
-      FROM ({_insecure_hits_sql("rh", "rs")}) i JOIN rh h ON h.id = i.host_id"""
+      FROM ({insecure_hits_sql("rh", "rs")}) i JOIN rh h ON h.id = i.host_id"""
     want = rows_of_spark_like(con.execute(sql).fetchall())
     got = rows_of_spark(findings.live_insecure_devices(spark, d))
     assert got == want
