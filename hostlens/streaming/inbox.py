@@ -11,7 +11,9 @@ batch commits), and every micro-batch is folded into the current state with
   failure rewrites the same snapshot and readers never see a partial one;
 * the fold is associative and idempotent (see :mod:`hostlens.operators.merge`),
   so replays, re-delivered files, late files and any batch split give the
-  same final state as a single batch job over all inputs.
+  same final state as a single batch job over all inputs;
+* only keys present in a batch are re-aggregated (``fold_batch``): the
+  shuffle per batch is proportional to the batch, not to the state.
 """
 
 from __future__ import annotations
@@ -94,8 +96,9 @@ def nmap_inbox(spark: SparkSession, paths: StreamPaths, hosts: DataFrame, servic
         else:
             base = _service_summaries_of(spark, prev)
         obs = nmap_observations(batch, distinct_records=False)
-        incoming = mg.to_summaries(mg.scan_port_observations(obs))
-        merged = mg.combine_summaries(base.unionByName(incoming))
+        incoming = mg.combine_summaries(mg.to_summaries(mg.scan_port_observations(obs)))
+        merged = (mg.combine_summaries(base.unionByName(incoming)) if prev is None
+                  else mg.fold_batch(base, incoming, mg.SERVICE_KEY, mg.combine_summaries))
         merged.write.mode("overwrite").parquet(f"{target}/summaries.parquet")
         # the refreshed view drops closed and filtered services; the merged
         # summaries themselves stay unpruned
@@ -169,10 +172,11 @@ def nessus_inbox(spark: SparkSession, paths: StreamPaths, fmt: str = "xml",
         if is_published(spark, target):
             return
         prev = latest_published(spark, paths.state)
-        incoming = finding_summaries(nessus_items(batch, distinct_records=False))
+        incoming = combine_findings(finding_summaries(nessus_items(batch, distinct_records=False)))
         if prev is not None:
-            incoming = spark.read.parquet(f"{prev}/findings.parquet").unionByName(incoming)
-        combine_findings(incoming).write.mode("overwrite").parquet(f"{target}/findings.parquet")
+            incoming = mg.fold_batch(spark.read.parquet(f"{prev}/findings.parquet"), incoming,
+                                     FINDING_KEY, combine_findings)
+        incoming.write.mode("overwrite").parquet(f"{target}/findings.parquet")
         state = spark.read.parquet(f"{target}/findings.parquet")
         items = state.select(*FINDING_KEY, F.col("okey.t").alias("scan_end"),
                              F.col("okey.f").alias("file_name"), "v.plugin_name", "v.info",
