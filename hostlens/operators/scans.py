@@ -148,13 +148,15 @@ def plugin_results(docs: DataFrame, plugin_ids: list[int]) -> DataFrame:
     outputs = docs_of(docs, "output", OUTPUT_BODY).filter(F.col("plugin_id").isin(*plugin_ids))
     trails = docs_of(docs, "trail", TRAIL_BODY).filter(F.col("plugin_id").isin(*plugin_ids))
     base = ["scan_id", "host_id", "hostname", "plugin_id", "name", "fname"]
-    out_rows = (outputs.select("scan_id", "host_id", "plugin_id", F.col("b.outputs").alias("items"))
+    out_rows = (outputs.select("scan_id", "host_id", "plugin_id",
+                               F.col("b.outputs").alias("items"))
                 .join(plugins, "plugin_id").join(hosts, ["scan_id", "host_id"])
                 .select(*base, F.lit("output").alias("kind"),
                         F.posexplode("items").alias("pos", "o"))
                 .select(*base, "kind", (F.col("pos") + 1).cast("int").alias("seq"),
                         F.coalesce(F.col("o.plugin_output"), F.lit("Success")).alias("text")))
-    trail_rows = (trails.select("scan_id", "hostname", "plugin_id", F.col("b.trails").alias("items"))
+    trail_rows = (trails.select("scan_id", "hostname", "plugin_id",
+                                F.col("b.trails").alias("items"))
                   .join(plugins, "plugin_id").join(hosts, ["scan_id", "hostname"])
                   .select(*base, F.lit("trail").alias("kind"),
                           F.posexplode("items").alias("pos", "o"))

@@ -87,7 +87,8 @@ def test_read_rule_files_numbers_lines(spark, tmp_path):
     lines = rl.read_rule_files(spark, [str(tmp_path / "pack.csv"), str(tmp_path / "empty.csv")],
                                "banner")
     got = sorted((r.file_name, r.line_no, r.line) for r in lines.collect())
-    assert got == [("empty.csv", 1, ""), ("pack.csv", 1, BANNER_HEADER), ("pack.csv", 2, "A,,22,ssh,%x%,r,Unknown"),
+    assert got == [("empty.csv", 1, ""), ("pack.csv", 1, BANNER_HEADER),
+                   ("pack.csv", 2, "A,,22,ssh,%x%,r,Unknown"),
                    ("pack.csv", 3, ""), ("pack.csv", 4, "B,,,,%y%,s,")]
     rules = rl.load_rule_file(lines, "banner", "pack.csv")
     assert [(r["rule_id"], r["os_name"], r["port"]) for r in rules] == [(2, "A", 22),
