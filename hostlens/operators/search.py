@@ -209,18 +209,28 @@ def search_vulns(hosts: DataFrame, services: DataFrame, vulns: DataFrame,
             .select("id", "address", "hostname", "port", "name", "info", "refs"))
 
 
+# ------------------------------------------------------------------ paging
+
+def page(df: DataFrame, order: list[Column], size: int = 100, number: int = 1) -> DataFrame:
+    """One page of a sorted result with its 1-based ``position``.  Planned as
+    a bounded top-k (``number * size`` rows per partition) with an offset,
+    not a global sort.  ``order`` must make the order total."""
+    start = (number - 1) * size
+    keyed = df.select("*", *[c.alias(f"_page{i}") for i, c in enumerate(order)])
+    keys = [f"_page{i}" for i in range(len(order))]
+    rows = keyed.orderBy(*keys).offset(start).limit(size)
+    pos = F.row_number().over(Window.orderBy(*keys)) + F.lit(start)
+    return rows.select(pos.cast("long").alias("position"), *df.columns)
+
+
 # -------------------------------------------------------------- host order
 
 def host_list_page(hosts: DataFrame, size: int = 100, number: int = 1) -> DataFrame:
     """One page of hosts in network-address order (IPv4 numerically, then
     IPv6, then other text; ties by id).  Planned as a bounded top-k with an
     offset, not a global sort."""
-    start = (number - 1) * size
-    key = ip_sort_key(F.col("address"))
-    keyed = hosts.select("id", "address", "name", "os_name", key.alias("_k"))
-    page = keyed.orderBy("_k", "id").offset(start).limit(size)
-    pos = F.row_number().over(Window.orderBy("_k", "id")) + F.lit(start)
-    return page.select(pos.cast("long").alias("position"), "id", "address", "name", "os_name")
+    return page(hosts.select("id", "address", "name", "os_name"),
+                [ip_sort_key(F.col("address")), F.col("id")], size, number)
 
 
 # ----------------------------------------------------------- approximation

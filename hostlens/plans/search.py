@@ -114,6 +114,21 @@ SELECT h.address AS Host, h.name AS Hostname, s.port AS Port, v.name AS Vulnerab
 FROM vulns v JOIN hosts h ON h.id = v.host_id LEFT JOIN services s ON s.id = v.service_id
 """
 
+HOSTS_CSV_EXPORT_SQL = """
+SELECT h.address AS Address, h.name AS Hostname, h.os_name AS "OS Name",
+       h.os_flavor AS "OS Flavor", h.purpose AS Purpose, h.mac AS MAC, h.info AS Info,
+       h.comments AS Comments, coalesce(c.n, 0) AS "Open Services"
+FROM hosts h LEFT JOIN (SELECT host_id, count(*) AS n FROM services WHERE state = 'open'
+                        GROUP BY host_id) c ON c.host_id = h.id
+"""
+
+HOSTS_EXPORT_SCHEMA = T.StructType([
+    T.StructField("Address", T.StringType()), T.StructField("Hostname", T.StringType()),
+    T.StructField("OS Name", T.StringType()), T.StructField("OS Flavor", T.StringType()),
+    T.StructField("Purpose", T.StringType()), T.StructField("MAC", T.StringType()),
+    T.StructField("Info", T.StringType()), T.StructField("Comments", T.StringType()),
+    T.StructField("Open Services", T.LongType())])
+
 SERVICES_EXPORT_SCHEMA = T.StructType([
     T.StructField("Host", T.StringType()), T.StructField("Port", T.IntegerType()),
     T.StructField("Protocol", T.StringType()), T.StructField("Service", T.StringType()),
@@ -253,3 +268,17 @@ def vulns_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
     path = f"{out_dir or new_work_dir(spark, 'export')}/vulns.csv"
     write_csv(rows, path, [ip_sort_key(F.col("Host")), F.col("Vulnerability")], single_file)
     return read_csv_export(spark, path, VULNS_EXPORT_SCHEMA)
+
+
+def hosts_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     single_file: bool = True) -> DataFrame:
+    """Export every host with its open-service count to one CSV file ordered
+    by address (network order); returns the rows read back from the file."""
+    hosts = sr.search_hosts(table(spark, data_dir, "hosts"), table(spark, data_dir, "services"))
+    rows = hosts.select(*[F.col(c).alias(n) for c, n in [
+        ("address", "Address"), ("name", "Hostname"), ("os_name", "OS Name"),
+        ("os_flavor", "OS Flavor"), ("purpose", "Purpose"), ("mac", "MAC"), ("info", "Info"),
+        ("comments", "Comments"), ("service_count", "Open Services")]])
+    path = f"{out_dir or new_work_dir(spark, 'export')}/hosts.csv"
+    write_csv(rows, path, [ip_sort_key(F.col("Address")), F.col("Hostname")], single_file)
+    return read_csv_export(spark, path, HOSTS_EXPORT_SCHEMA)

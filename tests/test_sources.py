@@ -97,3 +97,38 @@ def test_nmap_xml_inbox_stream_with_restart_and_late_file(spark):
     # when the next batch commits); none is processed twice
     archived = [f for _, _, files in os.walk(paths.archive) for f in files]
     assert "b.xml" in archived and "b.xml" not in os.listdir(paths.inbox)
+
+
+def test_read_pages_and_missing_folder(spark, tmp_path):
+    from hostlens.sources.files import read_pages
+    # made-up saved page sources for the test
+    (tmp_path / "pages").mkdir()
+    (tmp_path / "pages" / "http.10.0.0.5.80.txt").write_text("<title>Cam</title>\nline")
+    (tmp_path / "empty").mkdir()
+    got = [tuple(r) for r in read_pages(spark, str(tmp_path / "pages")).collect()]
+    assert got == [("http.10.0.0.5.80.txt", "<title>Cam</title>\nline")]
+    assert read_pages(spark, str(tmp_path / "empty")).count() == 0
+    assert read_pages(spark, str(tmp_path / "absent")).count() == 0
+
+
+def test_read_web_results_and_scanner_docs(spark, tmp_path):
+    import json
+
+    from hostlens.sources.files import read_scanner_docs, read_web_results
+    (tmp_path / "r.csv").write_text('url,response_code,phase\nhttp://a,404,1\n"http://b,x",,2\n')
+    got = sorted(map(tuple, read_web_results(spark, str(tmp_path / "r.csv"), "csv").collect()))
+    assert got == [("http://a", 404, 1), ("http://b,x", None, 2)]
+    doc = {"doc_type": "host", "scan_id": 1, "host_id": 2, "plugin_id": None,
+           "hostname": "h", "body": json.dumps({"vulnerabilities": []})}
+    (tmp_path / "docs.json").write_text(json.dumps(doc) + "\n")
+    rows = read_scanner_docs(spark, str(tmp_path / "docs.json")).collect()
+    assert [(r.doc_type, r.scan_id, r.host_id, r.body) for r in rows] == [
+        ("host", 1, 2, '{"vulnerabilities": []}')]
+
+
+def test_generic_page(spark):
+    from hostlens.operators.search import page
+    df = spark.createDataFrame([(i, f"n{i % 7}") for i in range(50)], "id int, name string")
+    got = [tuple(r) for r in page(df, [F.col("name"), F.col("id")], 10, 2).collect()]
+    want = sorted(((i, f"n{i % 7}") for i in range(50)), key=lambda r: (r[1], r[0]))[10:20]
+    assert got == [(k + 11, *r) for k, r in enumerate(want)]
