@@ -58,6 +58,7 @@ def _svc(i, host, port, name, info):
 
 
 def test_banner_fold_hand_cases(spark):
+    # made-up hosts, banners and rules for the test
     hosts = spark.createDataFrame([
         _host(1, "Unknown"), _host(2, "Unknown"), _host(3, None), _host(4, "Unknown")], HOSTS)
     services = spark.createDataFrame([

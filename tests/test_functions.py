@@ -24,6 +24,7 @@ def _py_key(a: str):
 
 
 def test_ip_sort_key_orders_like_network_addresses(spark):
+    # made-up addresses for the test
     rnd = random.Random(7)
     addrs = ["10.0.0.9", "10.0.0.10", "9.255.255.255", "fd00::1", "fd00:0:0::2", "::1",
              "::", "fd00:4e1:7::c5", "::ffff:10.0.0.1", "256.1.1.1", "host.example", "",

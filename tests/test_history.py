@@ -10,6 +10,7 @@ from hostlens.operators.history import consecutive_pairs
 
 
 def test_pairs_match_brute_force_with_hot_key(spark):
+    # made-up observations for the test, a third of them on one port
     rnd = random.Random(11)
     rows = []
     for i in range(3000):

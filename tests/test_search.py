@@ -47,6 +47,7 @@ def test_host_list_page_follows_address_order(spark):
 def test_sketch_path_for_large_groups(spark):
     from hostlens.operators.search import approx_open_host_counts
     from hostlens.sources.tables import HOSTS, SERVICES
+    # a made-up inventory for the test: one port open on 5000 hosts
     n = 5000
     hosts = spark.createDataFrame(
         [(i, f"10.{i // 65536}.{i // 256 % 256}.{i % 256}", None, None, None, None, None,

@@ -18,6 +18,7 @@ SKEW_CONF = {
 
 
 def test_hot_host_join_is_split_and_exact(spark):
+    # a made-up inventory for the test: host 1 holds a third of the findings
     n = 6000
     hosts = [(i, f"10.0.{i // 256}.{i % 256}", f"h{i}", None, None, None, None, None, None,
               None) for i in range(1, 401)]
