@@ -74,3 +74,13 @@ def test_basic_regex_translation():
              ("[^a]b", "\nb", False), ("a\\.b", "axb", False), ("a\\.b", "a.b", True)]
     for pattern, text, want in cases:
         assert (re.search(bre_to_java(pattern), text) is not None) == want, pattern
+
+
+def test_display_rendering(spark):
+    from hostlens.functions.columns import display
+    df = spark.createDataFrame([(None,), ("",), ("short",), ("x" * 120,)], "v string")
+    got = [r[0] for r in df.select(display(F.col("v"), "-", 100)).collect()]
+    assert got == ["-", "-", "short", "x" * 100 + "..."]
+    plain = [r[0] for r in df.select(display(F.col("v"), "Unknown", 80, ellipsis=False))
+             .collect()]
+    assert plain == ["Unknown", "Unknown", "short", "x" * 80]
