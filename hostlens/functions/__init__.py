@@ -1,0 +1 @@
+"""Column expressions and pattern compilers shared by the jobs."""

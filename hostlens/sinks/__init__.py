@@ -1,0 +1 @@
+"""Writers: published snapshots and round-trip-exact CSV exports."""

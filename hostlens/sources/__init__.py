@@ -1,0 +1,2 @@
+"""Readers with explicit schemas: inventory tables, Nmap and Nessus XML,
+rule files, saved pages, web results, scanner responses and JDBC."""

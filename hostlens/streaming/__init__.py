@@ -1,0 +1 @@
+"""Structured Streaming inboxes for Nmap, Nessus and web probe results."""
