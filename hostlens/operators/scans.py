@@ -205,9 +205,11 @@ def scan_list_entries(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return scans, folders
 
 
-def scan_summary(docs: DataFrame) -> DataFrame:
+def scan_summary(docs: DataFrame, name: str | None = None, folder_id: int | None = None,
+                 status: str | None = None) -> DataFrame:
     """Saved scans with status, folder, start, end and duration in the
-    console's display format (UTC)."""
+    console's display format (UTC), optionally filtered by exact name,
+    folder id and status."""
     scans = docs_of(docs, "scan", SCAN_BODY, distinct=False).select(
         "scan_id", F.col("b.info").alias("i"))
     one = scans.groupBy("scan_id").agg(F.max("i").alias("i"))
@@ -215,6 +217,12 @@ def scan_summary(docs: DataFrame) -> DataFrame:
     folder = entries.groupBy(F.col("id").alias("scan_id")).agg(
         F.max("folder_id").alias("folder_id"))
     j = one.join(folder, "scan_id", "left")
+    if name:
+        j = j.filter(F.col("i.name") == name)
+    if folder_id is not None:
+        j = j.filter(F.col("folder_id") == folder_id)
+    if status:
+        j = j.filter(F.col("i.status") == status)
     start, end = F.col("i.scan_start"), F.col("i.scan_end")
     return j.select("scan_id", F.col("i.name").alias("name"), F.col("i.status").alias("status"),
                     "folder_id", epoch_to_text(start).alias("start"),
@@ -257,3 +265,10 @@ def scan_severity_summary(docs: DataFrame) -> DataFrame:
         F.countDistinct("host_id").alias("hosts"),
         *[F.count_if(sev == i).alias(name) for i, name in enumerate(SEVERITY_LEVELS)],
         F.countDistinct("v.plugin_id").alias("plugins"))
+
+
+def scan_status_counts(docs: DataFrame) -> DataFrame:
+    """Number of saved scans per status (``running`` ones are still in
+    progress), one scan per distinct scan id."""
+    summary = scan_summary(docs)
+    return summary.groupBy("status").agg(F.count("*").alias("scans"))

@@ -115,6 +115,14 @@ SELECT scan_id, count(DISTINCT host_id) AS hosts,
 FROM v GROUP BY scan_id
 """
 
+SCAN_STATUS_COUNTS_SQL = """
+SELECT i.status, count(*) AS scans FROM (
+  SELECT scan_id, max(json_transform(body, '{"info":{"name":"VARCHAR","status":"VARCHAR",
+      "scan_start":"BIGINT","scan_end":"BIGINT"}}').info) AS i
+  FROM scanner_docs WHERE doc_type = 'scan' GROUP BY scan_id)
+GROUP BY i.status
+"""
+
 RESULT_PLUGINS = [41028, 10079, 20007]
 
 
@@ -172,3 +180,8 @@ def scan_export_manifest(spark: SparkSession, data_dir: str, out_dir: str | None
 def scan_severity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per saved scan: hosts, findings per severity level and distinct plugins."""
     return sc.scan_severity_summary(table(spark, data_dir, "scanner_docs"))
+
+
+def scan_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of saved scans per status, e.g. how many are still running."""
+    return sc.scan_status_counts(table(spark, data_dir, "scanner_docs"))

@@ -83,3 +83,20 @@ def test_export_manifest_names(spark):
     assert got == [(1, "A/B/x_y_z _1.nessus")]
     with_trash = sorted(r.scan_id for r in sc.export_manifest(docs, include_trash=True).collect())
     assert with_trash == [1, 2]
+
+
+def test_scan_summary_filters(spark):
+    # made-up saved scans for the test
+    docs = _docs(spark, [
+        ("scan", 1, None, None, None, json.dumps({"info": {"name": "a", "status": "running",
+                                                           "scan_start": 0, "scan_end": None}})),
+        ("scan", 2, None, None, None, json.dumps({"info": {"name": "b", "status": "completed",
+                                                           "scan_start": 0, "scan_end": 65}})),
+        ("scan_list", None, None, None, None, json.dumps(
+            {"scans": [{"id": 1, "folder_id": 3}, {"id": 2, "folder_id": 4}], "folders": []}))])
+    assert [r.scan_id for r in sc.scan_summary(docs, status="running").collect()] == [1]
+    assert [r.scan_id for r in sc.scan_summary(docs, folder_id=4).collect()] == [2]
+    assert [(r.duration, r.end) for r in sc.scan_summary(docs, name="b").collect()] == [
+        ("1:05", "1970/01/01 00:01:05")]
+    counts = {r.status: r.scans for r in sc.scan_status_counts(docs).collect()}
+    assert counts == {"running": 1, "completed": 1}
