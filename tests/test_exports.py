@@ -38,3 +38,17 @@ def test_blank_null_and_newlines_survive(spark):
     write_csv(df, out, [F.col("k")])
     back = read_csv_export(spark, out, df.schema)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_hosts_export_round_trip_and_order(spark):
+    d = str(data_root() / "odd")
+    out = tempfile.mkdtemp(prefix="export-")
+    back = search.hosts_csv_export(spark, d, out_dir=out)
+    hosts = read_table(spark, d, "hosts")
+    assert back.count() == hosts.count()
+    assert sorted(r.Address for r in back.collect()) == sorted(
+        r.address for r in hosts.collect())
+    [part] = glob.glob(f"{out}/hosts.csv/part-*")
+    rows = read_csv_export(spark, part, search.HOSTS_EXPORT_SCHEMA)
+    keys = [tuple(r.k) for r in rows.select(ip_sort_key(F.col("Address")).alias("k")).collect()]
+    assert keys == sorted(keys)
