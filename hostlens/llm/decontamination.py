@@ -18,10 +18,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostlens.llm.shingles import mixed, word_hashes
+from hostlens.llm.shingles import PLAIN, mixed, word_hashes
 from hostlens.llm.tables import read_table
 
 MASKS = ("1101011", "11001011", "111010001")
@@ -39,7 +40,7 @@ class _Seeds:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.ids, self.words = [], []
-        for first, words, bounds in word_hashes(pa.array([text for _, text in items], pa.string())):
+        for first, words, bounds in _words(pa.array([text for _, text in items], pa.string())):
             for i in range(len(bounds) - 1):
                 if bounds[i + 1] - bounds[i] >= SHORTEST:
                     self.ids.append(items[first + i][0])
@@ -100,6 +101,11 @@ class _Seeds:
         return int(equal[end] - equal[begin]), end - begin, first + begin - low
 
 
+def _words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Hashes of runs of letters and digits, whatever their case."""
+    return word_hashes(pc.utf8_lower(texts), PLAIN)
+
+
 def _masked(words: np.ndarray, mask: str) -> np.ndarray:
     """A hash of the marked positions for each window of ``len(mask)`` words."""
     n = len(words) - len(mask) + 1
@@ -123,7 +129,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[_Seeds]:
 def _overlaps(seeds) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, words, bounds in word_hashes(batch.column("text")):
+            for first, words, bounds in _words(batch.column("text")):
                 found = sorted(seeds.value.overlaps(words, bounds).items(), key=str)
                 rows = pa.array([first + row for (row, _), _ in found], pa.int64())
                 columns = [pa.array([item for (_, item), _ in found], pa.int64())]
@@ -138,7 +144,7 @@ def _clean(seeds) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatc
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = np.ones(batch.num_rows, bool)
-            for first, words, bounds in word_hashes(batch.column("text")):
+            for first, words, bounds in _words(batch.column("text")):
                 keep[[first + row for row, _ in seeds.value.overlaps(words, bounds)]] = False
             yield batch.filter(pa.array(keep))
     return run
@@ -149,8 +155,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``.
     Returns ``doc_id``, ``item_id``, and of the best passage ``equal_words``,
-    ``passage_words`` and ``first_word`` (its place in the document, from 0).  Case of A-Z
-    is ignored.  Null and empty texts share nothing.  Items of fewer than 16 words must
+    ``passage_words`` and ``first_word`` (its place in the document, from 0).  Case and
+    punctuation are ignored.  Null and empty texts share nothing.  Items of fewer than 16 words must
     be held whole, up to one word in five; below 9 words an exact copy is needed to find
     them, and those under 5 words are skipped, as they also occur by chance.  Repeated
     documents give repeated rows, repeated items do not.

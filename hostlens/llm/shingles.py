@@ -27,7 +27,10 @@ def mixed(x: np.ndarray) -> np.ndarray:
 _BYTES = np.arange(256, dtype=np.uint64)
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + _U(32), _BYTES)
 _CODES = mixed(_LOWER + _BASE)
-_IS_WORD = ~((_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13)))
+SPACED = ~((_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13)))
+"""Bytes that belong to words when only blanks separate them."""
+PLAIN = (_BYTES >= 128) | np.isin(_BYTES, list(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+"""Bytes that belong to words when ASCII punctuation separates them too."""
 
 
 class _Powers:
@@ -45,10 +48,11 @@ class _Powers:
         return cls.up, cls.down
 
 
-def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def word_hashes(texts: pa.Array, letters: np.ndarray = SPACED) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, word hashes, bounds) for slices of ``texts``.
 
     Row ``first + i`` has the hashes ``[bounds[i]:bounds[i + 1]]``; a null has none.
+    ``letters`` says which bytes belong to words.
     """
     texts = texts.cast(pa.large_binary())
     if texts.null_count:
@@ -59,14 +63,16 @@ def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     while row < len(texts):
         end = int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1
         end = min(max(end, row + 1), len(texts))
-        yield row, *_hash_slice(data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row])
+        yield row, *_hash_slice(data[offsets[row]:offsets[end]],
+                                offsets[row:end + 1] - offsets[row], letters)
         row = end
 
 
-def _hash_slice(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_slice(data: np.ndarray, offsets: np.ndarray,
+                letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not len(data):
         return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
-    inside = _IS_WORD[data]
+    inside = letters[data]
     fresh = np.ones(len(data), bool)  # no word runs on from the byte before
     fresh[1:] = ~inside[:-1]
     fresh[offsets[:-1][offsets[:-1] < len(data)]] = True

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from hostlens.session import new_work_dir
 
@@ -18,6 +19,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def schema_with(df: DataFrame, **more: DataType) -> StructType:
+    """The schema of ``df`` with further columns."""
+    return StructType([*df.schema.fields, *(StructField(name, kind) for name, kind in more.items())])
+
+
 def staged(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared checkpoint storage and read it back."""
     spark = df.sparkSession
@@ -27,7 +33,7 @@ def staged(df: DataFrame, label: str) -> DataFrame:
 
 
 def maybe_in(df: DataFrame, key: Column, wanted: DataFrame, wanted_key: Column,
-             slots: int = 1 << 18) -> DataFrame:
+             slots: int = 1 << 18, inside: bool = True) -> DataFrame:
     """Drop most rows of ``df`` whose key is not in ``wanted``, without a shuffle.
 
     Keys are hashed to ``slots`` slots; the set of used slots has at most that many
@@ -37,4 +43,4 @@ def maybe_in(df: DataFrame, key: Column, wanted: DataFrame, wanted_key: Column,
     slot = "_slot"
     used = wanted.select(F.pmod(F.xxhash64(wanted_key), F.lit(slots)).alias(slot)).distinct()
     return (df.withColumn(slot, F.pmod(F.xxhash64(key), F.lit(slots)))
-            .join(F.broadcast(used), slot, "left_semi").drop(slot))
+            .join(F.broadcast(used), slot, "left_semi" if inside else "left_anti").drop(slot))
