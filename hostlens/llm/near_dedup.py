@@ -4,9 +4,10 @@
    copies cost nothing from here on.
 2. Each class has a MinHash signature.  Two classes of similarity 0.75 agree in about
    three quarters of its coordinates.  A class is posted under its coordinate-value pairs,
-   rarest first, and only under as many as guarantee that two classes with the required
+   rarest first, and gathered only by as many as guarantee that two classes with the required
    number of agreements meet at least once (prefix filter).  Common values, which stem
-   from passages that many texts share, come last and are mostly skipped.
+   from passages that many texts share, come last and are mostly skipped.  Classes that
+   share too few values with others to reach the required number drop out here.
 3. The classes of a posting list gather round a hub, the one with most copies.  Lists with
    the same hub merge into one group, which is dealt out in blocks.  Each block is compared
    with itself and with the hub: agreements are counted first, and what reaches the match
@@ -44,10 +45,10 @@ _SEEDS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64))
 
 def _signatures(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The least of each row's rehashed shingles, for every coordinate; rows must not be empty."""
-    out = np.empty((len(bounds) - 1, COORDINATES), np.uint32)
+    out = np.empty((len(bounds) - 1, COORDINATES), np.uint64)
     for k, seed in enumerate(_SEEDS):
-        rehashed = (((hashes ^ seed) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(32)).astype(np.uint32)
-        out[:, k] = np.minimum.reduceat(rehashed, bounds[:-1])
+        # whole 64-bit minima: shorter ones would agree by chance in a large corpus
+        out[:, k] = np.minimum.reduceat((hashes ^ seed) * np.uint64(0xD6E8FEB86659FD93), bounds[:-1])
     return out
 
 
@@ -75,7 +76,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _post(common: dict[int, int], slots: int):
-    """Post each class under its rarest coordinate-value pairs."""
+    """Post each class under its coordinate-value pairs; the rarest ones lead."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         heavy = np.array(sorted(common), np.int64)
         weight = np.array([common[x] for x in heavy], np.int64)
@@ -88,19 +89,19 @@ def _post(common: dict[int, int], slots: int):
                 slot = (tokens % np.uint64(slots)).astype(np.int64)
                 at = np.minimum(np.searchsorted(heavy, slot), len(heavy) - 1)
                 size = np.where(heavy[at] == slot, weight[at], 0)
-            order = np.lexsort((tokens, size), axis=1)[:, :COORDINATES - MATCHES + 1]
-            kept = np.take_along_axis(tokens, order, 1)
-            repeat = np.repeat(np.arange(batch.num_rows), kept.shape[1])
+            order = np.lexsort((tokens, size), axis=1)
+            repeat = np.repeat(np.arange(batch.num_rows), COORDINATES)
+            lead = np.tile(np.arange(COORDINATES) <= COORDINATES - MATCHES, batch.num_rows)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(kept.ravel().view(np.int64)), batch.column("class").take(pa.array(repeat)),
-                 batch.column("copies").take(pa.array(repeat))], ["token", "class", "copies"])
+                [pa.array(np.take_along_axis(tokens, order, 1).ravel().view(np.int64)),
+                 batch.column("class").take(pa.array(repeat)), pa.array(lead)], ["token", "class", "lead"])
     return run
 
 
 def _tokens(signatures: pa.Array) -> np.ndarray:
     """One number for each coordinate and its value."""
-    values = np.frombuffer(b"".join(signatures.to_pylist()), np.uint32).reshape(-1, COORDINATES)
-    return mixed(values.astype(np.uint64) ^ (_SEEDS << np.uint64(32)))
+    values = np.frombuffer(b"".join(signatures.to_pylist()), np.uint64).reshape(-1, COORDINATES)
+    return mixed(values + _SEEDS)
 
 
 def _count_slots(slots: int):
@@ -154,7 +155,7 @@ def _compare(table: pa.Table) -> pa.Table:
     """Links within one block: rows with ``ask`` are compared with all rows of other parts."""
     ids, part = table["class"].to_numpy(), table["part"].to_numpy()
     asking = np.flatnonzero(table["ask"].to_numpy(zero_copy_only=False))
-    signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32) \
+    signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint64) \
         .reshape(-1, COORDINATES)
     sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
     sizes = np.array([len(x) for x in sets])
@@ -203,28 +204,34 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("class"), F.count(F.lit(1)).alias("copies"),
         F.first("signature").alias("signature")), "near-classes")
 
-    postings = staged(classes.select("class", "copies", "signature").mapInArrow(
-        _post(_common_slots(classes), COMMON_SLOTS), "token long, class long, copies long"),
-        "near-postings")
-    hubs = staged(postings.groupBy("token").agg(
+    postings = staged(classes.select("class", "signature").mapInArrow(
+        _post(_common_slots(classes), COMMON_SLOTS), "token long, class long, lead boolean"), "near-postings")
+    shared = staged(postings.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+                    .select("token"), "near-shared")
+    held = staged(maybe_in(postings, F.col("token"), shared, F.col("token"), 1 << 20)
+                  .join(shared, "token", "left_semi"), "near-held")
+    # a class that shares too few of its values with any other class links to none
+    likely = held.groupBy("class").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MATCHES).select("class")
+    likely = staged(classes.select("class", "copies").join(likely, "class"), "near-likely")
+    leads = staged(held.where("lead").select("token", "class").join(likely, "class"), "near-leads")
+    hubs = staged(leads.groupBy("token").agg(
         F.count(F.lit(1)).alias("n"),
         F.max(F.struct("copies", (-F.col("class")).alias("class"))).alias("hub"))
         .where("n > 1").select("token", (-F.col("hub.class")).alias("hub")), "near-hubs")
-    members = staged(maybe_in(postings, F.col("token"), hubs, F.col("token"), 1 << 20)
-                     .join(hubs, "token").select("hub", "class").distinct(), "near-members")
+    members = staged(leads.join(hubs, "token").select("hub", "class").distinct(), "near-members")
     sizes = staged(members.groupBy("hub").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
                    .select("hub", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")),
                    "near-sizes")
     block = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int").alias("block")
     members = staged(members.join(sizes, "hub").select("hub", "class", "blocks", block), "near-blocks")
 
-    wanted = members.select("class").distinct()
+    wanted = staged(classes.select("class", "set1", "signature")
+                    .join(members.select("class").distinct(), "class"), "near-wanted")
     sets = maybe_in(docs.select("doc_id", "text"), F.col("doc_id"), wanted, F.col("class"), 1 << 20) \
         .mapInArrow(_shingles, "class long, set1 long, shingles binary")
     # rows that share a doc_id may differ in text: the set must be that of the class
-    sets = staged(sets.join(wanted, "class", "left_semi")
-                  .join(classes.select("class", "set1", "signature"), ["class", "set1"])
-                  .dropDuplicates(["class"]).select("class", "signature", "shingles"), "near-sets")
+    sets = staged(sets.join(wanted, ["class", "set1"]).dropDuplicates(["class", "set1"])
+                  .select("class", "signature", "shingles"), "near-sets")
 
     hub_rows = sizes.where("blocks > 1").select(
         "hub", F.col("hub").alias("class"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
