@@ -15,11 +15,12 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
@@ -32,6 +33,7 @@ LONGEST = 5
 UNDETERMINED = "und"
 _LETTERS = regex.compile(r"[\p{L}\p{M}]+")
 _FLUSH = 500_000
+_UNSEEN = 300_000
 
 
 def words_of(text: str | None) -> list[str]:
@@ -84,9 +86,29 @@ class LanguageModel:
     def __init__(self, languages: list[str], words: dict[str, list[float]],
                  parts: dict[str, list[float]]):
         self.languages, self.words, self.parts = languages, words, parts
-        self._unseen = lru_cache(1 << 16)(self._spelled)
-
-    def _spelled(self, word: str) -> tuple[float, ...]:
+        self._forget()
+
+    def _forget(self) -> None:
+        """Scores by word as rows of a table: first the known words, then unseen ones as they come."""
+        self._row = {word: i for i, word in enumerate(self.words)}
+        self._table = np.zeros((len(self.words) + _UNSEEN, len(self.languages)))
+        if self.words:
+            self._table[:len(self.words)] = list(self.words.values())
+
+    def _rows(self, words: list[str]) -> np.ndarray:
+        if len(self._row) + len(words) > len(self._table):
+            self._forget()
+            if len(self._row) + len(words) > len(self._table):  # one very long text
+                self._table = np.pad(self._table, ((0, len(words)), (0, 0)))
+        rows = np.array([self._row.get(word, -1) for word in words])
+        for i in np.flatnonzero(rows < 0):
+            if (row := self._row.get(words[i])) is None:
+                row = self._row[words[i]] = len(self._row)
+                self._table[row] = self._spelled(words[i])
+            rows[i] = row
+        return self._table[rows]
+
+    def _spelled(self, word: str) -> list[float]:
         marked, totals = f" {word} ", [0.0] * len(self.languages)
         i = 0
         while i < len(marked):
@@ -95,29 +117,27 @@ class LanguageModel:
                     totals = [a + b for a, b in zip(totals, scores, strict=True)]
                     break
             i += max(1, n - 1)
-        return tuple(totals)
+        return totals
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its share of the evidence per word."""
-        counts = Counter(words_of(text))
-        if not counts or not self.languages:
+        words = words_of(text)
+        if not words or not self.languages:
             return UNDETERMINED, 0.0
-        totals = [0.0] * len(self.languages)
-        for word, n in counts.items():
-            scores = self.words.get(word) or self._unseen(word)
-            totals = [a + n * b for a, b in zip(totals, scores, strict=True)]
-        size = sum(counts.values())
-        best = max(range(len(totals)), key=lambda i: totals[i])
         # odds per word, so that long texts do not all end at 1
-        share = 1 / sum(math.exp((t - totals[best]) / size) for t in totals)
-        return self.languages[best], share
+        mean = self._rows(words).mean(0)
+        best = int(mean.argmax())
+        return self.languages[best], float(1 / np.exp(mean - mean[best]).sum())
 
 
 def _frequencies(counts: DataFrame, key: str, size: int, languages: list[str]) -> dict[str, list[float]]:
     """Smoothed log frequencies of the ``size`` most frequent keys of each language."""
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), key))
-    top = counts.withColumn("place", place).where(F.col("place") <= size).select(key).distinct()
+    # a top-k per language never gathers a language in one task
+    tops = [counts.where(F.col("lang") == x).orderBy(F.desc("n"), key).limit(size).select(key) for x in languages]
+    if not tops:
+        return {}
+    top = reduce(DataFrame.union, tops).distinct()
     rows = counts.join(top, key).groupBy(key).agg(F.map_from_entries(
         F.collect_list(F.struct("lang", "n"))).alias("n")).collect()
     # a tenth of an occurrence for what a language has not shown
