@@ -104,7 +104,7 @@ class ToxicityModel:
         """(weight, quoted, context score, words around, word) of each hit, and the number of words."""
         lowered = text.lower()
         words = _WORD.findall(lowered)
-        seen, found = self._seen, set()
+        seen, found = self._seen, {}
         for word in set(words):
             if word not in seen:
                 if len(seen) > 300_000:
@@ -112,7 +112,7 @@ class ToxicityModel:
                     seen.update(self._clean)
                 seen[word] = self.lexicon.look_up(word)
             if seen[word]:
-                found.add(word)
+                found[word] = seen[word]
         if not found:
             return [], len(words)
         out = []
@@ -126,7 +126,7 @@ class ToxicityModel:
                 quoted = (before in _QUOTES and after in _QUOTES and bool(before and after)) or \
                     left.count('"') % 2 == 1 or left.rfind("“") > left.rfind("”") or left.rfind("«") > left.rfind("»")
                 score = sum(self.context.get(w, 0.0) for w in around) / max(1, len(around))
-                out.append((seen[word][0], quoted, score, around, word))
+                out.append((found[word][0], quoted, score, around, word))
         return out, len(words)
 
     def features(self, text: str | None) -> list[float]:
