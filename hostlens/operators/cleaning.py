@@ -23,7 +23,7 @@ def _live_addresses(hosts: DataFrame, services: DataFrame) -> DataFrame:
     """Addresses with a sign of life (an open or closed service) or a
     protecting comment."""
     live_ids = (services.filter(F.col("state").isin(*LIVE_STATES))
-                .select(F.col("host_id").alias("id")))
+                .select(F.col("host_id").alias("id")).distinct())
     by_service = hosts.join(live_ids, "id", "left_semi").select("address")
     protected = hosts.filter(F.col("comments").isNotNull() & (F.col("comments") != "")) \
         .select("address")

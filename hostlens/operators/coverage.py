@@ -33,7 +33,7 @@ def port_backlog(hosts: DataFrame, services: DataFrame,
     cand = (hosts.filter(F.col("info").isNull() & like(F.col("os_name"), "%Unknown%"))
             .select("address").distinct())
     beyond = services.filter((F.col("port") > 1) & ~F.col("port").isin(*baseline)) \
-        .select(F.col("host_id").alias("id"))
+        .select(F.col("host_id").alias("id")).distinct()
     known = hosts.join(beyond, "id", "left_semi").select("address")
     return cand.join(known, "address", "left_anti")
 
@@ -74,8 +74,8 @@ def banner_progress(services: DataFrame) -> DataFrame:
     agg = tcp.agg(F.count_if(F.col("info") == " ").alias("done"),
                   F.count_if(F.col("info") == "").alias("todo"))
     total = F.col("done") + F.col("todo")
-    pct = F.round(F.try_divide(F.col("done").cast("decimal(38,6)") * 100,
-                               total.cast("decimal(38,6)")), 2).cast("double")
+    # whole numbers round once; a decimal quotient would be rounded twice
+    pct = F.expr("(20000 * done + done + todo) div nullif(2 * (done + todo), 0)") / 100
     return agg.select(F.col("done").cast("long"), F.col("todo").cast("long"),
                       F.when(total > 0, pct).alias("pct"))
 
@@ -115,7 +115,7 @@ def url_cover_keys(results: DataFrame) -> DataFrame:
     sep = F.instr(url, "://")
     step1 = results.filter(sep > 0).select(
         F.lower(F.substring(url, F.lit(1), sep - 1)).alias("scheme"),
-        F.substring(url, sep + 3, 1 << 20).alias("rest"))
+        F.substr(url, sep + 3).alias("rest"))
     slash = F.instr(F.col("rest"), "/")
     step2 = step1.select("scheme", ascii_lower(
         F.when(slash > 0, F.substring(F.col("rest"), F.lit(1), slash - 1))
@@ -124,7 +124,7 @@ def url_cover_keys(results: DataFrame) -> DataFrame:
     close = F.instr(auth, "]")
     step3 = step2.select("scheme", "auth", (auth.startswith("[") & (close > 0)).alias("br"),
                          F.substring(auth, F.lit(2), close - 2).alias("inner"),
-                         F.substring(auth, close + 1, 1 << 20).alias("after"))
+                         F.substr(auth, close + 1).alias("after"))
     br, inner, after = F.col("br"), F.col("inner"), F.col("after")
     as_given = F.when(br, F.concat(inner, after)).otherwise(auth)
     alone = F.when(br & (after == ""), inner).when(~br, auth)

@@ -134,7 +134,7 @@ def snmp_community_addresses(f: Findings) -> DataFrame:
     """Addresses of hosts holding a vuln of the SNMP default-community plugin."""
     v = vulns_with_plugins(f.vulns_refs, f.refs, [SNMP_COMMUNITY_PLUGIN]) \
         .select(F.col("vuln_id").alias("id"))
-    host_ids = f.vulns.join(v, "id", "left_semi").select(F.col("host_id").alias("id"))
+    host_ids = f.vulns.join(v, "id", "left_semi").select(F.col("host_id").alias("id")).distinct()
     return f.hosts.join(host_ids, "id", "left_semi").select("address").distinct()
 
 
@@ -328,7 +328,7 @@ def devices_for_review(hosts: DataFrame, os_name: str = REVIEW_OS_NAME) -> DataF
 def canonical_plugin_links(f: Findings) -> DataFrame:
     """``(vuln_id, plugin_id)`` for every link to a ref named ``NSS-P`` where
     ``P`` is a plugin id written in canonical decimal form."""
-    suffix = F.substring(F.col("name"), 5, 1 << 20)
+    suffix = F.substr(F.col("name"), F.lit(5))
     pid = suffix.try_cast("bigint")
     refs = (f.refs.filter(F.col("name").startswith("NSS-"))
             .select(F.col("id").alias("ref_id"), pid.alias("plugin_id"), suffix.alias("_s"))

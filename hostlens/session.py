@@ -8,7 +8,6 @@ when Spark runs in local mode and nothing is configured.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -80,9 +79,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, uniquely named folder under the checkpoint root."""
+    """A fresh, unique folder name under the checkpoint root; writers create the folder."""
     root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"

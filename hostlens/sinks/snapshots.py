@@ -63,5 +63,28 @@ def latest_published(spark: SparkSession, root: str, label: str = "snapshot") ->
     return None
 
 
+def next_in_sequence(path: str | None, root: str, label: str = "snapshot") -> str:
+    """The folder after the numbered snapshot ``path`` (the first one after none).
+
+    Numbers belong to the snapshots, not to the stream that writes them, so a stream with a
+    new checkpoint goes on where the last one stopped.
+    """
+    last = int(path.rstrip("/").rpartition("-")[2]) if path else -1
+    return f"{root.rstrip('/')}/{label}-{last + 1:012d}"
+
+
+def mark_batch(spark: SparkSession, path: str, batch: str) -> None:
+    """Note in a snapshot which stream batch it has taken in."""
+    fs, jpath = _fs(spark, f"{path}/_BATCH-{batch}")
+    fs.create(jpath, True).close()
+
+
+def holds_batch(spark: SparkSession, path: str | None, batch: str) -> bool:
+    if path is None:
+        return False
+    fs, jpath = _fs(spark, f"{path}/_BATCH-{batch}")
+    return bool(fs.exists(jpath))
+
+
 def read_snapshot_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{name}.parquet")

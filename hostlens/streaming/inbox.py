@@ -6,9 +6,10 @@ can be archived (``cleanSource``; Spark moves a batch's files once the next
 batch commits), and every micro-batch is folded into the current state with
 ``foreachBatch``:
 
-* the state is a folder of snapshots; a batch writes a new snapshot named
-  by its batch id and marks it published last, so a replayed batch after a
-  failure rewrites the same snapshot and readers never see a partial one;
+* the state is a folder of snapshots; a batch writes the next snapshot in
+  sequence, notes stream and batch in it and marks it published last, so a replayed
+  batch changes nothing, a new checkpoint goes on from the newest snapshot and readers
+  never see a partial one;
 * the fold is associative and idempotent (see :mod:`hostlens.operators.merge`),
   so replays, re-delivered files, late files and any batch split give the
   same final state as a single batch job over all inputs;
@@ -18,6 +19,7 @@ batch commits), and every micro-batch is folded into the current state with
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +30,8 @@ from hostlens.operators import merge as mg
 from hostlens.operators.cleaning import prune_services
 from hostlens.operators.imports import nessus_inventory
 from hostlens.operators.web import clean_web_results
-from hostlens.sinks.snapshots import (is_published, latest_published, mark_published)
+from hostlens.sinks.snapshots import (holds_batch, latest_published, mark_batch, mark_published,
+                                      next_in_sequence)
 from hostlens.sources.nessus import nessus_items
 from hostlens.sources.nmap import nmap_observations
 from hostlens.sources.tables import NESSUS_HOSTS, NMAP_HOSTS, NESSUS_RECORD, NMAP_RECORD
@@ -60,6 +63,12 @@ def _file_stream(spark: SparkSession, paths: StreamPaths, fmt: str, row_tag: str
     return reader.format(fmt).schema(parsed_schema).load(paths.inbox)
 
 
+def _batch_name(spark: SparkSession, paths: StreamPaths, batch_id: int) -> str:
+    """Unique over all checkpoints: batch ids alone start at 0 again with each new one."""
+    metadata = spark.read.text(f"{paths.checkpoint.rstrip('/')}/metadata").first()[0]
+    return f"{json.loads(metadata)['id']}-{batch_id}"
+
+
 def _run(stream: DataFrame, paths: StreamPaths, fold, once: bool = True):
     writer = (stream.writeStream.foreachBatch(fold)
               .option("checkpointLocation", paths.checkpoint))
@@ -87,10 +96,11 @@ def nmap_inbox(spark: SparkSession, paths: StreamPaths, hosts: DataFrame, servic
     streaming query.
     """
     def fold(batch: DataFrame, batch_id: int) -> None:
-        target = f"{paths.state.rstrip('/')}/snapshot-{batch_id:012d}"
-        if is_published(spark, target):
-            return
         prev = latest_published(spark, paths.state)
+        batch_name = _batch_name(spark, paths, batch_id)
+        if holds_batch(spark, prev, batch_name):  # replayed after a stop
+            return
+        target = next_in_sequence(prev, paths.state)
         if prev is None:
             base = mg.to_summaries(mg.inventory_service_observations(hosts, services))
         else:
@@ -104,6 +114,7 @@ def nmap_inbox(spark: SparkSession, paths: StreamPaths, hosts: DataFrame, servic
         # summaries themselves stay unpruned
         view = prune_services(mg.current_services(_service_summaries_of(spark, target)))
         view.write.mode("overwrite").parquet(f"{target}/services_view.parquet")
+        mark_batch(spark, target, batch_name)
         mark_published(spark, target)
 
     stream = _file_stream(spark, paths, fmt, "host", NMAP_HOSTS, NMAP_RECORD, max_files)
@@ -168,10 +179,11 @@ def nessus_inbox(spark: SparkSession, paths: StreamPaths, fmt: str = "xml",
     """Ingest Nessus result files as they arrive into a current findings
     table; each batch publishes findings, vulns and vulns_refs snapshots."""
     def fold(batch: DataFrame, batch_id: int) -> None:
-        target = f"{paths.state.rstrip('/')}/snapshot-{batch_id:012d}"
-        if is_published(spark, target):
-            return
         prev = latest_published(spark, paths.state)
+        batch_name = _batch_name(spark, paths, batch_id)
+        if holds_batch(spark, prev, batch_name):  # replayed after a stop
+            return
+        target = next_in_sequence(prev, paths.state)
         incoming = combine_findings(finding_summaries(nessus_items(batch, distinct_records=False)))
         if prev is not None:
             incoming = mg.fold_batch(spark.read.parquet(f"{prev}/findings.parquet"), incoming,
@@ -187,6 +199,7 @@ def nessus_inbox(spark: SparkSession, paths: StreamPaths, fmt: str = "xml",
         inv = nessus_inventory(items)
         inv["vulns"].write.mode("overwrite").parquet(f"{target}/vulns.parquet")
         inv["vulns_refs"].write.mode("overwrite").parquet(f"{target}/vulns_refs.parquet")
+        mark_batch(spark, target, batch_name)
         mark_published(spark, target)
 
     stream = _file_stream(spark, paths, fmt, "ReportHost", NESSUS_HOSTS, NESSUS_RECORD,
@@ -223,7 +236,7 @@ def web_results_inbox(spark: SparkSession, paths: StreamPaths, fmt: str = "parqu
     raw_dir = f"{paths.state.rstrip('/')}/raw"
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        target = f"{paths.state.rstrip('/')}/snapshot-{batch_id:012d}"
+        target = next_in_sequence(latest_published(spark, paths.state), paths.state)
         (batch.withColumn("_src", F.col("_metadata.file_name"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_src").parquet(raw_dir))

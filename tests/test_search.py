@@ -5,6 +5,7 @@ from __future__ import annotations
 import ipaddress
 
 from conftest import data_root, duck
+from hostlens.operators import search as ops
 from hostlens.plans import search
 
 
@@ -59,3 +60,32 @@ def test_sketch_path_for_large_groups(spark):
            .collect()}
     assert got[(22, "tcp")] == 42
     assert abs(got[(80, "tcp")] - n) <= 0.05 * n
+
+
+def test_vuln_search_finds_hits_and_lists_all_their_references(spark):
+    # made-up findings: a hit by name, one by address, a near miss by text and one by reference
+    hosts = spark.createDataFrame([(1, "10.0.0.1", "a"), (2, "10.0.0.2", None)], "id long, address string, name string")
+    services = spark.createDataFrame([(7, 1, 443)], "id long, host_id long, port int")
+    vulns = spark.createDataFrame(
+        [(1, 1, 7, "Weak TLS cipher", None), (2, 2, None, "Other", "uses tls 1.0"), (3, 1, None, "T L S", ""),
+         (4, 1, 7, "TLS old", "x")], "id long, host_id long, service_id long, name string, info string")
+    refs = spark.createDataFrame([(1, "CVE-2019-1"), (2, "BID-5"), (3, "CVE-2018-1")], "id long, name string")
+    links = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (3, 1), (4, 3)], "vuln_id long, ref_id long")
+    got = ops.search_vulns(hosts, services, vulns, links, refs, "tls", "cve-2019").collect()
+    assert sorted(map(tuple, got)) == [
+        (1, "10.0.0.1", "a", 443, "Weak TLS cipher", None, "BID-5, CVE-2019-1"),
+        (2, "10.0.0.2", None, None, "Other", "uses tls 1.0", "CVE-2019-1")]
+    lists = {tuple(r) for r in ops.vuln_ref_lists(vulns.where("id < 3"), links, refs).collect()}
+    assert lists == {(1, "BID-5, CVE-2019-1"), (2, "CVE-2019-1")}
+    one = ops.host_vulns(vulns, services, links, refs, 2).collect()
+    assert [tuple(r) for r in one] == [(2, "Other", "uses tls 1.0", None, None, "CVE-2019-1")]
+
+
+def test_banner_progress_rounds_once(spark):
+    from pyspark.sql import functions as F
+
+    from hostlens.operators.coverage import banner_progress
+    # 3 of 20,001 is 0.014999 percent
+    rows = spark.range(20_001).select(F.lit("tcp").alias("proto"), F.when(F.col("id") < 3, " ").otherwise("").alias("info"))
+    assert banner_progress(rows).first()["pct"] == 0.01
+    assert banner_progress(rows.limit(0)).first()["pct"] is None

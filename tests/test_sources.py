@@ -98,6 +98,14 @@ def test_nmap_xml_inbox_stream_with_restart_and_late_file(spark):
     archived = [f for _, _, files in os.walk(paths.archive) for f in files]
     assert "b.xml" in archived and "b.xml" not in os.listdir(paths.inbox)
 
+    # a new checkpoint counts its batches from 0 again; its files are merged all the same
+    fresh = ib.StreamPaths(inbox=f"{root}/in2", state=paths.state, checkpoint=f"{root}/cp2")
+    os.makedirs(fresh.inbox)
+    _write(f"{fresh.inbox}/c.xml", NMAP_1.replace("10.0.0.47", "10.0.0.99"), 1_700_000_200)
+    ib.nmap_inbox(spark, fresh, hosts, services, fmt="xml")
+    now = {r.address for r in ib.nmap_current_services(spark, paths.state, hosts, services).collect()}
+    assert now == {"10.0.0.47", "10.0.0.99"}
+
 
 def test_read_pages_and_missing_folder(spark, tmp_path):
     from hostlens.sources.files import read_pages
