@@ -32,8 +32,8 @@ SEQUENCES = 20_000
 LONGEST = 5
 UNDETERMINED = "und"
 _LETTERS = regex.compile(r"[\p{L}\p{M}]+")
-_FLUSH = 500_000
-_UNSEEN = 300_000
+_FLUSH = 150_000
+_UNSEEN = 150_000
 
 
 def words_of(text: str | None) -> list[str]:

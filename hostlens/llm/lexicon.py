@@ -8,6 +8,7 @@ left within reach.
 
 from __future__ import annotations
 
+MOST_STATES = 20_000
 START = "^"
 """Marks a term that stands for all words beginning with it."""
 
@@ -51,6 +52,9 @@ class Lexicon:
                 best[node] = edits
                 queue += [(child, edits + 1) for child in self.children[node].values()]
         reach = frozenset(best.items())
+        if len(self.states) > MOST_STATES:  # rare ones pile up over many texts
+            self.states.clear()
+            self.first.next.clear()
         if reach not in self.states:
             hits = [(self.terms[term] - edits, term, edits) for node, edits in reach
                     for term, most in self.ends[node] if edits <= most]

@@ -56,7 +56,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text, label in zip(batch.column(0), batch.column(1), strict=True):
             counts[label.as_py()].update(_terms_of(text.as_py()))
-            if len(counts[0]) + len(counts[1]) > 1_000_000:
+            if len(counts[0]) + len(counts[1]) > 150_000:
                 yield flush()
     yield flush()
 
@@ -107,7 +107,7 @@ class ToxicityModel:
         seen, found = self._seen, {}
         for word in set(words):
             if word not in seen:
-                if len(seen) > 300_000:
+                if len(seen) > 100_000:
                     seen.clear()
                     seen.update(self._clean)
                 seen[word] = self.lexicon.look_up(word)
