@@ -39,73 +39,71 @@ def ilike_contains(col: Column, term: str) -> Column:
     return like(F.lower(col), "%" + term.lower() + "%")
 
 
-_BRE_LITERAL = set("+?(){}|")
+# POSIX character classes over ASCII; a line break is in none, as no match spans lines
+_CLASSES = {
+    "alnum": "a-zA-Z0-9", "alpha": "a-zA-Z", "blank": " \\t", "cntrl": "\\x00-\\x09\\x0b-\\x1f\\x7f",
+    "digit": "0-9", "graph": "\\x21-\\x7e", "lower": "a-z", "print": "\\x20-\\x7e",
+    "punct": "\\x21-\\x2f\\x3a-\\x40\\x5b-\\x60\\x7b-\\x7e", "space": " \\t\\r\\f\\x0b",
+    "upper": "A-Z", "xdigit": "0-9A-Fa-f"}
+_BRACKET = re.compile(r"\[(\^?)(\]?(?:\[:[a-z]+:\]|\[([.=]).*?\3\]|[^\]])*)\]", re.S)
+_BRACKET_ITEM = re.compile(r"\[:([a-z]+):\]|\[([.=])(.*?)\2\]|(.)", re.S)
+_INTERVAL = re.compile(r"\\\{(\d*)(,?)(\d*)\\\}")
+
+
+def _bracket(negated: str, body: str) -> str:
+    items = []
+    for m in _BRACKET_ITEM.finditer(body):
+        name, text = m[1], m[3] or m[4] or ""
+        if name and name not in _CLASSES:
+            raise ValueError(f"unknown character class [:{name}:]")
+        items.append(_CLASSES[name] if name else "".join("\\" + c if c in "\\[]&^" else c for c in text))
+    return f"[^{''.join(items)}\\n]" if negated else f"[{''.join(items)}]"
 
 
 def bre_to_java(pattern: str) -> str:
     """Translate a POSIX basic regular expression to a Java regex body.
 
-    ``.`` any character, ``*`` repetition, ``[...]`` classes, ``^``/``$``
-    anchors at the pattern's ends; ``+ ? ( ) { } |`` are literal and a
-    backslash makes the next character literal.  Negated classes never match
-    a newline, so no match can span two lines.
+    ``.`` any character, ``*`` repetition, ``[...]`` sets with classes such
+    as ``[:digit:]``, ``\\(...\\)`` groups, ``\\1`` what a group matched,
+    ``\\{m,n\\}`` intervals, ``^``/``$`` anchors at the ends of the pattern or
+    of a group; ``+ ? ( ) { } |`` are literal, and before any other character
+    a backslash makes it literal.  Negated sets never match a newline, so no
+    match can span two lines.
     """
-    out: list[str] = []
+    groups: list[list[str]] = [[]]  # what each open group holds so far, one entry per atom
     i, n = 0, len(pattern)
     while i < n:
-        ch = pattern[i]
-        if ch == "\\" and i + 1 < n:
-            out.append(re.escape(pattern[i + 1]) if pattern[i + 1] != " " else " ")
+        atoms, ch, two = groups[-1], pattern[i], pattern[i:i + 2]
+        repeatable = bool(atoms) and atoms != ["^"]
+        if two == "\\(":
+            groups.append([])
             i += 2
-            continue
-        if ch == "[":
-            j = i + 1
-            if j < n and pattern[j] == "^":
-                j += 1
-            if j < n and pattern[j] == "]":
-                j += 1
-            while j < n and pattern[j] != "]":
-                if pattern[j] == "[" and j + 1 < n and pattern[j + 1] in ":.=":
-                    close = pattern.find(pattern[j + 1] + "]", j + 2)
-                    j = close + 2 if close >= 0 else j + 1
-                else:
-                    j += 1
-            if j >= n:
-                out.append("\\[")
-                i += 1
-                continue
-            body = pattern[i + 1:j]
-            negate = body.startswith("^")
-            if negate:
-                body = body[1:]
-            items = []
-            for k, c in enumerate(body):
-                if c in "\\[]&" or (c == "^" and k == 0):
-                    items.append("\\" + c)
-                else:
-                    items.append(c)
-            cls = "".join(items)
-            out.append(f"[^{cls}\\n]" if negate else f"[{cls}]")
-            i = j + 1
-            continue
-        if ch == "*":
-            if out and out[-1] == "*":
-                i += 1
-                continue
-            prev_is_atom = bool(out) and not (len(out) == 1 and out[0] == "^")
-            out.append("*" if prev_is_atom else "\\*")
-        elif ch == ".":
-            out.append(".")
-        elif ch == "^":
-            out.append("^" if i == 0 else "\\^")
-        elif ch == "$":
-            out.append("$" if i == n - 1 else "\\$")
-        elif ch in _BRE_LITERAL:
-            out.append("\\" + ch)
+        elif two == "\\)" and len(groups) > 1:
+            groups.pop()
+            groups[-1].append(f"({''.join(atoms)})")
+            i += 2
+        elif repeatable and (m := _INTERVAL.match(pattern, i)) and (m[1] or m[3]):
+            atoms[-1] = f"(?:{atoms[-1]}{{{m[1] or 0}{m[2]}{m[3]}}})"
+            i = m.end()
+        elif ch == "\\" and i + 1 < n:
+            atoms.append(f"(?:{two})" if two[1] in "123456789" else re.escape(two[1]) if two[1] != " " else " ")
+            i += 2
+        elif ch == "[" and (m := _BRACKET.match(pattern, i)):
+            atoms.append(_bracket(m[1], m[2]))
+            i = m.end()
         else:
-            out.append(re.escape(ch) if not ch.isalnum() and ch != " " else ch)
-        i += 1
-    return "".join(out)
+            if ch == "*" and repeatable:
+                if not atoms[-1].endswith("*)"):  # repeating a repetition adds nothing
+                    atoms[-1] = f"(?:{atoms[-1]}*)"
+            elif ch == "." or (ch == "^" and not atoms) or \
+                    (ch == "$" and (i == n - 1 or (len(groups) > 1 and pattern.startswith("\\)", i + 1)))):
+                atoms.append(ch)
+            else:
+                atoms.append(ch if ch == " " else re.escape(ch))
+            i += 1
+    if len(groups) > 1:
+        raise ValueError(f"unclosed group in {pattern!r}")
+    return "".join(groups[0])
 
 
 def grep_line_regex(pattern: str) -> str:

@@ -103,11 +103,11 @@ def web_endpoints(hosts: DataFrame, services: DataFrame) -> DataFrame:
 
 
 def url_cover_keys(results: DataFrame) -> DataFrame:
-    """Endpoint keys (lower-case ``address:port``) each probe URL covers.
+    """Endpoints ``(key_address, key_port)`` each probe URL covers, as lower-case text.
 
     The authority is the text after ``://`` up to the next '/'.  A bracketed
     IPv6 host matches the bare address.  An authority that is the address
-    alone also covers port 80 under ``http`` and port 443 under ``https``.
+    alone covers port 80 under ``http`` and port 443 under ``https``.
     The parsing is staged in successive projections so each step is
     computed once per row.
     """
@@ -116,30 +116,30 @@ def url_cover_keys(results: DataFrame) -> DataFrame:
     step1 = results.filter(sep > 0).select(
         F.lower(F.substring(url, F.lit(1), sep - 1)).alias("scheme"),
         F.substr(url, sep + 3).alias("rest"))
-    slash = F.instr(F.col("rest"), "/")
-    step2 = step1.select("scheme", ascii_lower(
-        F.when(slash > 0, F.substring(F.col("rest"), F.lit(1), slash - 1))
-        .otherwise(F.col("rest"))).alias("auth")).distinct()
+    step2 = step1.select("scheme", ascii_lower(F.substring_index("rest", "/", 1)).alias("auth")).distinct()
     auth = F.col("auth")
     close = F.instr(auth, "]")
-    step3 = step2.select("scheme", "auth", (auth.startswith("[") & (close > 0)).alias("br"),
-                         F.substring(auth, F.lit(2), close - 2).alias("inner"),
-                         F.substr(auth, close + 1).alias("after"))
-    br, inner, after = F.col("br"), F.col("inner"), F.col("after")
-    as_given = F.when(br, F.concat(inner, after)).otherwise(auth)
+    step3 = step2.select(
+        F.when(F.col("scheme") == "http", "80").when(F.col("scheme") == "https", "443").alias("usual"),
+        "auth", (auth.startswith("[") & (close > 0)).alias("br"),
+        F.substring(auth, F.lit(2), close - 2).alias("inner"), F.substr(auth, close + 1).alias("after"),
+        F.substring_index(auth, ":", -1).alias("port"))
+    br, inner, after, port = (F.col(c) for c in ("br", "inner", "after", "port"))
+    before_port = F.substring(auth, F.lit(1), F.char_length(auth) - F.char_length(port) - 1)
+    given = (F.when(br & after.startswith(":"), F.struct(inner.alias("a"), F.substr(after, F.lit(2)).alias("p")))
+             .when(~br & auth.contains(":"), F.struct(before_port.alias("a"), port.alias("p"))))
     alone = F.when(br & (after == ""), inner).when(~br, auth)
-    default = (F.when(F.col("scheme") == "http", F.concat(alone, F.lit(":80")))
-               .when(F.col("scheme") == "https", F.concat(alone, F.lit(":443"))))
-    keys = F.filter(F.array(as_given, default), lambda k: k.isNotNull())
-    return step3.select(F.explode(keys).alias("key")).distinct()
+    keys = F.filter(F.array(given, F.struct(alone.alias("a"), F.col("usual").alias("p"))),
+                    lambda k: k["a"].isNotNull() & k["p"].isNotNull())
+    return step3.select(F.explode(keys).alias("k")).select(
+        F.col("k.a").alias("key_address"), F.col("k.p").alias("key_port")).distinct()
 
 
 def web_probe_gaps(hosts: DataFrame, services: DataFrame, results: DataFrame) -> DataFrame:
     """Open web endpoints without any probe result yet, so probing can resume."""
-    ep = web_endpoints(hosts, services).withColumn(
-        "key", ascii_lower(F.concat_ws(":", "address", F.col("port").cast("string"))))
-    covered = url_cover_keys(results)
-    return ep.join(covered, "key", "left_anti").select("address", "port")
+    ep = web_endpoints(hosts, services).withColumns(
+        {"key_address": ascii_lower(F.col("address")), "key_port": F.col("port").cast("string")})
+    return ep.join(url_cover_keys(results), ["key_address", "key_port"], "left_anti").select("address", "port")
 
 
 def stale_hosts(hosts: DataFrame, newest, days: int = 30) -> DataFrame:

@@ -146,16 +146,11 @@ def insecure_protocol_hits(f: Findings, extra_host_cols: tuple[str, ...] = ()) -
     to carry the SNMP default-community finding.  Services join their host
     on ``host_id``; orphans drop.
     """
-    snmp = snmp_community_addresses(f).withColumn("_snmp", F.lit(True))
-    hosts = f.hosts.join(snmp, "address", "left")
-    joined = f.services.join(
-        hosts.select(F.col("id").alias("host_id"), "address", F.col("name").alias("host_name"),
-                     "os_name", "_snmp", *extra_host_cols), "host_id")
     name, port, info = F.col("name"), F.col("port"), F.col("info")
     is_open = F.col("state") == "open"
     pairs = []
     for check, name_pat, port_val, info_pat in INSECURE_CHECKS:
-        cond = is_open if check != "P12" else F.coalesce(F.col("_snmp"), F.lit(False))
+        cond = F.lit(True) if check == "P12" else is_open
         if name_pat:
             cond = cond & like(name, name_pat)
         if port_val == "not 23":
@@ -165,8 +160,13 @@ def insecure_protocol_hits(f: Findings, extra_host_cols: tuple[str, ...] = ()) -
         if info_pat:
             cond = cond & like(info, info_pat)
         pairs.append((check, F.coalesce(cond, F.lit(False))))
-    hits = joined.select("host_id", "address", "host_name", "name", "port", "os_name",
-                         *extra_host_cols, F.explode(_array_of_hits(pairs)).alias("check"))
+    # only the few services that meet a check are shuffled to their hosts
+    met = f.services.select("host_id", "name", "port", F.explode(_array_of_hits(pairs)).alias("check"))
+    snmp = snmp_community_addresses(f).withColumn("_snmp", F.lit(True))
+    hosts = f.hosts.join(snmp, "address", "left").select(
+        F.col("id").alias("host_id"), "address", F.col("name").alias("host_name"), "os_name", "_snmp",
+        *extra_host_cols)
+    hits = met.join(hosts, "host_id").filter((F.col("check") != "P12") | F.col("_snmp"))
     service = (F.when(F.col("check") == "P11", F.lit(SSH1_LABEL))
                .when(F.col("check") == "P12", F.lit(SNMP_LABEL)).otherwise(F.col("name")))
     return hits.select("host_id", "check", "address", "host_name", service.alias("service"),

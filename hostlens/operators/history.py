@@ -2,11 +2,11 @@
 
 A plain ``lag`` window partitioned by the key sends every observation of a
 key to one task, which a key holding a large share of the rows cannot
-afford.  Instead the observations are range-partitioned on ``key + order``
-(the sampled range bounds split a hot key over several partitions), the
-``lag`` runs per ``(key, slice)``, and the first row of each slice is paired
-with the last row of the key's previous slice through a small per-slice
-summary, whose window per key holds at most one row per slice.
+afford.  Instead time is cut into slices, the ``lag`` runs per ``(key,
+slice)``, and the first row of each slice is paired with the last row of the
+key's previous slice through a small per-slice summary, whose window per key
+holds at most one row per slice.  A row's slice depends on its own time only,
+so it is the same however often Spark computes it.
 """
 
 from __future__ import annotations
@@ -16,18 +16,14 @@ from pyspark.sql import functions as F
 
 
 def consecutive_pairs(df: DataFrame, keys: list[str], order: list[str], value: str,
-                      slices: int | None = None) -> DataFrame:
-    """Pairs of consecutive rows per key (ordered by ``order``) whose
+                      slice_seconds: int = 86_400) -> DataFrame:
+    """Pairs of consecutive rows per key (ordered by ``order``, a timestamp first) whose
     ``value`` differs, NULL being a value of its own.  Returns the keys,
     ``before_<value>``, ``after_<value>`` and ``before_<order[0]>``,
     ``after_<order[0]>``."""
-    spark = df.sparkSession
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = F.struct(*[F.col(c) for c in order])
     t0 = order[0]
-    sliced = (df.repartitionByRange(n, *keys, *order)
-              .withColumn("_slice", F.spark_partition_id())
-              .withColumn("_o", ordered))
+    sliced = df.withColumns({"_slice": F.floor(F.col(t0).cast("long") / slice_seconds), "_o": ordered})
     w = Window.partitionBy(*keys, "_slice").orderBy(*order)
     inner = sliced.select(*keys, "_slice",
                           F.lag(value).over(w).alias("before"),

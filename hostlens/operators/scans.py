@@ -183,7 +183,7 @@ def compliance_results(docs: DataFrame) -> DataFrame:
     detail = docs_of(docs, "compliance").select(
         "scan_id", "host_id", F.struct(
             F.col("plugin_id").alias("p"),
-            F.to_json(F.expr("variant_get(parse_json(body), '$.detail')")).alias("d"))
+            F.to_json(F.expr("variant_get(try_parse_json(body), '$.detail')")).alias("d"))
         .alias("x"))
     saved = detail.groupBy("scan_id", "host_id").agg(F.collect_list("x").alias("saved"))
     per_host = hosts.join(saved, ["scan_id", "host_id"], "left")
@@ -249,6 +249,13 @@ def export_manifest(docs: DataFrame, fmt: str = "nessus",
                     "folder").distinct()
 
 
+def export_folders(docs: DataFrame, include_trash: bool = False) -> DataFrame:
+    """Names of all scanner folders, also those without completed scans."""
+    _, folders = scan_list_entries(docs)
+    wanted = F.lit(include_trash) | ~F.col("type").eqNullSafe("trash")
+    return folders.filter(wanted & F.col("name").isNotNull()).select("name").distinct()
+
+
 SEVERITY_LEVELS = ["info", "low", "medium", "high", "critical"]
 """Scanner severity 0..4, in order."""
 

@@ -63,22 +63,19 @@ u AS (
               'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS auth
   FROM web_results WHERE strpos(url, '://') > 0),
 k AS (
-  SELECT scheme, auth,
-    CASE WHEN starts_with(auth, '[') AND strpos(auth, ']') > 0
-         THEN substr(auth, 2, strpos(auth, ']') - 2) || substr(auth, strpos(auth, ']') + 1)
-         ELSE auth END AS as_given,
-    CASE WHEN starts_with(auth, '[') AND strpos(auth, ']') > 0
-         THEN CASE WHEN substr(auth, strpos(auth, ']') + 1) = ''
-                   THEN substr(auth, 2, strpos(auth, ']') - 2) END
-         ELSE auth END AS alone
+  SELECT CASE scheme WHEN 'http' THEN '80' WHEN 'https' THEN '443' END AS usual, auth,
+    regexp_extract(auth, '^\\[([^]]*)\\](:(.*))?$', 1) AS inner_address,
+    regexp_extract(auth, '^\\[([^]]*)\\]:(.*)$', 2) AS inner_port,
+    starts_with(auth, '[') AND strpos(auth, ']') > 0 AS bracketed
   FROM u),
 keys AS (
-  SELECT as_given AS key FROM k
-  UNION SELECT alone || ':80' FROM k WHERE scheme = 'http' AND alone IS NOT NULL
-  UNION SELECT alone || ':443' FROM k WHERE scheme = 'https' AND alone IS NOT NULL)
+  SELECT inner_address AS address, coalesce(nullif(inner_port, ''), usual) AS port FROM k WHERE bracketed
+  UNION SELECT regexp_extract(auth, '^(.*):([^:]*)$', 1), regexp_extract(auth, '^(.*):([^:]*)$', 2)
+        FROM k WHERE NOT bracketed AND strpos(auth, ':') > 0
+  UNION SELECT auth, usual FROM k WHERE NOT bracketed)
 SELECT address, port FROM ep
-WHERE translate(address || ':' || CAST(port AS VARCHAR), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
-                'abcdefghijklmnopqrstuvwxyz') NOT IN (SELECT key FROM keys WHERE key IS NOT NULL)
+WHERE NOT EXISTS (SELECT 1 FROM keys WHERE keys.port = CAST(ep.port AS VARCHAR) AND keys.address =
+  translate(ep.address, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'))
 """
 
 

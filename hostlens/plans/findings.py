@@ -192,9 +192,9 @@ def outdated_services(spark: SparkSession, data_dir: str) -> DataFrame:
     return fnd.outdated_services(findings_input(spark, data_dir))
 
 
-def plugin_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Services where the anonymous-FTP plugin (10079) reported a finding."""
-    return fnd.plugin_findings(findings_input(spark, data_dir), 10079)
+def plugin_findings(spark: SparkSession, data_dir: str, plugin_id: int = 10079) -> DataFrame:
+    """Services where a plugin (by default anonymous FTP) reported a finding."""
+    return fnd.plugin_findings(findings_input(spark, data_dir), plugin_id)
 
 
 def common_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,9 +227,9 @@ def failed_authentication(spark: SparkSession, data_dir: str) -> DataFrame:
     return fnd.failed_authentication(findings_input(spark, data_dir))
 
 
-def hosts_for_plugin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every host where the SNMP default-community plugin (41028) fired."""
-    return fnd.hosts_for_plugin(findings_input(spark, data_dir), 41028)
+def hosts_for_plugin(spark: SparkSession, data_dir: str, plugin_id: int = 41028) -> DataFrame:
+    """Every host where a plugin (by default SNMP default community) fired."""
+    return fnd.hosts_for_plugin(findings_input(spark, data_dir), plugin_id)
 
 
 def duplicate_macs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,9 +243,10 @@ def unknown_host_banners(spark: SparkSession, data_dir: str) -> DataFrame:
                                     table(spark, data_dir, "services"))
 
 
-def devices_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zebra printers due a factory-password review."""
-    return fnd.devices_for_review(table(spark, data_dir, "hosts"))
+def devices_for_review(spark: SparkSession, data_dir: str,
+                       os_name: str = fnd.REVIEW_OS_NAME) -> DataFrame:
+    """Devices of one kind (by default Zebra printers) due a factory-password review."""
+    return fnd.devices_for_review(table(spark, data_dir, "hosts"), os_name)
 
 
 def live_insecure_devices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,9 +146,10 @@ def plugin_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return sc.plugin_catalog(table(spark, data_dir, "scanner_docs"))
 
 
-def plugin_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def plugin_results(spark: SparkSession, data_dir: str,
+                   plugin_ids: list[int] = RESULT_PLUGINS) -> DataFrame:
     """Outputs and audit trails of chosen plugins per scanned host."""
-    return sc.plugin_results(table(spark, data_dir, "scanner_docs"), RESULT_PLUGINS)
+    return sc.plugin_results(table(spark, data_dir, "scanner_docs"), plugin_ids)
 
 
 def compliance_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,23 +157,28 @@ def compliance_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return sc.compliance_results(table(spark, data_dir, "scanner_docs"))
 
 
-def scan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_summary(spark: SparkSession, data_dir: str, name: str | None = None,
+                 folder_id: int | None = None, status: str | None = None) -> DataFrame:
     """Saved scans with status, folder, start, end and duration."""
-    return sc.scan_summary(table(spark, data_dir, "scanner_docs"))
+    return sc.scan_summary(table(spark, data_dir, "scanner_docs"), name=name, folder_id=folder_id,
+                           status=status)
 
 
 def scan_export_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          fmt: str = "nessus", include_trash: bool = False) -> DataFrame:
     """Plan the bulk download of completed scans and create one output
     folder per scanner folder (trash only when included)."""
-    manifest = sc.export_manifest(table(spark, data_dir, "scanner_docs"), fmt, include_trash)
+    docs = table(spark, data_dir, "scanner_docs")
+    manifest = sc.export_manifest(docs, fmt, include_trash)
     root = out_dir or new_work_dir(spark, "downloads")
     # the folder list is one name per scanner folder: small by nature
-    folders = [r.folder for r in manifest.select("folder").distinct().collect()]
+    folders = [r["name"] for r in sc.export_folders(docs, include_trash).collect()]
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     for name in folders:
-        path = jvm.org.apache.hadoop.fs.Path(root, name.replace("/", "_"))
+        if ".." in name.split("/"):
+            raise ValueError(f"folder {name!r} leads out of the download folder")
+        path = jvm.org.apache.hadoop.fs.Path(f"{root}/{name}")
         path.getFileSystem(conf).mkdirs(path)
     return manifest.select("scan_id", "path")
 

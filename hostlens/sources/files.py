@@ -20,7 +20,7 @@ def read_web_results(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
 
 def read_pages(spark: SparkSession, directory: str) -> DataFrame:
     """Saved page sources as ``(file_name, body)``, one row per file read
-    whole.  A missing or empty directory gives an empty table, which leaves
+    whole; malformed bytes become U+FFFD.  A missing or empty directory gives an empty table, which leaves
     web fingerprints unchanged."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(directory)
@@ -29,7 +29,7 @@ def read_pages(spark: SparkSession, directory: str) -> DataFrame:
         return spark.createDataFrame([], WEB_PAGES)
     pages = spark.read.format("binaryFile").load(directory)
     return pages.select(F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
-                        F.decode(F.col("content"), "UTF-8").alias("body"))
+                        F.make_valid_utf8(F.col("content").cast("string")).alias("body"))
 
 
 def read_scanner_docs(spark: SparkSession, path: str) -> DataFrame:

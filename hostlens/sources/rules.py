@@ -47,7 +47,7 @@ def read_rule_files(spark: SparkSession, paths: list[str], pack: str) -> DataFra
     """
     raw = (spark.read.format("binaryFile").load(paths)
            .select(F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
-                   F.decode(F.col("content"), "UTF-8").alias("value")))
+                   F.make_valid_utf8(F.col("content").cast("string")).alias("value")))
     # file sources skip zero-length files; list them (rule packs are a few
     # files) so that an empty pack is still seen and reported
     empty = _empty_files(spark, paths)
@@ -91,7 +91,8 @@ def _errors(lines: DataFrame, pack: str) -> DataFrame:
         checks = [
             ("blank_os_name", _strip(_field(F.col("t"), 0)) == ""),
             ("bad_port", (_strip(_field(F.col("t"), 2)) != "")
-             & ~_strip(_field(F.col("t"), 2)).rlike("^[0-9]+$")),
+             & (~_strip(_field(F.col("t"), 2)).rlike("^[0-9]+$")
+                                | _strip(_field(F.col("t"), 2)).try_cast("int").isNull())),
             ("odd_quotes", F.pmod(F.length("t") - F.length(F.translate("t", "'", "")),
                                   F.lit(2)) == 1),
         ]
@@ -122,7 +123,7 @@ def banner_rule_errors(lines: DataFrame) -> DataFrame:
     """Validate banner rule files: one row ``(file_name, line_no, error)`` per
     error.  Errors: ``empty_file`` (line 0), ``comma_count`` (not 6 commas;
     nothing else is checked on that line), ``blank_os_name``, ``bad_port``
-    (not all ASCII digits, so ``%`` fails) and ``odd_quotes``.  The header
+    (not all ASCII digits, so ``%`` fails, or too large for a number) and ``odd_quotes``.  The header
     line only gets the comma check; blank lines are skipped."""
     return _errors(lines, "banner")
 

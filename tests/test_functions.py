@@ -71,7 +71,11 @@ def test_basic_regex_translation():
              ("(x)", "(x)", True), ("a{2}", "a{2}", True), ("a|b", "a|b", True),
              ("*star", "*star", True), ("ab**c", "abbbc", True), ("^ab", "xab", False),
              ("ab$", "ab", True), ("a$b", "a$b", True), ("[0-9]x", "5x", True),
-             ("[^a]b", "\nb", False), ("a\\.b", "axb", False), ("a\\.b", "a.b", True)]
+             ("[^a]b", "\nb", False), ("a\\.b", "axb", False), ("a\\.b", "a.b", True),
+             ("[[:digit:]]x", "5x", True), ("[[:digit:]]x", "dx", False), ("[^[:alpha:]_]b", "_b", False),
+             ("a\\{2\\}b", "aab", True), ("^a\\{2\\}b", "ab", False), ("a\\{1,\\}b", "b", False),
+             ("\\(a\\)\\1b", "aab", True), ("^\\(a\\)\\1b", "ab", False), ("\\(ab\\)*c", "ababc", True),
+             ("\\(^a\\)b", "xab", False), ("[]x]y", "]y", True), ("[[.-.]]a", "-a", True)]
     for pattern, text, want in cases:
         assert (re.search(bre_to_java(pattern), text) is not None) == want, pattern
 

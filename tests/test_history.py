@@ -21,7 +21,7 @@ def test_pairs_match_brute_force_with_hot_key(spark):
     df = spark.createDataFrame(rows, "address string, port int, proto string, state string, "
                                      "t timestamp, f string")
     got = consecutive_pairs(df, ["address", "port", "proto"], ["t", "f", "state"], "state",
-                            slices=7)
+                            slice_seconds=14_400)
     got = sorted(map(tuple, got.collect()), key=repr)
     want = []
     by_key = {}
