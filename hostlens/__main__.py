@@ -17,8 +17,8 @@ import importlib
 import inspect
 import sys
 
-AREAS = ["cleaning", "coverage", "exposure", "findings", "fingerprints", "imports", "scans",
-         "search", "web"]
+AREAS = ["cleaning", "coverage", "exposure", "findings", "fingerprints", "imports", "remediation",
+         "scans", "search", "web"]
 
 
 def jobs() -> dict[str, object]:

@@ -37,6 +37,10 @@ from hostlens.sources.nmap import nmap_observations
 from hostlens.sources.tables import NESSUS_HOSTS, NMAP_HOSTS, NESSUS_RECORD, NMAP_RECORD
 
 
+MAX_FILES = 1_000
+"""Files taken into one batch; each batch publishes a whole snapshot, so few large ones are cheaper."""
+
+
 @dataclass(frozen=True)
 class StreamPaths:
     """Where a stream reads and keeps its progress and state."""
@@ -86,7 +90,7 @@ def _service_summaries_of(spark: SparkSession, path: str) -> DataFrame:
 
 
 def nmap_inbox(spark: SparkSession, paths: StreamPaths, hosts: DataFrame, services: DataFrame,
-               fmt: str = "xml", max_files: int = 1, once: bool = True):
+               fmt: str = "xml", max_files: int = MAX_FILES, once: bool = True):
     """Ingest Nmap result files as they arrive, merging each batch into the
     inventory state that starts from ``hosts``/``services``.
 
@@ -175,7 +179,7 @@ def current_findings(summaries: DataFrame) -> DataFrame:
 
 
 def nessus_inbox(spark: SparkSession, paths: StreamPaths, fmt: str = "xml",
-                 max_files: int = 1, once: bool = True):
+                 max_files: int = MAX_FILES, once: bool = True):
     """Ingest Nessus result files as they arrive into a current findings
     table; each batch publishes findings, vulns and vulns_refs snapshots."""
     def fold(batch: DataFrame, batch_id: int) -> None:
@@ -225,7 +229,7 @@ WEB_RESULT_FILES = T.StructType([T.StructField("url", T.StringType()),
 
 
 def web_results_inbox(spark: SparkSession, paths: StreamPaths, fmt: str = "parquet",
-                      max_files: int = 1, once: bool = True):
+                      max_files: int = MAX_FILES, once: bool = True):
     """Keep the cleaned web results current while probe results arrive.
 
     Raw rows are kept per source file (a re-delivered file replaces its own
