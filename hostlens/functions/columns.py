@@ -1,5 +1,5 @@
 """Column expressions shared by the jobs.  All are built-in Spark SQL
-functions, so they stay inside whole-stage code generation."""
+functions, so they run in the JVM; those with lambdas are interpreted there."""
 
 from __future__ import annotations
 
@@ -21,32 +21,42 @@ def _ipv4_value(text: Column) -> Column:
     return value
 
 
-def _ipv6_hex(addr: Column) -> Column:
-    """32 hex digits for an IPv6 text, NULL when it is not a valid address."""
-    a = F.lower(addr)
-    # an embedded dotted quad becomes two hex groups
+def _let(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _quad_as_groups(a: Column) -> Column:
+    """Rewrite an embedded dotted quad at the end as two hex groups."""
     quad = F.regexp_extract(a, r"([0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3})$", 1)
-    quad_hex = F.lower(F.lpad(F.hex(_ipv4_value(quad)), 8, "0"))
-    a = F.when(quad.rlike(IPV4_PATTERN), F.concat(
+    digits = F.lower(F.lpad(F.hex(_ipv4_value(quad)), 8, "0"))
+    return F.when(quad.rlike(IPV4_PATTERN), F.concat(
         F.regexp_replace(a, r"[0-9.]+$", ""),
-        F.substring(quad_hex, 1, 4), F.lit(":"), F.substring(quad_hex, 5, 4))).otherwise(a)
-    halves = F.split(a, "::", -1)
-    n_halves = F.size(halves)
+        _let(digits, lambda d: F.concat(F.substring(d, 1, 4), F.lit(":"), F.substring(d, 5, 4))))).otherwise(a)
+
+
+def _ipv6_hex(addr: Column) -> Column:
+    """32 hex digits for an IPv6 text, NULL when it is not a valid address."""
+    none = F.array().cast("array<string>")
 
     def groups(text: Column) -> Column:
-        return F.when(text == "", F.array().cast("array<string>")).otherwise(
-            F.split(text, ":", -1))
+        return F.when(text == "", none).otherwise(F.split(text, ":", -1))
+
+    def joined(full: Column) -> Column:
+        valid = (F.size(full) == 8) & F.forall(full, lambda g: F.length(g).between(1, 4))
+        return F.when(valid, F.array_join(F.transform(full, lambda g: F.lpad(g, 4, "0")), ""))
+
+    def filled(ends: Column) -> Column:
+        missing = 8 - F.size(ends["head"]) - F.size(ends["tail"])
+        return F.when(missing >= 1, F.concat(ends["head"], F.array_repeat(F.lit("0"), missing), ends["tail"]))
 
-    head = groups(F.get(halves, 0))
-    tail = F.when(n_halves == 2, groups(F.get(halves, 1))).otherwise(
-        F.array().cast("array<string>"))
-    missing = 8 - F.size(head) - F.size(tail)
-    full = F.when(n_halves == 2, F.concat(head, F.array_repeat(F.lit("0"), missing), tail)) \
-        .otherwise(head)
-    ok = (((n_halves == 1) & (F.size(head) == 8)) | ((n_halves == 2) & (missing >= 1))) \
-        & F.forall(full, lambda g: (F.length(g) >= 1) & (F.length(g) <= 4)) \
-        & a.rlike(_IPV6_CHARS)
-    return F.when(ok, F.array_join(F.transform(full, lambda g: F.lpad(g, 4, "0")), ""))
+    def value(a: Column) -> Column:
+        halves = F.split(a, "::", -1)
+        ends = F.struct(groups(F.get(halves, 0)).alias("head"), groups(F.get(halves, 1)).alias("tail"))
+        full = F.when(F.size(halves) == 1, groups(a)).when(F.size(halves) == 2, _let(ends, filled))
+        return F.when(a.rlike(_IPV6_CHARS), _let(full, joined))
+
+    return _let(F.lower(addr), lambda a: _let(_quad_as_groups(a), value))
 
 
 def ip_sort_key(address: Column) -> Column:
@@ -55,13 +65,16 @@ def ip_sort_key(address: Column) -> Column:
     order.  The key is a struct (kind, v4, v6, text); compare it directly.
     Materialise it as a column before sorting: a computed sort expression
     is re-evaluated by every comparison."""
-    v4 = address.rlike(IPV4_PATTERN)
-    v6 = F.when(~v4 & address.contains(":"), _ipv6_hex(address))
-    kind = F.when(v4, 0).when(v6.isNotNull(), 1).otherwise(2)
-    return F.struct(kind.alias("kind"),
-                    F.when(v4, _ipv4_value(address)).otherwise(F.lit(0).cast("long")).alias("v4"),
-                    F.coalesce(v6, F.lit("")).alias("v6"),
-                    F.when(kind == 2, address).otherwise(F.lit("")).alias("text"))
+    v4 = F.when(address.rlike(IPV4_PATTERN), _ipv4_value(address))
+    v6 = F.when(address.contains(":"), _ipv6_hex(address))
+
+    def key(k: Column) -> Column:
+        kind = F.when(k["v4"].isNotNull(), 0).when(k["v6"].isNotNull(), 1).otherwise(2)
+        return F.struct(kind.alias("kind"), F.coalesce(k["v4"], F.lit(0)).alias("v4"),
+                        F.coalesce(k["v6"], F.lit("")).alias("v6"),
+                        F.when(kind == 2, k["text"]).otherwise(F.lit("")).alias("text"))
+
+    return _let(F.struct(v4.alias("v4"), v6.alias("v6"), address.alias("text")), key)
 
 
 def extract_ipv4(text: Column) -> Column:

@@ -53,27 +53,19 @@ def service_churn(obs: DataFrame) -> DataFrame:
     A scan of an address is one ``(scan_end, file_name)``; its open ports are
     the ``(port, proto)`` entries with state ``open``.  ``opened``: open in
     the latest scan but not in the one before; ``closed``: the reverse.
-    Addresses scanned once give no rows.  The two latest scans are found
-    with maxima per address (partial aggregation), not a window, so an
-    address seen in a large share of the records does not load one task.
+    Addresses scanned once give no rows.  Spark keeps only two scans per address
+    before the window's shuffle, so a much-scanned address does not load one task.
     """
     o = obs.filter(F.col("address").isNotNull() & F.col("scan_end").isNotNull()) \
         .withColumn("s", F.struct("scan_end", "file_name"))
-    latest = o.groupBy("address").agg(F.max("s").alias("last"))
-    prev = (o.join(latest, "address").filter(F.col("s") < F.col("last"))
-            .groupBy("address").agg(F.max("s").alias("prev")))
-    pair = latest.join(prev, "address")
-    open_ports = (o.filter(F.col("state") == "open").select("address", "port", "proto", "s")
-                  .distinct())
-    at_last = open_ports.join(pair, "address").filter(F.col("s") == F.col("last"))
-    at_prev = open_ports.join(pair, "address").filter(F.col("s") == F.col("prev"))
-
-    def minus(a: DataFrame, b: DataFrame, change: str) -> DataFrame:
-        cond = ((a["address"] == b["address"]) & a["port"].eqNullSafe(b["port"])
-                & a["proto"].eqNullSafe(b["proto"]))
-        return a.join(b, cond, "left_anti").select(
-            "address", "port", "proto", F.lit(change).alias("change"),
-            F.col("prev.scan_end").alias("before_time"),
-            F.col("last.scan_end").alias("after_time"))
-
-    return minus(at_last, at_prev, "opened").unionByName(minus(at_prev, at_last, "closed"))
+    newest = F.row_number().over(Window.partitionBy("address").orderBy(F.desc("s")))
+    pair = (o.select("address", "s").distinct().withColumn("_n", newest).filter("_n <= 2")
+            .groupBy("address").agg(F.max("s").alias("last"), F.min("s").alias("prev"))
+            .filter("last <> prev"))
+    ports = (o.filter(F.col("state") == "open").join(pair, "address")
+             .groupBy("address", "port", "proto", "prev", "last")
+             .agg(F.bool_or(F.col("s") == F.col("last")).alias("after"),
+                  F.bool_or(F.col("s") == F.col("prev")).alias("before")))
+    return ports.filter("before <> after").select(
+        "address", "port", "proto", F.when(F.col("after"), "opened").otherwise("closed").alias("change"),
+        F.col("prev.scan_end").alias("before_time"), F.col("last.scan_end").alias("after_time"))

@@ -170,31 +170,21 @@ def compliance_results(docs: DataFrame) -> DataFrame:
     saved compliance detail as compact JSON with sorted keys (NULL if no
     document).
 
-    Compliance hosts are shuffled by ``(scan_id, host_id)`` together with the
-    details saved for that host, so the host x plugin expansion of a large
-    scan is spread over many tasks instead of the one that read the scan.
+    Compliance hosts are spread by ``(scan_id, host_id)`` before each gets its plugins, so
+    the host x plugin expansion of a large scan is not left to the task that read the scan.
     """
     scans = docs_of(docs, "scan", SCAN_BODY)
     t = "array<struct<host_id:bigint,hostname:string>>"
     hosts = scans.select("scan_id", F.explode(_empty(F.col("b.comphosts"), t)).alias("h"),
                          F.col("b.compliance.plugin_id").alias("plugins")) \
         .select("scan_id", F.col("h.host_id").alias("host_id"),
-                F.col("h.hostname").alias("hostname"), "plugins")
+                F.col("h.hostname").alias("hostname"), "plugins").repartition("scan_id", "host_id")
     detail = docs_of(docs, "compliance").select(
-        "scan_id", "host_id", F.struct(
-            F.col("plugin_id").alias("p"),
-            F.to_json(F.expr("variant_get(try_parse_json(body), '$.detail')")).alias("d"))
-        .alias("x"))
-    saved = detail.groupBy("scan_id", "host_id").agg(F.collect_list("x").alias("saved"))
-    per_host = hosts.join(saved, ["scan_id", "host_id"], "left")
-    pairs = per_host.select("scan_id", "host_id", "hostname", "saved",
-                            F.explode(F.col("plugins")).alias("plugin_id"))
-    hits = F.filter(F.coalesce(F.col("saved"), F.array().cast("array<struct<p:bigint,d:string>>")),
-                    lambda x: x["p"] == F.col("plugin_id"))
-    out = pairs.select("scan_id", "host_id", "hostname", "plugin_id",
-                       F.explode_outer(hits).alias("m"))
-    return out.select("scan_id", "host_id", "hostname", "plugin_id",
-                      F.col("m.d").alias("detail"))
+        "scan_id", "host_id", "plugin_id",
+        F.to_json(F.expr("variant_get(try_parse_json(body), '$.detail')")).alias("detail"))
+    pairs = hosts.select("scan_id", "host_id", "hostname", F.explode("plugins").alias("plugin_id"))
+    return pairs.join(detail, ["scan_id", "host_id", "plugin_id"], "left").select(
+        "scan_id", "host_id", "hostname", "plugin_id", "detail")
 
 
 def scan_list_entries(docs: DataFrame) -> tuple[DataFrame, DataFrame]:

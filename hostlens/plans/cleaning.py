@@ -10,6 +10,8 @@ from hostlens.operators.refresh import refresh
 from hostlens.plans.common import banner_pack, table, web_pack
 from hostlens.session import new_work_dir
 from hostlens.sinks.snapshots import new_snapshot_path, publish, read_snapshot_table
+from hostlens.sources.rules import (BANNER_RULES_FILE, WEB_RULES_FILE, default_rule_lines,
+                                    load_rule_file)
 from hostlens.sources.nmap import nmap_observations
 
 DEAD_HOSTS_SQL = """
@@ -69,13 +71,14 @@ def pruned_services(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.prune_services(table(spark, data_dir, "services"))
 
 
-def refresh_and_publish(spark: SparkSession, data_dir: str, root: str) -> str:
+def refresh_and_publish(spark: SparkSession, data_dir: str, root: str,
+                        packs: tuple[list[dict], list[dict]] | None = None) -> str:
     """Validate both rule files (any error stops the job before anything is
     written), refresh the inventory and publish refreshed hosts and pruned
     services as a new snapshot under ``root``; returns its path.  Web rules
-    are skipped when there are no pages."""
-    banner = banner_pack(spark, data_dir)
-    web = web_pack(spark, data_dir)
+    are skipped when there are no pages.  ``packs`` holds loaded banner and
+    web rules to use instead of the folder's rule files."""
+    banner, web = packs or (banner_pack(spark, data_dir), web_pack(spark, data_dir))
     pages = table(spark, data_dir, "web_pages")
     has_pages = not pages.isEmpty()
     r = refresh(table(spark, data_dir, "hosts"), table(spark, data_dir, "services"), banner,
@@ -94,6 +97,15 @@ def inventory_refresh(spark: SparkSession, data_dir: str,
     return read_snapshot_table(spark, path, "hosts")
 
 
+def default_pack_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refresh the inventory with the library's own rule packs, for sites without rule files;
+    otherwise as :func:`inventory_refresh`."""
+    lines = default_rule_lines(spark)
+    packs = (load_rule_file(lines, "banner", BANNER_RULES_FILE), load_rule_file(lines, "web", WEB_RULES_FILE))
+    path = refresh_and_publish(spark, data_dir, out_dir or new_work_dir(spark, "inventory"), packs)
+    return read_snapshot_table(spark, path, "hosts")
+
+
 def clear_failed_auth(spark: SparkSession, data_dir: str,
                       out_dir: str | None = None) -> DataFrame:
     """Remove authentication-failure findings (plugin 21745) and publish the

@@ -21,10 +21,10 @@ _EMPTY_SENTINEL = "\u0001"
 def write_csv(df: DataFrame, path: str, order: list[Column], single_file: bool = True) -> None:
     """Write ``df`` sorted by ``order``.
 
-    ``single_file=True`` produces one CSV file with one header line: the
-    range-partitioned sort is concatenated in partition order by a single
-    writer task (sorting spills to disk, so memory stays bounded, but the
-    write itself is serial).  ``single_file=False`` writes the same global
+    ``single_file=True`` produces one CSV file with one header line.  One
+    task then sorts and writes the range partitions one after another
+    (sorting spills to disk, so memory stays bounded, but time grows with
+    the table).  ``single_file=False`` writes the same global
     order as numbered part files in parallel, each with a header line.
     """
     # materialise the sort keys: a computed key inside orderBy would be

@@ -15,11 +15,14 @@ producing one row per error; loading keeps a file only when it has no error.
 from __future__ import annotations
 
 import json
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hostlens.sources.tables import RULE_LINES
+
 BANNER_FIELDS = ("os_name", "os_flavor", "port", "service_name", "info_pattern",
                  "purpose", "prev_os_name")
 WEB_FIELDS = ("os_name", "os_flavor", "grep_pattern", "info", "purpose", "only_unknown")
@@ -60,6 +63,14 @@ def read_rule_files(spark: SparkSession, paths: list[str], pack: str) -> DataFra
                     (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
 
 
+def default_rule_lines(spark: SparkSession) -> DataFrame:
+    """The rule packs that come with the library, for common servers and network devices."""
+    folder = resources.files("hostlens.sources") / "default_rules"
+    rows = [(pack, name, number, line) for pack, name in (("banner", BANNER_RULES_FILE), ("web", WEB_RULES_FILE))
+            for number, line in enumerate((folder / name).read_text("utf-8").splitlines(), 1)]
+    return spark.createDataFrame(rows, RULE_LINES)
+
+
 def _empty_files(spark: SparkSession, paths: list[str]) -> list[str]:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
