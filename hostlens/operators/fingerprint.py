@@ -92,25 +92,36 @@ def _fold(matched_ids: Column, rules: list[dict], fields: list[str], start: Colu
                        lambda acc, r: F.when(fires(acc, r), update(acc, r)).otherwise(acc))
 
 
+def _add_rule(acc: Column, rule: Column) -> Column:
+    return F.concat(acc["fired"], F.array(rule["rule_id"]))
+
+
 def _keep_or_set(acc_value: Column, rule_value: Column) -> Column:
     return F.when(rule_value != "", rule_value).otherwise(acc_value)
 
 
-def apply_banner_rules(hosts: DataFrame, matches: DataFrame, rules: list[dict]) -> DataFrame:
+def _trace(matched: Column, fired: Column) -> Column:
+    return F.struct(F.coalesce(matched, F.array().cast("array<int>")).alias("matched"), fired.alias("fired"))
+
+
+def apply_banner_rules(hosts: DataFrame, matches: DataFrame, rules: list[dict],
+                       trace: str | None = None) -> DataFrame:
     """Apply ordered banner rules to every host row.
 
     A rule fires when the host matched it and its ``prev_os_name`` is empty
     or equals the host's current ``os_name`` (NULL equals nothing).  Firing
     sets ``os_name``, sets ``comments`` to ``banner-rule`` and sets
     ``os_flavor`` / ``purpose`` when the rule gives them.  Other columns and
-    hosts with no firing rule are unchanged.
+    hosts with no firing rule are unchanged.  ``trace`` names a further column
+    with the ids of the rules that ``matched`` and, in order, those that ``fired``.
     """
     per_host = (matches.groupBy("host_id")
                 .agg(F.collect_set("rule_id").alias("_rules"))
                 .withColumnRenamed("host_id", "_hid"))
     joined = hosts.join(per_host, hosts["id"] == per_host["_hid"], "left")
     start = F.struct(F.col("os_name").alias("os_name"), F.col("os_flavor").alias("os_flavor"),
-                     F.col("purpose").alias("purpose"), F.col("comments").alias("comments"))
+                     F.col("purpose").alias("purpose"), F.col("comments").alias("comments"),
+                     F.array().cast("array<int>").alias("fired"))
     fields = ["os_name", "os_flavor", "purpose", "prev_os_name"]
 
     def fires(acc, r):
@@ -122,29 +133,32 @@ def apply_banner_rules(hosts: DataFrame, matches: DataFrame, rules: list[dict])
             F.lit("os_name"), r["os_name"],
             F.lit("os_flavor"), _keep_or_set(acc["os_flavor"], r["os_flavor"]),
             F.lit("purpose"), _keep_or_set(acc["purpose"], r["purpose"]),
-            F.lit("comments"), F.lit(BANNER_PROVENANCE))
+            F.lit("comments"), F.lit(BANNER_PROVENANCE),
+            F.lit("fired"), _add_rule(acc, r))
 
     folded = _fold(F.col("_rules"), rules, fields, start, fires, update)
     out = joined.withColumn("_fp", F.when(F.col("_rules").isNull(), start).otherwise(folded))
     return out.select(*[F.col(f"_fp.{c}").alias(c)
                         if c in ("os_name", "os_flavor", "purpose", "comments") else F.col(c)
-                        for c in hosts.columns])
+                        for c in hosts.columns],
+                      *([_trace(F.col("_rules"), F.col("_fp.fired")).alias(trace)] if trace else []))
 
 
-def apply_web_rules(hosts: DataFrame, matches: DataFrame, rules: list[dict]) -> DataFrame:
+def apply_web_rules(hosts: DataFrame, matches: DataFrame, rules: list[dict],
+                    trace: str | None = None) -> DataFrame:
     """Apply ordered web rules to every host row whose address matched.
 
     A rule fires when ``only_unknown`` is false or the current ``os_name``
     is exactly ``Unknown``.  Firing sets ``os_name``, sets ``comments`` to
     ``web-rule`` and sets ``os_flavor``, ``info`` and ``purpose`` when the
-    rule gives them.
+    rule gives them.  ``trace`` is as in :func:`apply_banner_rules`.
     """
     per_addr = (matches.groupBy("address")
                 .agg(F.collect_set("rule_id").alias("_rules"))
                 .withColumnRenamed("address", "_addr"))
     joined = hosts.join(per_addr, hosts["address"] == per_addr["_addr"], "left")
     cols = ["os_name", "os_flavor", "purpose", "info", "comments"]
-    start = F.struct(*[F.col(c).alias(c) for c in cols])
+    start = F.struct(*[F.col(c).alias(c) for c in cols], F.array().cast("array<int>").alias("fired"))
     rules = [dict(r, only_unknown="1" if r["only_unknown"] else "0") for r in rules]
     fields = ["os_name", "os_flavor", "purpose", "info", "only_unknown"]
 
@@ -157,9 +171,11 @@ def apply_web_rules(hosts: DataFrame, matches: DataFrame, rules: list[dict]) ->
             F.lit("os_flavor"), _keep_or_set(acc["os_flavor"], r["os_flavor"]),
             F.lit("purpose"), _keep_or_set(acc["purpose"], r["purpose"]),
             F.lit("info"), _keep_or_set(acc["info"], r["info"]),
-            F.lit("comments"), F.lit(WEB_PROVENANCE))
+            F.lit("comments"), F.lit(WEB_PROVENANCE),
+            F.lit("fired"), _add_rule(acc, r))
 
     folded = _fold(F.col("_rules"), rules, fields, start, fires, update)
     out = joined.withColumn("_fp", F.when(F.col("_rules").isNull(), start).otherwise(folded))
     return out.select(*[F.col(f"_fp.{c}").alias(c) if c in cols else F.col(c)
-                        for c in hosts.columns])
+                        for c in hosts.columns],
+                      *([_trace(F.col("_rules"), F.col("_fp.fired")).alias(trace)] if trace else []))

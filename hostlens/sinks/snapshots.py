@@ -39,6 +39,12 @@ def publish(spark: SparkSession, path: str, tables: dict[str, DataFrame],
     return path
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back, for rows that several tables are built from."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def mark_published(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs(spark, f"{path}/{MARKER}")
     fs.create(jpath, False).close()
