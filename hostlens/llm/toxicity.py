@@ -64,7 +64,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _learn_terms(sample: DataFrame) -> dict[str, float]:
     """Terms held by far more toxic than clean documents, with their log odds.
 
-    Clean words that begin like such a term are listed too, with weight 0.
+    Whole words stay beside their beginnings, as only longer terms are found when misspelled.
+    Clean words that would be taken for such a term are listed too, with weight 0.
     """
     totals = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
@@ -73,20 +74,25 @@ def _learn_terms(sample: DataFrame) -> dict[str, float]:
     odds = F.log((F.col("toxic") + 0.5) / (toxic + 1.0)) - F.log((F.col("clean") + 0.5) / (clean + 1.0))
     counts = sample.select("text", "toxic").mapInArrow(_count_terms, "term string, toxic long, clean long") \
         .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    counts = staged(counts.where("toxic + clean >= 3").withColumn("odds", odds), "toxic-terms")
+    counts = staged(counts.where((F.col("toxic") + F.col("clean") >= 3) | ~F.col("term").startswith(START))
+                    .withColumn("odds", odds), "toxic-terms")
     rows = counts.where(F.col("toxic") >= max(3, toxic // 200)).where(F.col("odds") >= 1.5).orderBy(
         F.desc(F.col("odds") * F.sqrt("toxic")), "term").limit(TERMS).collect()
     chosen: dict[str, float] = {}
     for row in sorted(rows, key=lambda r: (len(r["term"].strip(START)), r["term"])):
         word = row["term"].removeprefix(START)
         shorter = max((chosen.get(START + word[:n], 0.0) for n in range(4, len(word) + 1)), default=0.0)
-        if row["odds"] > shorter + 0.5:  # else a shorter beginning says as much
+        if row["term"] == word or row["odds"] > shorter + 0.5:  # else a shorter beginning says as much
             chosen[row["term"]] = row["odds"]
-    begins = F.lit(False)
-    for n in range(4, 11):
-        if same := [t[1:] for t in chosen if t[0] == START and len(t) == n + 1]:
-            begins |= F.substring("term", 1, n).isin(same)
-    clean_words = counts.where(begins & (F.col("odds") < 0)).orderBy(F.desc("clean"), "term").limit(10 * TERMS)
+
+    def mistaken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = Lexicon(chosen)
+        for batch in batches:
+            yield batch.filter(pa.array([lexicon.look_up(w) is not None for w in batch.column("term").to_pylist()],
+                                        pa.bool_()))
+
+    clean_words = counts.where(~F.col("term").startswith(START) & ((F.col("toxic") == 0) | (F.col("odds") < 0))) \
+        .select("term").mapInArrow(mistaken, "term string")
     return {r["term"]: 0.0 for r in clean_words.collect()} | chosen
 
 
@@ -107,7 +113,7 @@ class ToxicityModel:
         seen, found = self._seen, {}
         for word in set(words):
             if word not in seen:
-                if len(seen) > 100_000:
+                if len(seen) > len(self._clean) + 100_000:
                     seen.clear()
                     seen.update(self._clean)
                 seen[word] = self.lexicon.look_up(word)

@@ -178,6 +178,8 @@ def test_toxicity_on_held_out_texts(spark, odd_docs):
     model = toxicity.train_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
     assert all(model.score(text(True)) >= 0.7 and model.score(text(False)) < 0.7 for _ in range(50))
     assert model.score(words(rng, 20) + " blorgqth") > model.score(words(rng, 20))
+    for misspelt in ("blrgath", "blargath", "vlorgath", "bluorgath"):  # wrong within the first four letters
+        assert model.score(words(rng, 20) + " " + misspelt) > model.score(words(rng, 20))
     kept = toxicity.drop_toxic(odd_docs, model)
     assert kept.columns == odd_docs.columns and kept.count() == odd_docs.count()
 
