@@ -203,6 +203,25 @@ def test_personal_data_patterns(spark, odd_docs, no_docs):
     assert pii.personal_data(no_docs).isEmpty()
 
 
+def test_personal_data_finds_national_phone_numbers(spark):
+    rng = random.Random(8)
+
+    def digits(n: int) -> str:
+        return "".join(rng.choices("123456789", k=n))
+
+    # all numbers are made up for the test
+    shapes = [lambda: f"({digits(3)}) {digits(3)}-{digits(4)}", lambda: f"{digits(3)}.{digits(3)}.{digits(4)}"]
+    rows = [f"{words(rng, 5)} {rng.choice(['call', 'phone', 'tel'])} +1 {rng.choice(shapes)()} {words(rng, 5)} "
+            f"{digits(4)} {words(rng, 3)} version {digits(1)}.{digits(2)} {words(rng, 3)} {digits(4)}-{digits(2)}-{digits(2)} a"
+            for _ in range(300)]
+    national = [shapes[i % 2]() for i in range(120)]
+    rows += [f"{words(rng, 5)} call {number} {words(rng, 5)}" for number in national]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r["doc_id"]: [rows[r["doc_id"]][s["start"]:s["end"]] for s in r["spans"]] for r in pii.personal_data(docs).collect()}
+    assert [got[300 + i] for i in range(len(national))] == [[number] for number in national]
+    assert all(len(got[i]) == 1 for i in range(300))
+
+
 def test_url_rules_and_models(spark):
     urls = {1: "http://X.Example.ORG/es/1", 2: "https://a.org/?q", 3: "http://borg/", 4: None, 5: "no scheme",
             6: "http://org", 7: "http://a.com/de/#x", 8: "http://example.org/en/12"}
