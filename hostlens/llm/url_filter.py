@@ -7,8 +7,9 @@ were seen too rarely.  A URL that no rule fits is allowed if the difference of i
 likelihoods, divided by its length, reaches a threshold.  The threshold is the one that
 best separates the URLs with known verdicts, each scored by a model that has not seen it.
 
-Counts cover all URLs.  They are hashed into tables of fixed size, so the model can be sent
-to all tasks however many URLs it has learned from.
+Counts are exact and cover all URLs.  They stay in tables that grow with the input: each
+distinct sequence of a byte and the ``ORDER`` bytes before it is scored once by joins, and
+URLs are joined to the scores of their sequences.
 """
 
 from __future__ import annotations
@@ -20,20 +21,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from hostlens.llm.shingles import mixed
-from hostlens.llm.tables import read_table, schema_with, staged
+from hostlens.llm.tables import read_table, staged
 
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
          "com/fr/": "allow", "com/de/": "block"}
 """Verdict by host and path; a rule fits its host and all subdomains."""
 ORDER = 5
-SLOTS = 1 << 20
 STRENGTH = 2.0
 """How many observations a context needs to weigh as much as the next shorter one."""
-_U = np.uint64
-_CHUNK = 20_000
+_CHUNK = 2_000
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -56,65 +53,50 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-def _slots(urls: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each byte and order, the slots of its context and of context and byte; row bounds."""
-    texts = [b"\x02" * ORDER + (u or "").encode() + b"\x03" for u in urls]
-    data = np.frombuffer(b"".join(texts), np.uint8).astype(np.uint64)
-    bounds = np.append(0, np.cumsum([len(t) - ORDER for t in texts]))
-    at = np.arange(bounds[-1]) + ORDER * (np.repeat(np.arange(len(texts)), np.diff(bounds)) + 1)
-    context, pairs = np.zeros(len(at), np.uint64), []
-    for order in range(ORDER + 1):
-        if order:
-            context = context * _U(257) + data[at - order] + _U(1)
-        key = mixed(context * _U(8) + _U(order))
-        pairs.append((key % _U(SLOTS), mixed(key + data[at] + _U(1)) % _U(SLOTS)))
-    return np.array([p[0] for p in pairs]), np.array([p[1] for p in pairs]), bounds
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(url, group) to (group, slot, n)."""
-    counts = np.zeros((4, SLOTS), np.int64)
-    for batch in batches:
-        urls, groups = batch.column(0).to_pylist(), batch.column(1).to_numpy()
-        for i in range(0, len(urls), _CHUNK):
-            contexts, whole, bounds = _slots(urls[i:i + _CHUNK])
-            group = np.repeat(groups[i:i + _CHUNK], np.diff(bounds))
-            for g in range(4):
-                for slots in (contexts, whole):
-                    counts[g] += np.bincount(slots[:, group == g].ravel().astype(np.int64), minlength=SLOTS)
-    group, slot = np.nonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(group, pa.int32()), pa.array(slot, pa.int32()),
-                                      pa.array(counts[group, slot])], ["grp", "slot", "n"])
-
-
-def _log_likelihoods(contexts: np.ndarray, whole: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Log probability of each byte, from short to long contexts."""
-    p = np.full(contexts.shape[1], 1 / 257)
+def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(row, group, known, url) to (row, group, known, seq) for each byte of a URL and for its end.
+
+    ``seq`` holds the byte, lowest, and the ``ORDER`` bytes before it as one number.
+    """
+    for whole in batches:
+        for start in range(0, whole.num_rows, _CHUNK):
+            batch = whole.slice(start, _CHUNK)
+            texts = [b"\x02" * ORDER + (u or "").encode() + b"\x03" for u in batch.column("url").to_pylist()]
+            data = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64)
+            row = np.repeat(np.arange(len(texts)), [len(t) - ORDER for t in texts])
+            at = np.arange(len(row)) + ORDER * (row + 1)
+            seq = np.zeros(len(row), np.int64)
+            for back in range(ORDER, -1, -1):
+                seq = seq << 8 | data[at - back]
+            yield batch.drop_columns(["url"]).take(pa.array(row)).append_column("seq", pa.array(seq))
+
+
+def _gains(sequences: DataFrame) -> DataFrame:
+    """For each distinct ``seq``, the difference of its log likelihoods as an allowed and a blocked URL's.
+
+    ``gain`` uses all known URLs, ``gain_0`` and ``gain_1`` those outside of half 0 and 1.
+    """
+    groups = [f"n{g}" for g in range(4)]  # blocked and allowed URLs of one half, then of the other
+    counts = staged(sequences.where("known").groupBy("seq").agg(
+        *(F.count_if(F.col("grp") == g).alias(n) for g, n in enumerate(groups))), "url-counts")
+    models = {"b": (0, 2), "a": (1, 3), "b0": (2,), "a0": (3,), "b1": (0,), "a1": (1,)}
+    out = sequences.select("seq").distinct().withColumns({m: F.lit(1 / 257) for m in models})
     for order in range(ORDER + 1):
-        seen = np.maximum(counts[contexts[order]], counts[whole[order]])
-        p = (counts[whole[order]] + STRENGTH * p) / (seen + STRENGTH)
-    return np.log(p)
-
-
-def _score(shared, crossed: bool):
-    """Length-normalised difference of log likelihoods; ``crossed``: without the URL's own half."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = shared.value  # blocked and allowed URLs of one half, then of the other
-        both = counts[:2] + counts[2:]
-        for batch in batches:
-            urls, groups = batch.column("url").to_pylist(), batch.column("grp").to_numpy()
-            scores = np.zeros(len(urls))
-            for i in range(0, len(urls), _CHUNK):
-                contexts, whole, bounds = _slots(urls[i:i + _CHUNK])
-                half = np.repeat(groups[i:i + _CHUNK] // 2, np.diff(bounds))
-                gain = np.zeros(bounds[-1])
-                for part, table in ((half == 0, counts[2:]), (half == 1, counts[:2])) if crossed else \
-                        ((np.ones(len(half), bool), both),):
-                    blocked, allowed = (_log_likelihoods(contexts[:, part], whole[:, part], t) for t in table)
-                    gain[part] = allowed - blocked
-                scores[i:i + _CHUNK] = np.add.reduceat(gain, bounds[:-1]) / np.diff(bounds)
-            yield batch.append_column("score", pa.array(scores))
-    return run
+        tail = F.col("seq").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1))
+        for prefix, key, bytes_read in (("seen", F.shiftright(tail, 8), order), ("with", tail, order + 1)):
+            sums = counts.groupBy(key.alias(f"_{prefix}")).agg(*(F.sum(n).alias(f"{prefix}_{n}") for n in groups))
+            # no more than 65,536 rows for two bytes
+            sums = F.broadcast(sums) if bytes_read <= 2 else sums
+            out = out.withColumn("_key", key).join(sums, F.col("_key") == F.col(f"_{prefix}"), "left") \
+                .drop("_key", f"_{prefix}")
+
+        def total(prefix: str, parts: tuple[int, ...]) -> Column:
+            return sum((F.coalesce(F.col(f"{prefix}_n{g}"), F.lit(0)) for g in parts), F.lit(0))
+
+        out = out.select("seq", *(((total("with", parts) + STRENGTH * F.col(m)) / (total("seen", parts) + STRENGTH))
+                                  .alias(m) for m, parts in models.items()))
+    return out.select("seq", *(F.log(F.col(f"a{x}") / F.col(f"b{x}")).alias(name)
+                               for x, name in (("", "gain"), ("0", "gain_0"), ("1", "gain_1"))))
 
 
 def _threshold(scored: DataFrame) -> float:
@@ -141,22 +123,22 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     like allowed ones; it decides only where ``rule`` is null.  A null URL counts as an empty
     one.  Unless the rules give examples of both verdicts, what they leave open is allowed.
     """
-    spark = pages.sparkSession
     host, path = split_url(F.col("url"))
     judged = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
     judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     allowed = F.col("rule").isin([r for r, v in rules.items() if v == "allow"])
     # copies of a URL fall into the same half
     half = F.pmod(F.xxhash64("url"), F.lit(2))
-    judged = staged(judged.withColumn("grp", (2 * half + F.coalesce(allowed, F.lit(False)).cast("int")).cast("int")),
-                    "urls")
-    known = judged.where("rule is not null").select("url", "grp")
-    sums = known.mapInArrow(_count, "grp int, slot int, n long").groupBy("grp", "slot").agg(F.sum("n").alias("n"))
-    table, counts = sums.toArrow(), np.zeros((4, SLOTS), np.float32)
-    counts[table["grp"].to_numpy(), table["slot"].to_numpy()] = table["n"].to_numpy()
-    shared = spark.sparkContext.broadcast(counts)
-    threshold = _threshold(known.mapInArrow(_score(shared, True), schema_with(known, score=DoubleType())))
-    scored = judged.mapInArrow(_score(shared, False), schema_with(judged, score=DoubleType()))
+    judged = staged(judged.withColumn("grp", (2 * half + F.coalesce(allowed, F.lit(False)).cast("int")).cast("int"))
+                    .withColumn("_row", F.monotonically_increasing_id()), "urls")
+    sequences = staged(judged.select("_row", "grp", F.col("rule").isNotNull().alias("known"), "url").mapInArrow(
+        _sequences, "_row long, grp int, known boolean, seq long"), "url-sequences")
+    own_half = F.when(F.col("grp") < 2, F.col("gain_0")).otherwise(F.col("gain_1"))
+    # rounded, so that the order of addition does not show
+    scores = staged(sequences.join(_gains(sequences), "seq").groupBy("_row", "grp", "known").agg(
+        F.round(F.avg("gain"), 9).alias("score"), F.round(F.avg(own_half), 9).alias("crossed")), "url-scores")
+    threshold = _threshold(scores.where("known").select("grp", F.col("crossed").alias("score")))
+    scored = judged.join(scores.select("_row", "score"), "_row")
     by_rule = F.when(F.col("rule").isNotNull(), F.when(F.col("grp") % 2 == 1, "allow").otherwise("block"))
     verdict = F.coalesce(by_rule, F.when(F.col("score") >= threshold, "allow").otherwise("block"))
     return scored.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "score")

@@ -5,8 +5,10 @@ from __future__ import annotations
 import gzip
 import hashlib
 import itertools
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -235,6 +237,34 @@ def test_url_rules_and_models(spark):
     assert url_filter.judge_urls(pages.limit(0)).isEmpty()
 
 
+def test_url_scores_equal_exact_counts(spark):
+    rng = random.Random(9)
+    urls = [f"http://{words(rng, 2).replace(' ', '-')}.{rng.choice(['org', 'com', 'net'])}/{rng.choice(['de', 'fr', 'x'])}/"
+            f"{rng.randrange(10 ** 9)}" for _ in range(400)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r["page_id"]: r for r in url_filter.judge_urls(pages).collect()}
+    counts = {"allow": Counter(), "block": Counter()}
+
+    def steps(url: str):
+        data = b"\x02" * 5 + url.encode() + b"\x03"
+        return [[(data[i - n:i], data[i]) for n in range(6)] for i in range(5, len(data))]
+
+    for i, url in enumerate(urls):
+        if got[i]["rule"]:
+            for context, byte in itertools.chain(*steps(url)):
+                counts[got[i]["verdict"]].update([context, (context, byte)])
+
+    def likelihood(seen: Counter, orders: list) -> float:
+        p = 1 / 257
+        for context, byte in orders:
+            p = (seen[context, byte] + 2 * p) / (seen[context] + 2)
+        return math.log(p)
+
+    for i, url in enumerate(urls):
+        gains = [likelihood(counts["allow"], x) - likelihood(counts["block"], x) for x in steps(url)]
+        assert got[i]["score"] == pytest.approx(sum(gains) / len(gains), abs=1e-6)
+
+
 def test_warc_round_trip(spark, tmp_path):
     warc.register_warc(spark)
     big = "x" * 2000
