@@ -5,35 +5,32 @@ of 1 to ``LONGEST`` characters are within its words.  A known word scores by its
 in each language.  An unseen word is read from left to right: at each place the longest
 known sequence scores, shorter ones only where no longer one is known.
 
-Counts cover all labelled documents.  The model keeps the ``WORDS`` most frequent words and
-``SEQUENCES`` most frequent letter sequences of each language, so its size is bounded and it
-can be sent to all tasks.
+All words and sequences of all labelled documents count.  They stay in tables that grow with
+the input.  Only the ``FREQUENT`` most frequent words are also sent to all tasks, which
+spares most words of a text the join and changes no result.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import DoubleType, StringType, StructType
 
 from hostlens.llm.sampling import held_out
 from hostlens.llm.tables import read_table, schema_with, staged
 
-WORDS = 20_000
-SEQUENCES = 20_000
+FREQUENT = 50_000
 LONGEST = 5
 UNDETERMINED = "und"
 _LETTERS = regex.compile(r"[\p{L}\p{M}]+")
 _FLUSH = 150_000
-_UNSEEN = 150_000
 
 
 def words_of(text: str | None) -> list[str]:
@@ -42,7 +39,7 @@ def words_of(text: str | None) -> list[str]:
 
 
 def _sequences(word: str) -> Iterator[str]:
-    marked = f" {word[:64]} "
+    marked = f" {word} "
     for n in range(1, LONGEST + 1):
         for i in range(len(marked) - n + 1):
             yield marked[i:i + n]
@@ -80,69 +77,63 @@ def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([r[2] for r in rows], pa.int64())], ["lang", "part", "n"])
 
 
+def _spelled(length: int, known: Callable[[int, int], list[float] | None], languages: int) -> list[float]:
+    """Score an unseen word; ``known`` has the scores of its sequence at a place and of a length."""
+    totals, i = [0.0] * languages, 0
+    while i < length:
+        for n in range(min(LONGEST, length - i), 0, -1):
+            if scores := known(i, n):
+                totals = [a + b for a, b in zip(totals, scores, strict=True)]
+                break
+        i += max(1, n - 1)
+    return totals
+
+
+def _decided(languages: list[str], totals: list[float], words: int) -> tuple[str, float]:
+    """The likeliest language and its share of the evidence per word."""
+    if not words or not languages:
+        return UNDETERMINED, 0.0
+    # odds per word, so that long texts do not all end at 1; rounded, so that the order of addition does not show
+    mean = np.round(np.array(totals) / words, 9)
+    best = int(mean.argmax())
+    return languages[best], float(1 / np.exp(mean - mean[best]).sum())
+
+
 class LanguageModel:
-    """Logarithmic word and letter-sequence frequencies by language."""
-
-    def __init__(self, languages: list[str], words: dict[str, list[float]],
-                 parts: dict[str, list[float]]):
-        self.languages, self.words, self.parts = languages, words, parts
-        self._forget()
-
-    def _forget(self) -> None:
-        """Scores by word as rows of a table: first the known words, then unseen ones as they come."""
-        self._row = {word: i for i, word in enumerate(self.words)}
-        self._table = np.zeros((len(self.words) + _UNSEEN, len(self.languages)))
-        if self.words:
-            self._table[:len(self.words)] = list(self.words.values())
-
-    def _rows(self, words: list[str]) -> np.ndarray:
-        if len(self._row) + len(words) > len(self._table):
-            self._forget()
-            if len(self._row) + len(words) > len(self._table):  # one very long text
-                self._table = np.pad(self._table, ((0, len(words)), (0, 0)))
-        rows = np.array([self._row.get(word, -1) for word in words])
-        for i in np.flatnonzero(rows < 0):
-            if (row := self._row.get(words[i])) is None:
-                row = self._row[words[i]] = len(self._row)
-                self._table[row] = self._spelled(words[i])
-            rows[i] = row
-        return self._table[rows]
-
-    def _spelled(self, word: str) -> list[float]:
-        marked, totals = f" {word} ", [0.0] * len(self.languages)
-        i = 0
-        while i < len(marked):
-            for n in range(min(LONGEST, len(marked) - i), 0, -1):
-                if scores := self.parts.get(marked[i:i + n]):
-                    totals = [a + b for a, b in zip(totals, scores, strict=True)]
-                    break
-            i += max(1, n - 1)
-        return totals
+    """Logarithmic frequencies by language: tables ``words`` and ``parts`` of ``key`` and ``scores``."""
+
+    def __init__(self, languages: list[str], words: DataFrame, parts: DataFrame, frequent: dict[str, list[float]]):
+        self.languages, self.words, self.parts, self.frequent = languages, words, parts, frequent
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its share of the evidence per word."""
+        """The language of one text and its score; ``predict_languages`` is for tables."""
         words = words_of(text)
         if not words or not self.languages:
             return UNDETERMINED, 0.0
-        # odds per word, so that long texts do not all end at 1
-        mean = self._rows(words).mean(0)
-        best = int(mean.argmax())
-        return self.languages[best], float(1 / np.exp(mean - mean[best]).sum())
 
+        def look_up(table: DataFrame, keys: set[str]) -> dict[str, list[float]]:
+            return {r["key"]: r["scores"] for r in table.where(F.col("key").isin(*keys)).collect()} if keys else {}
 
-def _frequencies(counts: DataFrame, key: str, size: int, languages: list[str]) -> dict[str, list[float]]:
-    """Smoothed log frequencies of the ``size`` most frequent keys of each language."""
+        known = {w: self.frequent[w] for w in words if w in self.frequent}
+        known |= look_up(self.words, set(words) - known.keys())
+        unseen = set(words) - known.keys()
+        parts = look_up(self.parts, {part for w in unseen for part in _sequences(w)})
+        for w in unseen:
+            known[w] = _spelled(len(w) + 2, lambda i, n, marked=f" {w} ": parts.get(marked[i:i + n]), len(self.languages))
+        return _decided(self.languages, np.sum([known[w] for w in words], 0), len(words))
+
+
+def _frequencies(counts: DataFrame, key: str, languages: list[str]) -> DataFrame:
+    """``key``, ``n`` and ``scores``, the smoothed log frequency in each language."""
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    # a top-k per language never gathers a language in one task
-    tops = [counts.where(F.col("lang") == x).orderBy(F.desc("n"), key).limit(size).select(key) for x in languages]
-    if not tops:
-        return {}
-    top = reduce(DataFrame.union, tops).distinct()
-    rows = counts.join(top, key).groupBy(key).agg(F.map_from_entries(
-        F.collect_list(F.struct("lang", "n"))).alias("n")).collect()
-    # a tenth of an occurrence for what a language has not shown
-    return {r[key]: [math.log((r["n"].get(x, 0) + 0.1) / (totals.get(x, 0) + 1)) for x in languages]
-            for r in rows}
+
+    def score(lang: str) -> Column:
+        # a tenth of an occurrence for what a language has not shown
+        seen = F.coalesce(F.sum(F.when(F.col("lang") == lang, F.col("n"))), F.lit(0))
+        return F.log((seen + 0.1) / (totals.get(lang, 0) + 1.0))
+
+    return staged(counts.groupBy(F.col(key).alias("key")).agg(
+        F.sum("n").alias("n"), F.array(*map(score, languages)).cast("array<double>").alias("scores")), f"language-{key}-scores")
 
 
 def train_languages(labelled: DataFrame) -> LanguageModel:
@@ -153,8 +144,40 @@ def train_languages(labelled: DataFrame) -> LanguageModel:
     languages = sorted(r["lang"] for r in counts.select("lang").distinct().collect())
     parts = staged(counts.mapInArrow(_spell, "lang string, part string, n long")
                    .groupBy("lang", "part").agg(F.sum("n").alias("n")), "language-parts")
-    return LanguageModel(languages, _frequencies(counts, "word", WORDS, languages),
-                         _frequencies(parts, "part", SEQUENCES, languages))
+    words = _frequencies(counts, "word", languages)
+    frequent = {r["key"]: r["scores"] for r in words.orderBy(F.desc("n"), "key").limit(FREQUENT).collect()}
+    return LanguageModel(languages, words, _frequencies(parts, "part", languages), frequent)
+
+
+def _unseen_scores(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """``word`` and ``scores`` of words that the model has not learned, by their letter sequences."""
+    languages = len(model.languages)
+    words = staged(words.withColumn("_id", F.monotonically_increasing_id()), "language-unseen")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for word, number in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                marked = f" {word} "
+                rows = [(i, n) for n in range(1, LONGEST + 1) for i in range(len(marked) - n + 1)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([number] * len(rows), pa.int64()), pa.array([i for i, _ in rows], pa.int32()),
+                     pa.array([n for _, n in rows], pa.int32()), pa.array([marked[i:i + n] for i, n in rows], pa.string())],
+                    ["_id", "at", "size", "key"])
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = []
+            for found in batch.column("found").to_pylist():
+                known = {(x["at"], x["size"]): x["scores"] for x in found}
+                length = max(at + size for at, size in known)  # nothing is known beyond
+                scores.append(_spelled(length, lambda i, n, known=known: known.get((i, n)), languages))
+            yield pa.RecordBatch.from_arrays([batch.column("_id"), pa.array(scores, pa.list_(pa.float64()))],
+                                             ["_id", "scores"])
+
+    found = words.select("word", "_id").mapInArrow(cut, "_id long, at int, size int, key string") \
+        .join(model.parts.select("key", "scores"), "key") \
+        .groupBy("_id").agg(F.collect_list(F.struct("at", "size", "scores")).alias("found"))
+    return words.join(found.mapInArrow(spell, "_id long, scores array<double>"), "_id").select("word", "scores")
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -163,19 +186,50 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Null texts and texts without a letter are ``und`` with score 0, as is everything when
     the model has learned no language.  Equal scores go to the first language by name.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.words, model.parts))
+    languages, others = model.languages, docs.drop("text").columns
+    shared = docs.sparkSession.sparkContext.broadcast(model.frequent)
+
+    def add_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = {word: i for i, word in enumerate(shared.value)}
+        table = np.array([*shared.value.values(), [0.0] * len(languages)])
+        for batch in batches:
+            sums, sizes, rest = [], [], []
+            for text in batch.column("text"):
+                words = words_of(text.as_py())
+                at = [row.get(word, -1) for word in words]  # the last row is for the rest
+                sums.append(table[at].sum(0) if at else table[-1])
+                sizes.append(len(words))
+                rest.append(list(Counter(w for w, i in zip(words, at, strict=True) if i < 0).items()))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in [*others, "_row"]), pa.array(sums, pa.list_(pa.float64())),
+                 pa.array(sizes, pa.int64()), pa.array([[w for w, _ in x] for x in rest], pa.list_(pa.string())),
+                 pa.array([[n for _, n in x] for x in rest], pa.list_(pa.int64()))],
+                [*others, "_row", "_sums", "_size", "_words", "_counts"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = LanguageModel(*shared.value)
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [known.predict(text.as_py()) for text in batch.column("text")]
+            found = [_decided(languages, np.add(a, b or 0.0), n) for a, b, n in zip(
+                *(batch.column(c).to_pylist() for c in ("_sums", "_more", "_size")), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [*(c for name, c in zip(batch.schema.names, batch.columns, strict=True) if name != "text"),
-                 pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
-                [*(name for name in batch.schema.names if name != "text"), "lang_pred", "score"])
+                [*(batch.column(c) for c in others), pa.array([x[0] for x in found], pa.string()),
+                 pa.array([x[1] for x in found], pa.float64())], [*others, "lang_pred", "score"])
 
     kept = schema_with(docs.drop("text"), lang_pred=StringType(), score=DoubleType())
-    return docs.mapInArrow(run, kept)
+    if not languages:
+        return docs.drop("text").withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    numbered = docs.select(*others, F.monotonically_increasing_id().alias("_row"), "text")
+    partly = staged(numbered.mapInArrow(add_frequent, StructType([
+        *numbered.drop("text").schema.fields, *StructType.fromDDL(
+            "_sums array<double>, _size long, _words array<string>, _counts array<long>").fields])), "language-partly")
+    rest = partly.select("_row", F.explode(F.arrays_zip("_words", "_counts")).alias("w")) \
+        .select("_row", F.col("w._words").alias("word"), F.col("w._counts").alias("n"))
+    distinct = staged(rest.select("word").distinct().join(
+        model.words.select(F.col("key").alias("word"), "scores"), "word", "left"), "language-rest")
+    scores = distinct.where("scores is not null").unionByName(
+        _unseen_scores(distinct.where("scores is null").select("word"), model))
+    more = rest.join(scores, "word").groupBy("_row").agg(F.array(
+        *(F.sum(F.col("n") * F.col("scores")[i]) for i in range(len(languages)))).alias("_more"))
+    return partly.drop("_words", "_counts").join(more, "_row", "left").mapInArrow(decide, kept)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -167,6 +167,21 @@ def test_language_on_held_out_texts(spark, odd_docs):
     assert language.train_languages(train.limit(0)).predict("any") == ("und", 0.0)
 
 
+def test_language_knows_rare_words_and_long_runs(spark, monkeypatch):
+    monkeypatch.setattr(language, "FREQUENT", 10)  # nearly all words go through the tables
+    rng = random.Random(10)
+    texts = {x: "".join(rng.choices("abcdefgh", k=300)) for x in ("aa", "bb")}  # no spaces, as in some scripts
+    rows = [(text, x) for x, text in texts.items()] + [(words(rng, 200), x) for x in ("aa", "bb") for _ in range(20)]
+    model = language.train_languages(spark.createDataFrame(rows, "text string, lang string"))
+    parts = {r["key"] for r in model.parts.collect()}
+    assert all(text[i:i + 5] in parts for text in texts.values() for i in range(295))
+    asked = [text for text, _ in rows[:12]] + [texts["aa"][100:200], words(rng, 50), "", None]
+    got = language.predict_languages(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), model)
+    assert {r["doc_id"]: (r["lang_pred"], pytest.approx(r["score"])) for r in got.collect()} == \
+        {i: model.predict(text) for i, text in enumerate(asked)}
+    assert [model.predict(text)[0] for text in texts.values()] == ["aa", "bb"]
+
+
 def test_toxicity_on_held_out_texts(spark, odd_docs):
     rng = random.Random(7)
 
