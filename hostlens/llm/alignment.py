@@ -34,7 +34,7 @@ BYTE_TOKENS = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
 FREQUENT = 200_000
 """Token pairs whose counts are sent to all tasks; the counts of others are joined."""
-SLICE_CHARS = 1 << 22
+SLICE_CHARS = 1 << 21
 RUN = 64
 """Stretches that are encoded as one text."""
 
@@ -252,7 +252,11 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 def alignment_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: tokens, groups and links, and how common its links are in all documents."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    aligned = staged(align_tokens(docs).select("*", F.monotonically_increasing_id().alias("row")), "aligned")
+    none = F.lit(0).cast("long")
+    aligned = staged(align_tokens(docs).select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", "n_groups",
+        F.aggregate("links", none, lambda s, x: s + x["n"]).alias("n_links"),
+        F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"), "links"), "aligned")
     counts = staged(link_counts(aligned), "link-counts")
     frequent = F.broadcast(staged(counts.orderBy(F.desc("n"), "a", "b").limit(FREQUENT), "frequent-links"))
     links = aligned.select("row", F.explode("links").alias("l")).select("row", "l.a", "l.b", F.col("l.n").alias("links"))
@@ -264,8 +268,6 @@ def alignment_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     rare = staged(links.join(frequent, ["a", "b"], "left_anti"), "rare-links")
     scored = sums(links.join(frequent, ["a", "b"])).union(sums(rare.join(counts, ["a", "b"]))) \
         .groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
-    none = F.lit(0).cast("long")
-    return aligned.join(scored, "row", "left").select(
-        "doc_id", "n_a", "n_b", "n_groups", F.aggregate("links", none, lambda s, x: s + x["n"]).alias("n_links"),
-        F.coalesce("n_best", none).alias("n_best"), F.coalesce("count_sum", none).alias("count_sum"),
-        F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))
+    return aligned.drop("links").join(scored, "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", none).alias("n_best"),
+        F.coalesce("count_sum", none).alias("count_sum"), "groups_sha256")
