@@ -102,8 +102,9 @@ def web_endpoints(hosts: DataFrame, services: DataFrame) -> DataFrame:
     return _with_address(s.select("host_id", "port"), hosts).select("address", "port").distinct()
 
 
-def url_cover_keys(results: DataFrame) -> DataFrame:
-    """Endpoints ``(key_address, key_port)`` each probe URL covers, as lower-case text.
+def url_cover_keys(results: DataFrame, *keep: str) -> DataFrame:
+    """Endpoints ``(key_address, key_port)`` each probe URL covers, as lower-case text, with the
+    columns ``keep`` of its row.
 
     The authority is the text after ``://`` up to the next '/'.  A bracketed
     IPv6 host matches the bare address.  An authority that is the address
@@ -115,11 +116,12 @@ def url_cover_keys(results: DataFrame) -> DataFrame:
     sep = F.instr(url, "://")
     step1 = results.filter(sep > 0).select(
         F.lower(F.substring(url, F.lit(1), sep - 1)).alias("scheme"),
-        F.substr(url, sep + 3).alias("rest"))
-    step2 = step1.select("scheme", ascii_lower(F.substring_index("rest", "/", 1)).alias("auth")).distinct()
+        F.substr(url, sep + 3).alias("rest"), *keep)
+    step2 = step1.select(*keep, "scheme", ascii_lower(F.substring_index("rest", "/", 1)).alias("auth")).distinct()
     auth = F.col("auth")
     close = F.instr(auth, "]")
     step3 = step2.select(
+        *keep,
         F.when(F.col("scheme") == "http", "80").when(F.col("scheme") == "https", "443").alias("usual"),
         "auth", (auth.startswith("[") & (close > 0)).alias("br"),
         F.substring(auth, F.lit(2), close - 2).alias("inner"), F.substr(auth, close + 1).alias("after"),
@@ -131,8 +133,8 @@ def url_cover_keys(results: DataFrame) -> DataFrame:
     alone = F.when(br & (after == ""), inner).when(~br, auth)
     keys = F.filter(F.array(given, F.struct(alone.alias("a"), F.col("usual").alias("p"))),
                     lambda k: k["a"].isNotNull() & k["p"].isNotNull())
-    return step3.select(F.explode(keys).alias("k")).select(
-        F.col("k.a").alias("key_address"), F.col("k.p").alias("key_port")).distinct()
+    return step3.select(*keep, F.explode(keys).alias("k")).select(
+        *keep, F.col("k.a").alias("key_address"), F.col("k.p").alias("key_port")).distinct()
 
 
 def web_probe_gaps(hosts: DataFrame, services: DataFrame, results: DataFrame) -> DataFrame:
@@ -142,6 +144,33 @@ def web_probe_gaps(hosts: DataFrame, services: DataFrame, results: DataFrame) ->
     return ep.join(url_cover_keys(results), ["key_address", "key_port"], "left_anti").select("address", "port")
 
 
+def web_surface(hosts: DataFrame, services: DataFrame, cleaned: DataFrame, probed: DataFrame,
+                discovered: DataFrame) -> DataFrame:
+    """Per open web endpoint: what its front page answered, how many live URLs it has, and how
+    many discovered URLs wait for a probe.
+
+    ``cleaned`` holds the probe results that count, ``probed`` every probe ever made and
+    ``discovered`` the URLs found by directory guessing.  The front page is the URL with nothing or
+    ``/`` after its authority; of several codes the smallest is shown.  Live URLs have a code
+    other than 404.  Each URL shrinks to one row before an endpoint's URLs are counted.
+    """
+    code, url = F.col("response_code"), F.col("url")
+    waiting = discovered.select("url").distinct().join(probed.select("url").distinct(), "url", "left_anti")
+    path = F.substr(url, F.instr(url, "://") + 3)
+    front = F.substr(path, F.char_length(F.substring_index(path, "/", 1)) + 1).isin("", "/")
+    urls = cleaned.groupBy("url").agg(
+        F.min(F.when(front, code)).alias("front_code"), F.max(F.coalesce(code != 404, F.lit(False)).cast("long")).alias("live"),
+        F.lit(0).cast("long").alias("unprobed"))
+    urls = urls.unionByName(waiting.select("url", F.lit(None).cast("int").alias("front_code"), F.lit(0).cast("long").alias("live"),
+                                           F.lit(1).cast("long").alias("unprobed")))
+    endpoints = web_endpoints(hosts, services).withColumns(
+        {"key_address": ascii_lower(F.col("address")), "key_port": F.col("port").cast("string")})
+    covered = url_cover_keys(urls, *urls.columns).groupBy("key_address", "key_port").agg(
+        F.min("front_code").alias("front_code"), F.sum("live").alias("live_urls"), F.sum("unprobed").alias("unprobed_urls"))
+    return endpoints.join(covered, ["key_address", "key_port"], "left").select(
+        "address", "port", "front_code", *(F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("live_urls", "unprobed_urls")))
+
+
 def stale_hosts(hosts: DataFrame, newest, days: int = 30) -> DataFrame:
     """Hosts not seen for more than ``days`` days before ``newest`` (the
     newest inventory time): candidates for a rescan or for retirement."""

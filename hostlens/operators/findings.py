@@ -9,7 +9,7 @@ lists; the plugin of a finding is the ``NSS-<id>`` reference it links to.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -261,11 +261,8 @@ def critical_host_findings(f: Findings) -> DataFrame:
 def compliance_findings(f: Findings) -> DataFrame:
     """Non-Windows hosts failing Unix compliance checks K1-K4: one single
     compliance vuln must match every pattern of a check."""
-    name, info = F.col("name"), F.col("info")
-    pairs = [(k, F.coalesce(like_all(info, pats), F.lit(False)))
-             for k, pats in COMPLIANCE_CHECKS]
-    v = f.vulns.filter(like(name, COMPLIANCE_NAME))
-    hits = v.select("host_id", F.explode(_array_of_hits(pairs)).alias("check")).distinct()
+    v = f.vulns.filter(like(F.col("name"), COMPLIANCE_NAME))
+    hits = v.select("host_id", F.explode(_failed_checks()).alias("check")).distinct()
     hosts = _host_cols(f.hosts).filter(_not_microsoft(F.col("os_name")))
     return (hits.join(hosts, hits["host_id"] == F.col("_hid"))
             .select("check", "address", "host_name", "os_name").distinct())
@@ -378,6 +375,28 @@ def _title(mapping: dict[str, str], col: str) -> Column:
                                                   for x in kv]), F.col(col)), F.lit(None))
 
 
+def _failed_checks() -> Column:
+    return _array_of_hits([(k, F.coalesce(like_all(F.col("info"), pats), F.lit(False))) for k, pats in COMPLIANCE_CHECKS])
+
+
+def reported(f: Findings) -> Findings:
+    """The vulns and links that some family of the report reads, found in one pass over each table.
+
+    The families give the same rows on this small extract as on all findings.  Plugin output
+    stays only where a family looks into it.
+    """
+    plugins = {SNMP_COMMUNITY_PLUGIN, FAILED_AUTH_PLUGIN, *COMMON_PLUGINS, *CRITICAL_SERVICE_PLUGINS,
+               *(p for _, _, ids in CRITICAL_GROUPS for p in ids)}
+    refs = f.refs.filter(F.col("name").isin(*(f"NSS-{p}" for p in sorted(plugins))))
+    links = f.vulns_refs.join(refs.select(F.col("id").alias("ref_id")), "ref_id").select("vuln_id", "ref_id").distinct()
+    told = F.coalesce((like(F.col("name"), COMPLIANCE_NAME) & (F.size(_failed_checks()) > 0))
+                      | like(F.col("info"), UNPRIVILEGED_PATTERN), F.lit(False))
+    linked = links.select(F.col("vuln_id").alias("id"), F.lit(True).alias("_linked")).distinct()
+    vulns = f.vulns.withColumn("_told", told).withColumn("info", F.when(F.col("_told"), F.col("info"))) \
+        .join(linked, "id", "left").where("_told or _linked").select(*f.vulns.columns)
+    return replace(f, vulns=vulns, refs=refs, vulns_refs=links)
+
+
 def findings_report(f: Findings) -> DataFrame:
     """Every finding family as one table ``(section, check, title, address,
     host_name, os_name, port, service, detail)``.  Each family keeps its own

@@ -202,7 +202,9 @@ def scan_summary(docs: DataFrame, name: str | None = None, folder_id: int | None
     folder id and status."""
     scans = docs_of(docs, "scan", SCAN_BODY, distinct=False).select(
         "scan_id", F.col("b.info").alias("i"))
-    one = scans.groupBy("scan_id").agg(F.max("i").alias("i"))
+    # copies of a scan can differ: a finished one replaces its running copy
+    newest = F.struct("i.scan_end", "i.scan_start", "i.status", "i.name")
+    one = scans.groupBy("scan_id").agg(F.max_by("i", newest).alias("i"))
     entries, _ = scan_list_entries(docs)
     folder = entries.groupBy(F.col("id").alias("scan_id")).agg(
         F.max("folder_id").alias("folder_id"))

@@ -4,6 +4,8 @@ DuckDB over the same tables and serve as independent test oracles."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from hostlens.operators import findings as fnd
 from hostlens.operators.refresh import refresh
 from hostlens.plans.common import banner_pack, findings_input, table
 from hostlens.session import new_work_dir
-from hostlens.sinks.snapshots import new_snapshot_path, read_snapshot_table
+from hostlens.sinks.snapshots import new_snapshot_path, read_snapshot_table, written
 
 # ------------------------------------------------------------------ oracles
 
@@ -276,7 +278,15 @@ def findings_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     inv_path = refresh_and_publish(spark, data_dir, root)
     f = findings_input(spark, data_dir, hosts=read_snapshot_table(spark, inv_path, "hosts"),
                        services=read_snapshot_table(spark, inv_path, "services"))
+    return write_report(f, root)
+
+
+def write_report(f: fnd.Findings, root: str) -> DataFrame:
+    """Write every finding family as one table under ``root``, partitioned by section, and read it back."""
+    few = fnd.reported(f)
+    few = replace(few, vulns=written(few.vulns, new_snapshot_path(root, "report-vulns")),
+                  vulns_refs=written(few.vulns_refs, new_snapshot_path(root, "report-links")))
     path = new_snapshot_path(root, "report")
-    report = fnd.findings_report(f)
+    report = fnd.findings_report(few)
     report.write.partitionBy("section").parquet(path)
-    return spark.read.schema(report.schema).parquet(path).select(*fnd.REPORT_COLUMNS)
+    return report.sparkSession.read.schema(report.schema).parquet(path).select(*fnd.REPORT_COLUMNS)

@@ -68,10 +68,10 @@ FROM ids LEFT JOIN p ON p.plugin_id = ids.plugin_id
 """
 
 SCAN_SUMMARY_SQL = """
-WITH s AS (SELECT scan_id,
-    max(json_transform(body, '{"info":{"name":"VARCHAR","status":"VARCHAR",
-        "scan_start":"BIGINT","scan_end":"BIGINT"}}').info) AS i
-  FROM scanner_docs WHERE doc_type = 'scan' GROUP BY scan_id),
+WITH d AS (SELECT scan_id, json_transform(body, '{"info":{"name":"VARCHAR","status":"VARCHAR",
+    "scan_start":"BIGINT","scan_end":"BIGINT"}}').info AS i FROM scanner_docs WHERE doc_type = 'scan'),
+s AS (SELECT scan_id, i FROM d QUALIFY 1 = row_number() OVER (PARTITION BY scan_id ORDER BY
+    i.scan_end DESC NULLS LAST, i.scan_start DESC NULLS LAST, i.status DESC NULLS LAST, i.name DESC NULLS LAST)),
 l AS (SELECT e.id AS scan_id, max(e.folder_id) AS folder_id FROM (
     SELECT unnest(json_transform(body, '{"scans":[{"id":"BIGINT","folder_id":"BIGINT"}]}').scans)
       AS e FROM scanner_docs WHERE doc_type = 'scan_list') GROUP BY e.id)
@@ -115,13 +115,7 @@ SELECT scan_id, count(DISTINCT host_id) AS hosts,
 FROM v GROUP BY scan_id
 """
 
-SCAN_STATUS_COUNTS_SQL = """
-SELECT i.status, count(*) AS scans FROM (
-  SELECT scan_id, max(json_transform(body, '{"info":{"name":"VARCHAR","status":"VARCHAR",
-      "scan_start":"BIGINT","scan_end":"BIGINT"}}').info) AS i
-  FROM scanner_docs WHERE doc_type = 'scan' GROUP BY scan_id)
-GROUP BY i.status
-"""
+SCAN_STATUS_COUNTS_SQL = f"SELECT status, count(*) AS scans FROM ({SCAN_SUMMARY_SQL}) GROUP BY status"
 
 RESULT_PLUGINS = [41028, 10079, 20007]
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hostlens.operators import web as wb
+from hostlens.operators.coverage import web_surface
 from hostlens.plans.common import table
 from hostlens.session import new_work_dir
 from hostlens.sinks.snapshots import new_snapshot_path, publish, read_snapshot_table
@@ -55,6 +56,30 @@ FROM dir_logs WHERE starts_with(line, '+')
 """
 
 
+WEB_SURFACE_REPORT_SQL = f"""
+WITH ep AS (
+  SELECT DISTINCT h.address, s.port, {_LOW.format("h.address")} AS a, CAST(s.port AS VARCHAR) AS p
+  FROM services s JOIN hosts h ON h.id = s.host_id
+  WHERE s.port IN (80, 443, 8000, 8080, 8443) AND s.state = 'open'),
+rows AS (
+  SELECT url, response_code AS code, 'result' AS kind FROM ({WEB_RESULTS_CLEANING_SQL})
+  UNION SELECT url, NULL, 'found' FROM ({DISCOVERED_URLS_SQL}) WHERE url NOT IN (SELECT url FROM web_results)),
+u AS (
+  SELECT url, code, kind, lower(regexp_extract(url, '^(.*?)://', 1)) AS scheme,
+    {_LOW.format("regexp_extract(url, '^.*?://([^/]*)', 1, 's')")} AS auth,
+    regexp_extract(url, '^.*?://[^/]*(.*)$', 1, 's') IN ('', '/') AS front
+  FROM rows WHERE strpos(url, '://') > 0),
+c AS (
+  SELECT ep.address, ep.port, u.* FROM ep JOIN u ON
+    u.auth IN (a || ':' || p, '[' || a || ']:' || p)
+    OR (u.auth IN (a, '[' || a || ']') AND (scheme, p) IN (('http', '80'), ('https', '443'))))
+SELECT ep.address, ep.port, min(code) FILTER (WHERE front AND kind = 'result') AS front_code,
+  count(DISTINCT url) FILTER (WHERE kind = 'result' AND code <> 404) AS live_urls,
+  count(DISTINCT url) FILTER (WHERE kind = 'found') AS unprobed_urls
+FROM ep LEFT JOIN c ON c.address = ep.address AND c.port = ep.port GROUP BY ep.address, ep.port
+"""
+
+
 def drop_protocol_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Web probe results without scheme/port mismatches (status 400)."""
     return wb.drop_protocol_mismatch(table(spark, data_dir, "web_results"))
@@ -88,3 +113,10 @@ def web_results_cleaning(spark: SparkSession, data_dir: str,
     root = out_dir or new_work_dir(spark, "web_results")
     path = publish(spark, new_snapshot_path(root), {"web_results": cleaned})
     return read_snapshot_table(spark, path, "web_results")
+
+
+def web_surface_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per open web endpoint: front page code, live URLs, and discovered URLs not yet probed."""
+    results = table(spark, data_dir, "web_results")
+    return web_surface(table(spark, data_dir, "hosts"), table(spark, data_dir, "services"), wb.clean_web_results(results),
+                       results, wb.discovered_urls(table(spark, data_dir, "dir_logs")))

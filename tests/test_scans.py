@@ -100,3 +100,11 @@ def test_scan_summary_filters(spark):
         ("1:05", "1970/01/01 00:01:05")]
     counts = {r.status: r.scans for r in sc.scan_status_counts(docs).collect()}
     assert counts == {"running": 1, "completed": 1}
+
+
+def test_finished_scan_replaces_its_running_copy(spark):
+    # made-up copies of one saved scan, the running one with the larger name
+    infos = [{"name": "z", "status": "running", "scan_start": 0, "scan_end": None},
+             {"name": "a", "status": "completed", "scan_start": 0, "scan_end": 60}]
+    docs = _docs(spark, [("scan", 1, None, None, None, json.dumps({"info": i})) for i in infos])
+    assert [(r.name, r.status) for r in sc.scan_summary(docs).collect()] == [("a", "completed")]
