@@ -6,8 +6,8 @@ in each language.  An unseen word is read from left to right: at each place the
 known sequence scores, shorter ones only where no longer one is known.
 
 All words and sequences of all labelled documents count.  They stay in tables that grow with
-the input.  Only the ``FREQUENT`` most frequent words are also sent to all tasks, which
-spares most words of a text the join and changes no result.
+the input.  Only the ``FREQUENT`` most frequent words and ``FREQUENT_PARTS`` sequences are also
+sent to all tasks, which spares most of a text the joins and changes no result.
 """
 
 from __future__ import annotations
@@ -27,14 +27,17 @@ from hostlens.llm.sampling import held_out
 from hostlens.llm.tables import read_table, schema_with, staged
 
 FREQUENT = 50_000
+FREQUENT_PARTS = 100_000
 LONGEST = 5
 UNDETERMINED = "und"
-_LETTERS = regex.compile(r"[\p{L}\p{M}]+")
+# longer runs, as in scripts without blanks, are read in pieces
+_LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]{0,999}")
 _FLUSH = 150_000
+_ASKED = 50_000
 
 
 def words_of(text: str | None) -> list[str]:
-    """Runs of letters in lower case."""
+    """Runs of letters, which may carry marks, in lower case."""
     return _LETTERS.findall(text.lower()) if text else []
 
 
@@ -102,8 +105,11 @@ def _decided(languages: list[str], totals: list[float], words: int) -> tuple[str
 class LanguageModel:
     """Logarithmic frequencies by language: tables ``words`` and ``parts`` of ``key`` and ``scores``."""
 
-    def __init__(self, languages: list[str], words: DataFrame, parts: DataFrame, frequent: dict[str, list[float]]):
-        self.languages, self.words, self.parts, self.frequent = languages, words, parts, frequent
+    def __init__(self, languages: list[str], words: DataFrame, parts: DataFrame):
+        self.languages, self.words, self.parts = languages, words, parts
+        self.frequent, self.frequent_parts = (
+            {r["key"]: r["scores"] for r in table.orderBy(F.desc("n"), "key").limit(n).collect()}
+            for table, n in ((words, FREQUENT), (parts, FREQUENT_PARTS)))
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language of one text and its score; ``predict_languages`` is for tables."""
@@ -144,40 +150,54 @@ def train_languages(labelled: DataFrame) -> LanguageModel:
     languages = sorted(r["lang"] for r in counts.select("lang").distinct().collect())
     parts = staged(counts.mapInArrow(_spell, "lang string, part string, n long")
                    .groupBy("lang", "part").agg(F.sum("n").alias("n")), "language-parts")
-    words = _frequencies(counts, "word", languages)
-    frequent = {r["key"]: r["scores"] for r in words.orderBy(F.desc("n"), "key").limit(FREQUENT).collect()}
-    return LanguageModel(languages, words, _frequencies(parts, "part", languages), frequent)
+    return LanguageModel(languages, _frequencies(counts, "word", languages), _frequencies(parts, "part", languages))
 
 
 def _unseen_scores(words: DataFrame, model: LanguageModel) -> DataFrame:
-    """``word`` and ``scores`` of words that the model has not learned, by their letter sequences."""
+    """``word`` and ``scores`` of words that the model has not learned, by their letter sequences.
+
+    At each place only sequences longer than the longest frequent one are looked up in the table.
+    """
     languages = len(model.languages)
+    frequent = words.sparkSession.sparkContext.broadcast(model.frequent_parts)
     words = staged(words.withColumn("_id", F.monotonically_increasing_id()), "language-unseen")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, known = [], frequent.value
+
+        def flush() -> pa.RecordBatch:
+            columns = zip(*rows, strict=True) if rows else [[]] * 4
+            out = pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+                columns, (pa.int64(), pa.int32(), pa.int32(), pa.string()), strict=True)], ["_id", "at", "size", "key"])
+            rows.clear()
+            return out
+
         for batch in batches:
             for word, number in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 marked = f" {word} "
-                rows = [(i, n) for n in range(1, LONGEST + 1) for i in range(len(marked) - n + 1)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([number] * len(rows), pa.int64()), pa.array([i for i, _ in rows], pa.int32()),
-                     pa.array([n for _, n in rows], pa.int32()), pa.array([marked[i:i + n] for i, n in rows], pa.string())],
-                    ["_id", "at", "size", "key"])
+                for i in range(len(marked)):
+                    for n in range(min(LONGEST, len(marked) - i), 0, -1):
+                        if (part := marked[i:i + n]) in known:
+                            break
+                        rows.append((number, i, n, part))
+                if len(rows) > _ASKED:
+                    yield flush()
+        yield flush()
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = frequent.value
         for batch in batches:
             scores = []
-            for found in batch.column("found").to_pylist():
-                known = {(x["at"], x["size"]): x["scores"] for x in found}
-                length = max(at + size for at, size in known)  # nothing is known beyond
-                scores.append(_spelled(length, lambda i, n, known=known: known.get((i, n)), languages))
-            yield pa.RecordBatch.from_arrays([batch.column("_id"), pa.array(scores, pa.list_(pa.float64()))],
-                                             ["_id", "scores"])
-
-    found = words.select("word", "_id").mapInArrow(cut, "_id long, at int, size int, key string") \
+            for word, found in zip(*(batch.column(c).to_pylist() for c in ("word", "found")), strict=True):
+                marked, rare = f" {word} ", {(x["at"], x["size"]): x["scores"] for x in found or []}
+                scores.append(_spelled(len(marked), lambda i, n, marked=marked, rare=rare:
+                                       known.get(marked[i:i + n]) or rare.get((i, n)), languages))
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(scores, pa.list_(pa.float64()))], ["word", "scores"])
+
+    found = words.select("word", "_id").mapInArrow(ask, "_id long, at int, size int, key string") \
         .join(model.parts.select("key", "scores"), "key") \
         .groupBy("_id").agg(F.collect_list(F.struct("at", "size", "scores")).alias("found"))
-    return words.join(found.mapInArrow(spell, "_id long, scores array<double>"), "_id").select("word", "scores")
+    return words.join(found, "_id", "left").select("word", "found").mapInArrow(spell, "word string, scores array<double>")
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
