@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 MARKER = "_PUBLISHED"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it knows it."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
@@ -46,18 +47,18 @@ def written(df: DataFrame, path: str) -> DataFrame:
 
 
 def mark_published(spark: SparkSession, path: str) -> None:
-    fs, jpath = _fs(spark, f"{path}/{MARKER}")
+    fs, jpath = filesystem(spark, f"{path}/{MARKER}")
     fs.create(jpath, False).close()
 
 
 def is_published(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, f"{path}/{MARKER}")
+    fs, jpath = filesystem(spark, f"{path}/{MARKER}")
     return bool(fs.exists(jpath))
 
 
 def latest_published(spark: SparkSession, root: str, label: str = "snapshot") -> str | None:
     """The newest published snapshot folder under ``root``, if any."""
-    fs, jroot = _fs(spark, root)
+    fs, jroot = filesystem(spark, root)
     if not fs.exists(jroot):
         return None
     names = sorted(str(st.getPath().getName()) for st in fs.listStatus(jroot)
@@ -81,14 +82,14 @@ def next_in_sequence(path: str | None, root: str, label: str = "snapshot") -> st
 
 def mark_batch(spark: SparkSession, path: str, batch: str) -> None:
     """Note in a snapshot which stream batch it has taken in."""
-    fs, jpath = _fs(spark, f"{path}/_BATCH-{batch}")
+    fs, jpath = filesystem(spark, f"{path}/_BATCH-{batch}")
     fs.create(jpath, True).close()
 
 
 def holds_batch(spark: SparkSession, path: str | None, batch: str) -> bool:
     if path is None:
         return False
-    fs, jpath = _fs(spark, f"{path}/_BATCH-{batch}")
+    fs, jpath = filesystem(spark, f"{path}/_BATCH-{batch}")
     return bool(fs.exists(jpath))
 
 

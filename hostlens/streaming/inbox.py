@@ -13,16 +13,18 @@ batch commits), and every micro-batch is folded into the current state with
 * the fold is associative and idempotent (see :mod:`hostlens.operators.merge`),
   so replays, re-delivered files, late files and any batch split give the
   same final state as a single batch job over all inputs;
-* only keys present in a batch are re-aggregated (``fold_batch``): the
-  shuffle per batch is proportional to the batch, not to the state.
+* the Nmap and Nessus states are split by address (:mod:`hostlens.sinks.parts`): a batch reads
+  and writes only the parts of its own addresses, and only keys present in the batch are
+  re-aggregated (``fold_batch``).
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +32,7 @@ from hostlens.operators import merge as mg
 from hostlens.operators.cleaning import prune_services
 from hostlens.operators.imports import nessus_inventory
 from hostlens.operators.web import clean_web_results
+from hostlens.sinks.parts import part_of, read_parts, touched_parts, write_parts
 from hostlens.sinks.snapshots import (holds_batch, latest_published, mark_batch, mark_published,
                                       next_in_sequence)
 from hostlens.sources.nessus import nessus_items
@@ -38,7 +41,7 @@ from hostlens.sources.tables import NESSUS_HOSTS, NMAP_HOSTS, NESSUS_RECORD, NMA
 
 
 MAX_FILES = 1_000
-"""Files taken into one batch; each batch publishes a whole snapshot, so few large ones are cheaper."""
+"""Files taken into one batch."""
 
 
 @dataclass(frozen=True)
@@ -83,11 +86,24 @@ def _run(stream: DataFrame, paths: StreamPaths, fold, once: bool = True):
     return query
 
 
-# -------------------------------------------------------------------- Nmap
+def _address_part() -> Column:
+    return part_of(F.xxhash64("address"))
+
+
+def _fold_state(spark: SparkSession, prev: str | None, target: str, table: str, incoming: DataFrame,
+                key: list[str], combine: Callable[[DataFrame], DataFrame]) -> list[int]:
+    """Fold a batch into the parts of the state that hold its addresses; returns these parts."""
+    incoming, path = combine(incoming), f"{target}/incoming.parquet"
+    incoming.write.mode("overwrite").parquet(path)
+    incoming = spark.read.schema(incoming.schema).parquet(path)
+    touched = touched_parts(incoming.select(_address_part().alias("part")))
+    if prev is not None:
+        incoming = mg.fold_batch(read_parts(spark, prev, table, touched), incoming, key, combine)
+    write_parts(spark, prev, target, table, incoming.withColumn("part", _address_part()), touched)
+    return touched
 
-def _service_summaries_of(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/summaries.parquet")
 
+# -------------------------------------------------------------------- Nmap
 
 def nmap_inbox(spark: SparkSession, paths: StreamPaths, hosts: DataFrame, services: DataFrame,
                fmt: str = "xml", max_files: int = MAX_FILES, once: bool = True):
@@ -105,19 +121,15 @@ def nmap_inbox(spark: SparkSession, paths: StreamPaths, hosts: DataFrame, servic
         if holds_batch(spark, prev, batch_name):  # replayed after a stop
             return
         target = next_in_sequence(prev, paths.state)
-        if prev is None:
-            base = mg.to_summaries(mg.inventory_service_observations(hosts, services))
-        else:
-            base = _service_summaries_of(spark, prev)
         obs = nmap_observations(batch, distinct_records=False)
-        incoming = mg.combine_summaries(mg.to_summaries(mg.scan_port_observations(obs)))
-        merged = (mg.combine_summaries(base.unionByName(incoming)) if prev is None
-                  else mg.fold_batch(base, incoming, mg.SERVICE_KEY, mg.combine_summaries))
-        merged.write.mode("overwrite").parquet(f"{target}/summaries.parquet")
+        incoming = mg.to_summaries(mg.scan_port_observations(obs))
+        if prev is None:
+            incoming = incoming.unionByName(mg.to_summaries(mg.inventory_service_observations(hosts, services)))
+        touched = _fold_state(spark, prev, target, "summaries", incoming, mg.SERVICE_KEY, mg.combine_summaries)
         # the refreshed view drops closed and filtered services; the merged
         # summaries themselves stay unpruned
-        view = prune_services(mg.current_services(_service_summaries_of(spark, target)))
-        view.write.mode("overwrite").parquet(f"{target}/services_view.parquet")
+        view = prune_services(mg.current_services(read_parts(spark, target, "summaries", touched)))
+        write_parts(spark, prev, target, "services_view", view.withColumn("part", _address_part()), touched)
         mark_batch(spark, target, batch_name)
         mark_published(spark, target)
 
@@ -133,7 +145,7 @@ def nmap_current_services(spark: SparkSession, state: str, hosts: DataFrame,
     if path is None:
         return mg.current_services(mg.combine_summaries(
             mg.to_summaries(mg.inventory_service_observations(hosts, services))))
-    return mg.current_services(_service_summaries_of(spark, path))
+    return mg.current_services(read_parts(spark, path, "summaries"))
 
 
 # ------------------------------------------------------------------ Nessus
@@ -188,12 +200,9 @@ def nessus_inbox(spark: SparkSession, paths: StreamPaths, fmt: str = "xml",
         if holds_batch(spark, prev, batch_name):  # replayed after a stop
             return
         target = next_in_sequence(prev, paths.state)
-        incoming = combine_findings(finding_summaries(nessus_items(batch, distinct_records=False)))
-        if prev is not None:
-            incoming = mg.fold_batch(spark.read.parquet(f"{prev}/findings.parquet"), incoming,
-                                     FINDING_KEY, combine_findings)
-        incoming.write.mode("overwrite").parquet(f"{target}/findings.parquet")
-        state = spark.read.parquet(f"{target}/findings.parquet")
+        incoming = finding_summaries(nessus_items(batch, distinct_records=False))
+        touched = _fold_state(spark, prev, target, "findings", incoming, FINDING_KEY, combine_findings)
+        state = read_parts(spark, target, "findings", touched)
         items = state.select(*FINDING_KEY, F.col("okey.t").alias("scan_end"),
                              F.col("okey.f").alias("file_name"), "v.plugin_name", "v.info",
                              "v.refs", F.lit(None).cast("string").alias("fqdn"),
@@ -201,8 +210,11 @@ def nessus_inbox(spark: SparkSession, paths: StreamPaths, fmt: str = "xml",
                              F.lit("Unknown").alias("os_name"),
                              F.lit(None).cast("string").alias("svc_name"))
         inv = nessus_inventory(items)
-        inv["vulns"].write.mode("overwrite").parquet(f"{target}/vulns.parquet")
-        inv["vulns_refs"].write.mode("overwrite").parquet(f"{target}/vulns_refs.parquet")
+        # a host's id is the hash of its address
+        vulns = inv["vulns"].withColumn("part", part_of(F.col("host_id")))
+        write_parts(spark, prev, target, "vulns", vulns, touched)
+        links = inv["vulns_refs"].join(vulns.select(F.col("id").alias("vuln_id"), "part"), "vuln_id")
+        write_parts(spark, prev, target, "vulns_refs", links, touched)
         mark_batch(spark, target, batch_name)
         mark_published(spark, target)
 
@@ -218,7 +230,7 @@ def nessus_current_findings(spark: SparkSession, state: str) -> DataFrame:
     if path is None:
         empty = spark.createDataFrame([], NESSUS_HOSTS)
         return current_findings(combine_findings(finding_summaries(nessus_items(empty))))
-    return current_findings(spark.read.parquet(f"{path}/findings.parquet"))
+    return current_findings(read_parts(spark, path, "findings"))
 
 
 # ------------------------------------------------------------- web results
@@ -244,7 +256,7 @@ def web_results_inbox(spark: SparkSession, paths: StreamPaths, fmt: str = "parqu
         (batch.withColumn("_src", F.col("_metadata.file_name"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_src").parquet(raw_dir))
-        rows = spark.read.parquet(raw_dir).select(*WEB_RESULT_FILES.fieldNames())
+        rows = spark.read.schema(WEB_RESULT_FILES).parquet(raw_dir)
         clean_web_results(rows).write.mode("overwrite").parquet(f"{target}/web_results.parquet")
         mark_published(spark, target)
 

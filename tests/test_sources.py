@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from hostlens.sources.nessus import read_nessus_xml, nessus_items
@@ -107,6 +108,40 @@ def test_nmap_xml_inbox_stream_with_restart_and_late_file(spark):
     assert now == {"10.0.0.47", "10.0.0.99"}
 
 
+@pytest.mark.parametrize("table", ["nmap_hosts", "nessus_hosts"])
+def test_a_batch_writes_only_the_parts_of_its_addresses(spark, tmp_path, table):
+    from conftest import data_root
+    from hostlens.sinks.parts import manifest_of, read_parts
+    from hostlens.sinks.snapshots import latest_published
+    from hostlens.sources.tables import read_table
+
+    paths = ib.StreamPaths(*(str(tmp_path / x) for x in ("in", "state", "checkpoint")))
+    records = read_table(spark, str(data_root() / "odd"), table)
+    few = records.orderBy("file_time", F.xxhash64(*records.columns)).limit(3)
+    empty = spark.createDataFrame([], HOSTS), spark.createDataFrame([], SERVICES)
+    name, run, current = {
+        "nmap_hosts": ("summaries", lambda p: ib.nmap_inbox(spark, p, *empty, fmt="parquet"),
+                       lambda p: ib.nmap_current_services(spark, p.state, *empty)),
+        "nessus_hosts": ("findings", lambda p: ib.nessus_inbox(spark, p, fmt="parquet"),
+                         lambda p: ib.nessus_current_findings(spark, p.state))}[table]
+    files = []
+    for delivery in (records, few, few.limit(0)):
+        delivery.write.mode("append").parquet(paths.inbox)
+        run(paths)
+        files.append(set(read_parts(spark, latest_published(spark, paths.state), name).inputFiles()))
+    parts = manifest_of(spark, latest_published(spark, paths.state))[name]["parts"]
+    rewritten = {p for p, snapshot in parts.items() if not snapshot.endswith("-000000000000")}
+    assert 0 < len(rewritten) <= 3 < len(parts)
+    assert {f.split("part=")[1].split("/")[0] for f in files[1] - files[0]} == rewritten
+    assert files[2] == files[1]
+
+    # repeated records and an empty delivery leave the state of a single batch
+    whole = ib.StreamPaths(*(str(tmp_path / "whole" / x) for x in ("in", "state", "checkpoint")))
+    records.write.parquet(whole.inbox)
+    run(whole)
+    assert sorted(map(str, current(paths).collect())) == sorted(map(str, current(whole).collect()))
+
+
 def test_read_pages_and_missing_folder(spark, tmp_path):
     from hostlens.sources.files import read_pages
     # made-up saved page sources for the test
