@@ -303,3 +303,9 @@ def test_warc_skips_rejected_content():
     rows = list(warc.read_records(stream, [lambda row: row["record_type"] == "resource"], True))
     assert [(r["record_type"], r["payload"]) for r in rows] == [("resource", b"hello")]
     assert re.fullmatch("u:1", rows[0]["record_id"])
+
+
+def test_words_need_a_letter_and_stay_short():
+    assert language.words_of("́̂ 12 !") == [] == language.words_of(None)
+    assert language.words_of("Café x") == ["café", "x"]
+    assert [len(w) for w in language.words_of("a" * 2500)] == [1000, 1000, 500]
