@@ -17,7 +17,7 @@ import importlib
 import inspect
 import sys
 
-AREAS = ["cleaning", "coverage", "exposure", "findings", "fingerprints", "imports", "remediation",
+AREAS = ["assessment", "cleaning", "coverage", "exposure", "findings", "fingerprints", "imports", "remediation",
          "scans", "search", "web"]
 
 
