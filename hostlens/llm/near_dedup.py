@@ -13,16 +13,19 @@
    with itself and with the hub: agreements are counted first, and what reaches the match
    threshold is confirmed on the full shingle sets.  Only a spanning forest of the links
    leaves the task.
-4. In groups of more than one block, classes that are not yet connected to their hub are
-   compared with all other blocks in the same way, so that no link is lost.  What already
-   hangs together needs no further comparison: most members of a large group of copies do.
-
-No step pairs up all members of a large group, and no group has to fit into one task.
+4. Groups of more than one block may hide links between their blocks.  Where such a group
+   holds classes that are not connected to its hub, its classes are posted under their
+   rarest shingles, by as many as two similar sets must share one of.  Only classes that
+   meet there and are not yet connected are compared, again in blocks.  Texts that merely
+   share a long passage differ in their rarest shingles and never meet.
+
+No group has to fit into one task, and no step pairs up a group's members because of a
+passage they share, unless it makes up three quarters of their texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -75,21 +78,29 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "n_shingles", "set1", "set2", "signature"])
 
 
+def _frequencies(common: dict[int, int], slots: int) -> Callable[[np.ndarray], np.ndarray]:
+    """How often values occur, by their slot; 0 for all but the common ones."""
+    heavy = np.array(sorted(common), np.int64)
+    weight = np.array([common[x] for x in heavy], np.int64)
+
+    def frequency(values: np.ndarray) -> np.ndarray:
+        if not len(heavy):
+            return np.zeros(values.shape, np.int64)
+        slot = (values % np.uint64(slots)).astype(np.int64)
+        at = np.minimum(np.searchsorted(heavy, slot), len(heavy) - 1)
+        return np.where(heavy[at] == slot, weight[at], 0)
+    return frequency
+
+
 def _post(common: dict[int, int], slots: int):
     """Post each class under its coordinate-value pairs; the rarest ones lead."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        heavy = np.array(sorted(common), np.int64)
-        weight = np.array([common[x] for x in heavy], np.int64)
+        frequency = _frequencies(common, slots)
         for batch in batches:
             if not batch.num_rows:
                 continue
             tokens = _tokens(batch.column("signature"))
-            size = np.zeros(tokens.shape, np.int64)
-            if len(heavy):
-                slot = (tokens % np.uint64(slots)).astype(np.int64)
-                at = np.minimum(np.searchsorted(heavy, slot), len(heavy) - 1)
-                size = np.where(heavy[at] == slot, weight[at], 0)
-            order = np.lexsort((tokens, size), axis=1)
+            order = np.lexsort((tokens, frequency(tokens)), axis=1)
             repeat = np.repeat(np.arange(batch.num_rows), COORDINATES)
             lead = np.tile(np.arange(COORDINATES) <= COORDINATES - MATCHES, batch.num_rows)
             yield pa.RecordBatch.from_arrays(
@@ -104,21 +115,50 @@ def _tokens(signatures: pa.Array) -> np.ndarray:
     return mixed(values + _SEEDS)
 
 
-def _count_slots(slots: int):
+def _hashes(sets: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(sets.to_pylist()), np.uint64)
+
+
+def _post_rarest(common: dict[int, int], slots: int):
+    """Post each class under its rarest shingles.
+
+    Of two similar sets, the longer one shares at least ``PERCENT`` of its shingles and the
+    shorter one more, so both hold their rarest common shingle within these beginnings.
+    ``short`` marks the beginning that is enough for the shorter set.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequency = _frequencies(common, slots)
+        for batch in batches:
+            posted, marks = [np.empty(0, np.uint64)], [np.empty(0, bool)]
+            for row in batch.column("shingles"):
+                hashes = np.frombuffer(row.as_py(), np.uint64)
+                n = len(hashes)
+                lead = n + 1 + (-PERCENT * n // 100)
+                posted.append(hashes[np.lexsort((hashes, frequency(hashes)))[:lead]])
+                marks.append(np.arange(lead) <= n + (-2 * PERCENT * n // (100 + PERCENT)))
+            repeat = pa.array(np.repeat(np.arange(batch.num_rows), [len(x) for x in posted[1:]]), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(posted).view(np.int64)), batch.column("class").take(repeat),
+                 batch.column("part").take(repeat), pa.array(np.concatenate(marks))],
+                ["token", "class", "part", "short"])
+    return run
+
+
+def _count_slots(slots: int, values: Callable[[pa.Array], np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(slots, np.int64)
         for batch in batches:
             if batch.num_rows:
-                found = (_tokens(batch.column(0)).ravel() % np.uint64(slots)).astype(np.int64)
+                found = (values(batch.column(0)).ravel() % np.uint64(slots)).astype(np.int64)
                 counts += np.bincount(found, minlength=slots)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
     return run
 
 
-def _common_slots(classes: DataFrame) -> dict[int, int]:
+def _common_slots(column: DataFrame, values: Callable[[pa.Array], np.ndarray]) -> dict[int, int]:
     """How often the commonest values occur, by slot: at most 65,536 entries at any input size."""
-    counts = classes.select("signature").mapInArrow(_count_slots(COMMON_SLOTS), "slot long, n long") \
+    counts = column.mapInArrow(_count_slots(COMMON_SLOTS, values), "slot long, n long") \
         .groupBy("slot").agg(F.sum("n").alias("n"))
     rows = counts.where("n >= 64").orderBy(F.desc("n"), "slot").limit(1 << 16).collect()
     return {r["slot"]: r["n"] for r in rows}
@@ -205,7 +245,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.first("signature").alias("signature")), "near-classes")
 
     postings = staged(classes.select("class", "signature").mapInArrow(
-        _post(_common_slots(classes), COMMON_SLOTS), "token long, class long, lead boolean"), "near-postings")
+        _post(_common_slots(classes.select("signature"), _tokens), COMMON_SLOTS), "token long, class long, lead boolean"), "near-postings")
     shared = staged(postings.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
                     .select("token"), "near-shared")
     held = staged(maybe_in(postings, F.col("token"), shared, F.col("token"), 1 << 20)
@@ -250,28 +290,51 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def _late_links(members: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
-    """In groups of several blocks, compare what is not connected to the hub with all blocks."""
+    """Links between the blocks of large groups, for classes that share a rare shingle."""
     if members.isEmpty():
         return links.limit(0)
     found = staged(connected_components(links), "near-components")
-    part = F.coalesce(F.col("component"), F.col("class"))
-    members = members.join(found, members["class"] == found["node"], "left").select(
-        "hub", "class", "blocks", "block", part.alias("part"))
+    part = F.coalesce(F.col("component"), F.col("class")).alias("part")
+    members = members.join(found, members["class"] == found["node"], "left").select("hub", "class", part)
     hub_parts = found.select(F.col("node").alias("hub"), F.col("component").alias("hub_part"))
     members = staged(members.join(hub_parts, "hub", "left").withColumn(
-        "ask", F.col("part") != F.coalesce("hub_part", "hub")).drop("hub_part"), "near-parts")
-    asking = members.where("ask")
-    rows = asking.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("askers"))
-    rows = staged(rows, "near-askers")
-    asker = F.pmod(F.xxhash64("class", F.lit(1)), F.col("askers")).cast("int")
+        "apart", F.col("part") != F.coalesce("hub_part", "hub")), "near-parts")
+    unsettled = members.where("apart").select("hub").distinct()
+    late = staged(members.join(unsettled, "hub", "left_semi").select("class", "part").distinct(), "near-late")
+    if late.isEmpty():
+        return links.limit(0)
+    sets = staged(maybe_in(sets, F.col("class"), late, F.col("class")).join(late, "class"), "near-late-sets")
+
+    common = _common_slots(sets.select("shingles"), _hashes)
+    posted = staged(sets.select("class", "part", "shingles").mapInArrow(
+        _post_rarest(common, COMMON_SLOTS), "token long, class long, part long, short boolean"), "near-rarest")
+    # what hangs together already, or holds no set short enough, needs no comparison
+    hubs = staged(posted.groupBy("token").agg(
+        F.min("class").alias("hub"), F.min("part").alias("low"), F.max("part").alias("high"),
+        F.max("short").alias("short")).where("low < high and short").select("token", "hub"), "near-rare-hubs")
+    members = staged(posted.join(hubs, "token").groupBy("hub", "class").agg(
+        F.first("part").alias("part"), F.max("short").alias("short")), "near-rare-members")
+
+    # every missing link has a shorter end, and an end outside the largest part: the fewer of them ask
+    parts = members.groupBy("hub", "part").agg(F.count(F.lit(1)).alias("n"), F.count_if("short").alias("shorts"))
+    rows = parts.groupBy("hub").agg(F.sum("n").alias("n"), F.sum("shorts").alias("shorts"),
+                                    F.max(F.struct("n", "part")).alias("main"))
+    others = F.col("n") - F.col("main.n")
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    rows = staged(rows.select("hub", F.col("main.part").alias("main"), (F.col("shorts") < others).alias("by_short"),
+                              blocks(F.col("n")).alias("blocks"),
+                              blocks(F.least("shorts", others)).alias("askers")), "near-askers")
+    members = members.join(rows, "hub").withColumn(
+        "ask", F.when(F.col("by_short"), F.col("short")).otherwise(F.col("part") != F.col("main")))
+    slot = lambda seed, n: F.pmod(F.xxhash64("class", F.lit(seed)), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    asked = members.join(rows, "hub").select("hub", "class", "part", F.lit(False).alias("ask"),
-                                             "block", every("askers").alias("asker"))
-    askers = asking.join(rows, "hub").select("hub", "class", "part", F.lit(True).alias("ask"),
-                                             every("blocks").alias("block"), asker.alias("asker"))
+    asked = members.select("hub", "class", "part", F.lit(False).alias("ask"),
+                           slot(0, "blocks").alias("block"), every("askers").alias("asker"))
+    askers = members.where("ask").select("hub", "class", "part", "ask",
+                                         every("blocks").alias("block"), slot(1, "askers").alias("asker"))
     both = asked.union(askers).groupBy("hub", "block", "asker", "class").agg(
         F.first("part").alias("part"), F.max("ask").alias("ask"))
-    return staged(_links(both, sets, ["hub", "block", "asker"]), "near-links")
+    return staged(_links(both, sets.drop("part"), ["hub", "block", "asker"]), "near-links")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

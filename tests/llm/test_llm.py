@@ -68,6 +68,27 @@ def test_near_duplicates_equal_all_pairs(spark, odd_docs, no_docs):
     assert near_dedup.near_duplicates(no_docs).count() == 0
 
 
+def test_texts_that_share_a_long_passage_are_not_paired_up(spark, monkeypatch):
+    rng = random.Random(3)
+    passage = words(rng, 70)
+    texts = [f"{passage} {words(rng, 50)}" for _ in range(600)]
+    texts += [f"{text} {words(rng, 3)}" for text in texts[:40]]
+    compared = []
+
+    def staged(df, label):
+        out = near_dedup_staged(df, label)
+        if label == "near-rare-members":
+            compared.append(out.count())
+        return out
+
+    near_dedup_staged = near_dedup.staged
+    monkeypatch.setattr(near_dedup, "staged", staged)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(docs).collect()}
+    assert got == {i: i - 600 if i >= 600 else i for i in range(640)}
+    assert compared and max(compared) <= 80  # only the copies meet again
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     rows = components.connected_components(chain).collect()
