@@ -222,9 +222,9 @@ def _compare(table: pa.Table) -> pa.Table:
                      "b": pa.array([int(ids[b]) for _, b in forest], pa.int64())})
 
 
-def _links(members: DataFrame, sets: DataFrame, keys: list[str]) -> DataFrame:
-    """Compare the members of each block: columns ``keys``, class, part, ask."""
-    return members.join(sets, "class").groupBy(*keys).applyInArrow(_compare, "a long, b long")
+def _links(members: DataFrame, keys: list[str]) -> DataFrame:
+    """Compare the members of each block: columns ``keys``, class, part, ask, signature, shingles."""
+    return members.groupBy(*keys).applyInArrow(_compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -265,19 +265,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     block = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int").alias("block")
     members = staged(members.join(sizes, "hub").select("hub", "class", "blocks", block), "near-blocks")
 
-    wanted = staged(classes.select("class", "set1", "signature")
-                    .join(members.select("class").distinct(), "class"), "near-wanted")
+    # each set carries its few places along, so it is shuffled once to its blocks; hubs follow below
+    place = F.when((F.col("class") != F.col("hub")) | (F.col("blocks") == 1), F.struct("hub", "block"))
+    places = members.groupBy("class").agg(F.collect_list(place).alias("places"))
+    wanted = staged(maybe_in(classes.select("class", "set1", "signature"), F.col("class"), members, F.col("class"),
+                             1 << 20).join(places, "class"), "near-wanted")
     sets = maybe_in(docs.select("doc_id", "text"), F.col("doc_id"), wanted, F.col("class"), 1 << 20) \
         .mapInArrow(_shingles, "class long, set1 long, shingles binary")
     # rows that share a doc_id may differ in text: the set must be that of the class
     sets = staged(sets.join(wanted, ["class", "set1"]).dropDuplicates(["class", "set1"])
-                  .select("class", "signature", "shingles"), "near-sets")
+                  .select("class", "signature", "shingles", "places"), "near-sets")
 
+    placed = sets.select("class", "signature", "shingles", F.inline("places"))
+    sets = sets.drop("places")
     hub_rows = sizes.where("blocks > 1").select(
-        "hub", F.col("hub").alias("class"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    first = members.select("hub", "class", "block").union(hub_rows).distinct() \
-        .withColumns({"part": F.col("class"), "ask": F.lit(True)})
-    links = staged(_links(first, sets, ["hub", "block"]), "near-links")
+        F.col("hub").alias("class"), "hub", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    hub_sets = maybe_in(sets, F.col("class"), hub_rows, F.col("class")).join(hub_rows, "class")
+    first = placed.unionByName(hub_sets).withColumns({"part": F.col("class"), "ask": F.lit(True)})
+    links = staged(_links(first, ["hub", "block"]), "near-links")
     links = links.union(_late_links(members.where("blocks > 1"), links, sets))
     found = staged(connected_components(links), "near-components")
 
@@ -334,7 +339,7 @@ def _late_links(members: DataFrame, links: DataFrame, sets: DataFrame) -> DataFr
                                          every("blocks").alias("block"), slot(1, "askers").alias("asker"))
     both = asked.union(askers).groupBy("hub", "block", "asker", "class").agg(
         F.first("part").alias("part"), F.max("ask").alias("ask"))
-    return staged(_links(both, sets.drop("part"), ["hub", "block", "asker"]), "near-links")
+    return staged(_links(both.join(sets.drop("part"), "class"), ["hub", "block", "asker"]), "near-links")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
