@@ -6,7 +6,7 @@ around each hit then say whether it is quoted or reported, or meant: hits in quo
 marks and hits whose context is typical of clean labelled documents count separately.  A
 logistic regression turns the sums into a probability.
 
-The lexicon and the regression are fitted on at most ``LABELLED`` documents, so the model
+The lexicon and the regression are fitted on about ``LABELLED`` documents at most, so the model
 stays small; scoring is one pass over all documents without a shuffle.
 """
 
@@ -165,12 +165,15 @@ def _fit(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
 def train_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Learn from ``doc_id``, ``text`` and ``toxic`` (0 or 1); other rows are ignored.
 
-    At most ``LABELLED`` documents are used, those with the smallest hash of their id.
+    Of more than ``LABELLED`` documents, about that many are used, drawn by a hash of their id.
     With one kind of label only, every score is 0.
     """
-    sample = staged(labelled.where("text is not null and toxic in (0, 1)").orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(LABELLED).select("text", F.col("toxic").cast("int").alias("toxic")),
-        "toxic-sample").repartition(64)
+    labelled = labelled.where("text is not null and toxic in (0, 1)")
+    share = min(1.0, LABELLED / max(1, labelled.count()))
+    # each task draws its own rows: no text passes through a common one
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < int(share * (1 << 40))
+    sample = staged(labelled.where(drawn).select("text", F.col("toxic").cast("int").alias("toxic")),
+                    "toxic-sample").repartition(64)
     terms = _learn_terms(sample)
     if not terms:
         return ToxicityModel({})
