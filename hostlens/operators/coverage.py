@@ -7,6 +7,8 @@ compare as exact text.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,8 +42,11 @@ def port_backlog(hosts: DataFrame, services: DataFrame,
 
 def smb_backlog(services: DataFrame) -> DataFrame:
     """Hosts whose SMB or NetBIOS ports still wait for a banner (``''``)."""
-    return (services.filter(F.col("port").isin(*SMB_PORTS) & (F.col("info") == ""))
-            .select("host_id").distinct())
+    return _pending_smb(services).select("host_id").distinct()
+
+
+def _pending_smb(services: DataFrame) -> DataFrame:
+    return services.filter(F.col("port").isin(*SMB_PORTS) & (F.col("info") == ""))
 
 
 def _pending_tcp(hosts: DataFrame, services: DataFrame) -> DataFrame:
@@ -144,6 +149,25 @@ def web_probe_gaps(hosts: DataFrame, services: DataFrame, results: DataFrame) ->
     return ep.join(url_cover_keys(results), ["key_address", "key_port"], "left_anti").select("address", "port")
 
 
+def scan_tasks(hosts: DataFrame, services: DataFrame, probed: DataFrame, not_found: DataFrame) -> DataFrame:
+    """Everything the next scan round has to do, one row per task: ``phase``, ``address``, ``port``, ``url``.
+
+    Phases: ``ports`` (full port scan of an address), ``windows`` and ``banners`` (ports that wait
+    for a banner), ``web`` (endpoints without a probe) and ``directories`` (URLs in ``not_found``,
+    to be searched).  ``probed`` holds every web probe made.  Values a phase does not need are NULL.
+    """
+    phases = {"ports": port_backlog(hosts, services),
+              "windows": _with_address(_pending_smb(services).select("host_id", "port"), hosts).select("address", "port"),
+              "banners": _pending_tcp(hosts, services).select("address", "port"),
+              "web": web_probe_gaps(hosts, services, probed),
+              "directories": not_found.select("url")}
+    columns = {"address": "string", "port": "int", "url": "string"}
+    parts = [df.distinct().select(F.lit(phase).alias("phase"), *(
+        (F.col(c) if c in df.columns else F.lit(None)).cast(kind).alias(c) for c, kind in columns.items()))
+        for phase, df in phases.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def web_surface(hosts: DataFrame, services: DataFrame, cleaned: DataFrame, probed: DataFrame,
                 discovered: DataFrame) -> DataFrame:
     """Per open web endpoint: what its front page answered, how many live URLs it has, and how

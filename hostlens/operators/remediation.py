@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from hostlens.sources.nessus import record_address, record_end
 
 
+def address_scans(hosts: DataFrame) -> DataFrame:
+    """One row per address and file, timed by the latest of its records: one scan of the address."""
+    return hosts.groupBy("address", "file_name").agg(F.max("scan_end").alias("scan_end"))
+
+
 def finding_lifecycle(records: DataFrame) -> DataFrame:
     """Per address and plugin, the first and last scan that reported it, and whether and
     when it was fixed.
@@ -18,8 +23,7 @@ def finding_lifecycle(records: DataFrame) -> DataFrame:
     """
     hosts = records.select(record_address().alias("address"), "file_name", record_end().alias("scan_end"),
                            F.array_distinct("ReportItem._pluginID").alias("plugins"))
-    scans = hosts.groupBy("address", "file_name").agg(F.max("scan_end").alias("scan_end")) \
-        .select("address", "file_name", F.struct("scan_end", "file_name").alias("scan"))
+    scans = address_scans(hosts).select("address", "file_name", F.struct("scan_end", "file_name").alias("scan"))
     # one row per address and file, so even a much-scanned address has a short history
     scans = scans.withColumn("next", F.lead("scan").over(Window.partitionBy("address").orderBy("scan")))
     reports = hosts.select("address", "file_name", F.explode("plugins").alias("plugin_id")) \
@@ -33,6 +37,47 @@ def finding_lifecycle(records: DataFrame) -> DataFrame:
         F.col("last.next").isNull().alias("still_reported"), F.col("last.next.scan_end").alias("fixed_at"))
 
 
+def remediation_trend(records: DataFrame) -> DataFrame:
+    """Per month (UTC) and severity: findings that appeared, were fixed, and stayed open.
+
+    A finding is a plugin on an address, as severe as its most severe item.  Each scan of an
+    address is compared with the one before: what only the later one reports is found, what
+    only the earlier one reports is fixed.  A finding that returns is found again.  Scans
+    without a time are left out.  Every month with a scan has a row for every severity.
+    """
+    hosts = records.select(record_address().alias("address"), "file_name", record_end().alias("scan_end"), "ReportItem")
+    # whole days since 1970 are UTC days, whatever the session's time zone
+    month = F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds("scan_end") / 86400).cast("int")), "month")
+    in_turn = Window.partitionBy("address").orderBy("scan_end", "file_name")
+    scans = address_scans(hosts).where("scan_end is not null").withColumn("month", month).select(
+        "address", "file_name", "month", F.row_number().over(in_turn).alias("n"),
+        F.lead("month").over(in_turn).alias("next_month"))
+    reports = hosts.select("address", "file_name", F.explode("ReportItem").alias("item")) \
+        .groupBy("address", "file_name", F.col("item._pluginID").alias("plugin_id")) \
+        .agg(F.max("item._severity").alias("severity")).where("plugin_id is not null").join(scans, ["address", "file_name"])
+
+    finding = Window.partitionBy("address", "plugin_id")
+    found = ~F.lag("n").over(finding.orderBy("n")).eqNullSafe(F.col("n") - 1)
+    fixed = ~F.lead("n").over(finding.orderBy("n")).eqNullSafe(F.col("n") + 1)
+    none = F.lit(0).cast("long")
+    changes = reports.select("month", "next_month", F.max("severity").over(finding).alias("severity"),
+                             found.cast("long").alias("found"), fixed.cast("long").alias("fixed")) \
+        .select("severity", F.inline(F.array(F.struct("month", "found", none.alias("fixed")),
+                                             F.struct(F.col("next_month").alias("month"), none.alias("found"), "fixed")))) \
+        .where("month is not null").groupBy("month", "severity").agg(F.sum("found").alias("found"), F.sum("fixed").alias("fixed"))
+
+    # a few months and severities: gathered in one row, then spread to all their pairs
+    level = F.struct("severity")
+    axes = changes.select(F.lit(None).cast("date").alias("month"), level.alias("level")).unionByName(
+        scans.select("month").distinct(), allowMissingColumns=True)
+    grid = axes.agg(F.collect_set("month").alias("months"), F.collect_set("level").alias("levels")) \
+        .select(F.explode("months").alias("month"), "levels").select("month", F.inline("levels"))
+    counts = changes.unionByName(grid.withColumns({"found": none, "fixed": none})) \
+        .groupBy("month", "severity").agg(F.sum("found").alias("found"), F.sum("fixed").alias("fixed"))
+    so_far = Window.partitionBy("severity").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return counts.withColumn("open", F.sum(F.col("found") - F.col("fixed")).over(so_far))
+
+
 def compliance_scorecard(records: DataFrame) -> DataFrame:
     """Per compliance check, the addresses that pass, fail or give another result.
 

@@ -195,16 +195,20 @@ def scan_list_entries(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return scans, folders
 
 
+def scan_infos(docs: DataFrame) -> DataFrame:
+    """``(scan_id, i)``: name, status, start and end of every saved scan."""
+    scans = docs_of(docs, "scan", SCAN_BODY, distinct=False).select("scan_id", F.col("b.info").alias("i"))
+    # copies of a scan can differ: a finished one replaces its running copy
+    newest = F.struct("i.scan_end", "i.scan_start", "i.status", "i.name")
+    return scans.groupBy("scan_id").agg(F.max_by("i", newest).alias("i"))
+
+
 def scan_summary(docs: DataFrame, name: str | None = None, folder_id: int | None = None,
                  status: str | None = None) -> DataFrame:
     """Saved scans with status, folder, start, end and duration in the
     console's display format (UTC), optionally filtered by exact name,
     folder id and status."""
-    scans = docs_of(docs, "scan", SCAN_BODY, distinct=False).select(
-        "scan_id", F.col("b.info").alias("i"))
-    # copies of a scan can differ: a finished one replaces its running copy
-    newest = F.struct("i.scan_end", "i.scan_start", "i.status", "i.name")
-    one = scans.groupBy("scan_id").agg(F.max_by("i", newest).alias("i"))
+    one = scan_infos(docs)
     entries, _ = scan_list_entries(docs)
     folder = entries.groupBy(F.col("id").alias("scan_id")).agg(
         F.max("folder_id").alias("folder_id"))
@@ -248,6 +252,37 @@ def export_folders(docs: DataFrame, include_trash: bool = False) -> DataFrame:
     return folders.filter(wanted & F.col("name").isNotNull()).select("name").distinct()
 
 
+def saved_findings(docs: DataFrame) -> DataFrame:
+    """Findings of all completed scans outside the trash: one row per scan, address and plugin.
+
+    An address is the host name the scanner lists.  Of several entries the most severe counts.
+    ``outputs`` are the plugin's distinct texts for the host, in order.
+    """
+    key = ["scan_id", "host_id", "plugin_id"]
+    hosts = scan_host_list(docs).join(export_manifest(docs).select("scan_id").distinct(), "scan_id", "left_semi")
+    found = docs_of(docs, "host", HOST_BODY, distinct=False).select(
+        "scan_id", "host_id", F.explode("b.vulnerabilities").alias("v")).select("scan_id", "host_id", "v.*") \
+        .where("plugin_id is not null").groupBy(*key).agg(F.max(F.struct("severity", "plugin_name")).alias("v"))
+    texts = docs_of(docs, "output", OUTPUT_BODY, distinct=False).select(
+        *key, F.explode("b.outputs.plugin_output").alias("text")) \
+        .groupBy(*key).agg(F.array_sort(F.collect_set("text")).alias("outputs"))
+    ends = scan_infos(docs).select("scan_id", F.timestamp_seconds("i.scan_end").alias("scan_end"))
+    return found.join(hosts, ["scan_id", "host_id"]).join(texts, key, "left").join(ends, "scan_id", "left").select(
+        "scan_id", F.col("hostname").alias("address"), "plugin_id", "v.plugin_name", "v.severity",
+        _empty(F.col("outputs"), "array<string>").alias("outputs"), "scan_end")
+
+
+def saved_finding_items(findings: DataFrame) -> DataFrame:
+    """Saved findings as Nessus items; they name no port, so all belong to the host."""
+    unknown = F.lit(None).cast("string")
+    return findings.where("address is not null").select(
+        F.col("scan_id").cast("string").alias("file_name"), "scan_end", "address", unknown.alias("fqdn"),
+        F.lit("Unknown").alias("os_name"), F.lit(0).alias("port"), F.lit("tcp").alias("proto"), "plugin_id", "plugin_name",
+        "severity", unknown.alias("compliance_check"), F.array_join("outputs", "\n").alias("info"),
+        F.array(F.concat(F.lit("NSS-"), F.col("plugin_id").cast("string"))).alias("refs"),
+        unknown.alias("mac"), unknown.alias("svc_name"))
+
+
 SEVERITY_LEVELS = ["info", "low", "medium", "high", "critical"]
 """Scanner severity 0..4, in order."""
 

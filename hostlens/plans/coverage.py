@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hostlens.operators import coverage as cv
+from hostlens.operators.web import clean_web_results, not_found_bases
+from hostlens.plans.cleaning import refresh_and_publish
 from hostlens.plans.common import table
+from hostlens.session import new_work_dir
+from hostlens.sinks.snapshots import new_snapshot_path, read_snapshot_table
 
 PORT_BACKLOG_SQL = """
 SELECT DISTINCT address FROM hosts WHERE info IS NULL AND os_name LIKE '%Unknown%'
@@ -115,3 +119,20 @@ def web_probe_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open web endpoints with no probe result yet."""
     return cv.web_probe_gaps(table(spark, data_dir, "hosts"), table(spark, data_dir, "services"),
                              table(spark, data_dir, "web_results"))
+
+
+def next_scan_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refresh the inventory, then list every port scan, Windows probe, banner request, web probe
+    and directory search still to do.
+
+    Under ``out_dir`` the job leaves the refreshed inventory and one target list per phase.  An
+    error in a rule file stops it before anything is written.
+    """
+    root = out_dir or new_work_dir(spark, "scan-plan")
+    inventory = refresh_and_publish(spark, data_dir, root)
+    results = table(spark, data_dir, "web_results")
+    tasks = cv.scan_tasks(read_snapshot_table(spark, inventory, "hosts"), read_snapshot_table(spark, inventory, "services"),
+                          results, not_found_bases(clean_web_results(results)))
+    path = new_snapshot_path(root, "targets")
+    tasks.write.partitionBy("phase").parquet(path)
+    return spark.read.schema(tasks.schema).parquet(path).select(*tasks.columns)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostlens.operators import scans as sc
+from hostlens.operators.imports import nessus_inventory
 from hostlens.plans.common import table
 from hostlens.session import new_work_dir
+from hostlens.sinks.snapshots import new_snapshot_path, publish, written
 
 _HOSTS_T = '[{"host_id":"BIGINT","hostname":"VARCHAR"}]'
 
@@ -115,6 +117,31 @@ SELECT scan_id, count(DISTINCT host_id) AS hosts,
 FROM v GROUP BY scan_id
 """
 
+SAVED_SCANS_IMPORT_SQL = f"""
+WITH h AS (
+  SELECT * FROM ({SCAN_HOST_LIST_SQL}) WHERE scan_id IN (SELECT scan_id FROM ({SCAN_EXPORT_MANIFEST_SQL}))),
+v AS (
+  SELECT scan_id, host_id, unnest(json_transform(body, '{{"vulnerabilities":[{{"plugin_id":"BIGINT",
+    "plugin_name":"VARCHAR","severity":"INTEGER"}}]}}').vulnerabilities, recursive := true)
+  FROM scanner_docs WHERE doc_type = 'host'),
+one AS (
+  SELECT h.scan_id, h.hostname, h.host_id, plugin_id, plugin_name, severity
+  FROM h JOIN v ON v.scan_id = h.scan_id AND v.host_id = h.host_id WHERE plugin_id IS NOT NULL
+  QUALIFY 1 = row_number() OVER (PARTITION BY h.scan_id, h.hostname, plugin_id
+    ORDER BY severity DESC NULLS LAST, plugin_name DESC NULLS LAST)),
+o AS (
+  SELECT scan_id, host_id, plugin_id, list_sort(list(DISTINCT t)) AS outputs FROM (
+    SELECT scan_id, host_id, plugin_id,
+      unnest(json_transform(body, '{{"outputs":[{{"plugin_output":"VARCHAR"}}]}}').outputs).plugin_output AS t
+    FROM scanner_docs WHERE doc_type = 'output') WHERE t IS NOT NULL GROUP BY ALL),
+e AS (
+  SELECT scan_id, max(json_transform(body, '{{"info":{{"scan_end":"BIGINT"}}}}').info.scan_end) AS t
+  FROM scanner_docs WHERE doc_type = 'scan' GROUP BY scan_id)
+SELECT one.scan_id, hostname, one.plugin_id, plugin_name, severity, coalesce(outputs, []), to_timestamp(e.t)
+FROM one LEFT JOIN o ON o.scan_id = one.scan_id AND o.host_id = one.host_id AND o.plugin_id = one.plugin_id
+LEFT JOIN e ON e.scan_id = one.scan_id
+"""
+
 SCAN_STATUS_COUNTS_SQL = f"SELECT status, count(*) AS scans FROM ({SCAN_SUMMARY_SQL}) GROUP BY status"
 
 RESULT_PLUGINS = [41028, 10079, 20007]
@@ -177,6 +204,17 @@ def scan_export_manifest(spark: SparkSession, data_dir: str, out_dir: str | None
     return manifest.select("scan_id", "path")
 
 
+def saved_scans_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Import the findings of completed scans from saved scanner responses, for scans that were
+    never exported as files, and publish hosts, vulns and their references as inventory tables."""
+    root = out_dir or new_work_dir(spark, "saved-scans")
+    findings = written(sc.saved_findings(table(spark, data_dir, "scanner_docs")), new_snapshot_path(root, "findings"))
+    tables = nessus_inventory(sc.saved_finding_items(findings))
+    publish(spark, new_snapshot_path(root), {name: tables[name] for name in ("hosts", "vulns", "refs", "vulns_refs")},
+            sort_within={"hosts": ["id"], "vulns": ["host_id", "id"]})
+    return findings
+
+
 def scan_severity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per saved scan: hosts, findings per severity level and distinct plugins."""
     return sc.scan_severity_summary(table(spark, data_dir, "scanner_docs"))

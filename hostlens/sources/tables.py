@@ -88,7 +88,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "vulns_refs": VULNS_REFS, "web_results": WEB_RESULTS, "web_pages": WEB_PAGES,
     "dir_logs": DIR_LOGS, "rule_lines": RULE_LINES, "scanner_docs": SCANNER_DOCS,
     "nmap_hosts": NMAP_HOSTS, "nessus_hosts": NESSUS_HOSTS,
-    "nessus_rescans": NESSUS_HOSTS,
+    "nmap_rescans": NMAP_HOSTS, "nessus_rescans": NESSUS_HOSTS,
 }
 
 

@@ -14,7 +14,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 from hostlens.session import local_session
 
 TABLES = ["hosts", "services", "vulns", "refs", "vulns_refs", "web_results", "web_pages",
-          "dir_logs", "rule_lines", "scanner_docs", "nmap_hosts", "nessus_hosts", "nessus_rescans"]
+          "dir_logs", "rule_lines", "scanner_docs", "nmap_hosts", "nmap_rescans", "nessus_hosts", "nessus_rescans"]
 
 
 def data_root() -> Path:
