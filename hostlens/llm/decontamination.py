@@ -25,11 +25,13 @@ from pyspark.sql import functions as F
 from hostlens.llm.shingles import PLAIN, mixed, word_hashes
 from hostlens.llm.tables import read_table
 
-MASKS = ("1101011", "11001011", "111010001")
-"""Windows of 7 to 9 words; 1 marks the positions that are read."""
+MASKS = ("111011", "1101011", "11001011", "111010001")
+"""Windows of 6 to 9 words; 1 marks the positions that are read."""
 STRETCH = 16
 SHARE = 0.8
-SHORTEST = 5
+SHORTEST = 4
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+"""Characters of scripts without blanks: each is a word of its own."""
 BLOCK_BYTES = 16 << 20
 
 _TABLE_BITS = 22
@@ -40,9 +42,12 @@ class _Seeds:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.ids, self.words = [], []
-        for first, words, bounds in _words(pa.array([text for _, text in items], pa.string())):
+        texts = pa.array([text for _, text in items], pa.string())
+        # a character says less than a word: two count as one word
+        spare = pc.count_substring_regex(texts, UNSPACED).to_numpy(zero_copy_only=False) / 2
+        for first, words, bounds in _words(texts):
             for i in range(len(bounds) - 1):
-                if bounds[i + 1] - bounds[i] >= SHORTEST:
+                if bounds[i + 1] - bounds[i] - spare[first + i] >= SHORTEST:
                     self.ids.append(items[first + i][0])
                     self.words.append(words[bounds[i]:bounds[i + 1]])
         spans = [len(m) for m in MASKS]
@@ -102,8 +107,11 @@ class _Seeds:
 
 
 def _words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Hashes of runs of letters and digits, whatever their case."""
-    return word_hashes(pc.utf8_lower(texts), PLAIN)
+    """Hashes of runs of letters and digits, whatever their case, and of single ``UNSPACED`` characters."""
+    texts = pc.utf8_lower(texts)
+    if pc.any(pc.match_substring_regex(texts, UNSPACED)).as_py():
+        texts = pc.replace_substring_regex(texts, UNSPACED, r" \1 ")
+    return word_hashes(texts, PLAIN)
 
 
 def _masked(words: np.ndarray, mask: str) -> np.ndarray:
@@ -158,7 +166,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``passage_words`` and ``first_word`` (its place in the document, from 0).  Case and
     punctuation are ignored.  Null and empty texts share nothing.  Items of fewer than 16 words must
     be held whole, up to one word in five; below 9 words an exact copy is needed to find
-    them, and those under 5 words are skipped, as they also occur by chance.  Repeated
+    them, and those under 4 words are skipped, as they also occur by chance.  In scripts
+    without blanks each character is a word, and 8 characters are the least.  Repeated
     documents give repeated rows, repeated items do not.
     """
     spark = docs.sparkSession

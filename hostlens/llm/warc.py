@@ -3,7 +3,7 @@
 ``spark.read.format("warc")`` lists the archive files under a path and plans partitions of
 whole files.  Each task parses record headers first.  Conditions on the record type and on
 other header columns are tested there, and the content of records that they reject is
-skipped, unread in plain files and undecoded in compressed ones.  The payload is also
+skipped: unread in plain files, undecoded in the compressed ones that this module writes.  The payload is also
 skipped if the schema asked for does not name it.
 
 ``df.write.format("warc")`` writes one file per task under a temporary name and gives the
@@ -16,6 +16,7 @@ from __future__ import annotations
 import gzip
 import io
 import re
+import struct
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -42,6 +43,10 @@ HEADERS = {"record_id": "warc-record-id", "record_type": "warc-type", "target_ur
 SUFFIXES = (".warc", ".warc.gz")
 PARTITION_BYTES = 128 << 20
 BATCH_BYTES = 16 << 20
+READ_BYTES = 1 << 20
+PEEK_BYTES = 16 << 10
+LENGTH_FIELD = b"HL\x08\x00"
+"""Name and size of the gzip header field that holds a member's length."""
 REVISIT_BYTES = 1000
 """Equal payloads of at least this size are stored once."""
 
@@ -130,6 +135,44 @@ def read_records(stream: BinaryIO, tests: list[Callable[[dict], bool]], payload:
         yield row
 
 
+def _member(record: bytes) -> bytes:
+    """``record`` as a gzip member whose header tells its own length, so readers can pass over it."""
+    deflate = zlib.compressobj(wbits=-15)
+    body = deflate.compress(record) + deflate.flush()
+    length = 10 + 2 + 12 + len(body) + 8
+    return b"".join([b"\x1f\x8b\x08\x04\0\0\0\0\0\xff", struct.pack("<H", 12), LENGTH_FIELD, struct.pack("<Q", length),
+                     body, struct.pack("<II", zlib.crc32(record), len(record) & 0xFFFFFFFF)])
+
+
+def compressed_records(raw: BinaryIO, tests: list[Callable[[dict], bool]], payload: bool) -> Iterator[dict]:
+    """The records of a ``.warc.gz`` archive that pass all tests.
+
+    Where members tell their length, only the first bytes of a record are inflated to test its
+    headers, and the file position moves past what is not wanted.  Archives of other tools
+    are inflated throughout, as nothing else shows where a record ends.
+    """
+    at = 0
+    while start := raw.read(PEEK_BYTES):
+        if start[12:16] != LENGTH_FIELD or start[:4] != b"\x1f\x8b\x08\x04":
+            raw.seek(at)
+            yield from read_records(gzip.GzipFile(fileobj=raw), tests, payload)
+            return
+        length, = struct.unpack("<Q", start[16:24])
+        inflate = zlib.decompressobj(31)
+        head = inflate.decompress(start[:length], PEEK_BYTES)
+        if inflate.eof or head.count(b"\r\n\r\n") > 1:  # both record and HTTP headers are whole
+            rows = list(read_records(io.BytesIO(head), tests, payload and inflate.eof))
+            done = inflate.eof or not rows or not payload
+        else:
+            rows, done = [], False
+        if not done:
+            raw.seek(at)
+            rows = read_records(gzip.GzipFile(fileobj=io.BytesIO(raw.read(length))), tests, payload)
+        yield from rows
+        at += length
+        raw.seek(at)
+
+
 @dataclass
 class _Files(ds.InputPartition):
     paths: list[str]
@@ -172,8 +215,8 @@ class WarcReader(ds.DataSourceReader):
         rows, size = [], 0
         for path in partition.paths:
             with system.open_input_file(path) as raw:
-                stream = gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw
-                for row in read_records(stream, self.tests, "payload" in target.names):
+                records = compressed_records if path.endswith(".gz") else read_records
+                for row in records(io.BufferedReader(raw, READ_BYTES), self.tests, "payload" in target.names):
                     rows.append(row)
                     size += 500 + len(row["payload"] or b"")
                     if size > BATCH_BYTES:
@@ -221,9 +264,7 @@ class WarcWriter(ds.DataSourceArrowWriter):
             for batch in iterator:
                 for i in range(batch.num_rows):  # row by row: one payload in memory at a time
                     # each record is a gzip member of its own, as archive tools expect
-                    member = zlib.compressobj(wbits=31)
-                    record = record_bytes(batch.slice(i, 1).to_pylist()[0], self.date)
-                    out.write(member.compress(record) + member.flush())
+                    out.write(_member(record_bytes(batch.slice(i, 1).to_pylist()[0], self.date)))
         return _Written(name)
 
     def commit(self, messages: list[_Written | None]) -> None:
@@ -237,7 +278,11 @@ class WarcWriter(ds.DataSourceArrowWriter):
 
 
 class WarcDataSource(ds.DataSource):
-    """Options: ``path``, a file or folder in any store that Arrow can open; ``partitionBytes``."""
+    """Options: ``path``, a file or folder in any store that Arrow can open; ``partitionBytes``.
+
+    Load the archive anew for each query: Spark keeps the conditions that one query handed to a
+    loaded DataFrame for later queries on that DataFrame.
+    """
 
     @classmethod
     def name(cls) -> str:

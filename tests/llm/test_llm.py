@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import itertools
 import math
 import random
@@ -155,6 +156,26 @@ def test_overlaps_survive_replaced_words(spark, odd_docs, no_docs):
     assert decontamination.benchmark_overlaps(docs, tests.limit(0)).isEmpty()
 
 
+@pytest.mark.parametrize("length,changed", [(9, 1), (10, 2), (15, 3)])
+def test_overlaps_survive_changed_words_at_any_place(spark, length, changed):
+    rng = random.Random(length)
+    item = words(rng, length).split()
+    places = list(itertools.combinations(range(length), changed))
+    texts = [" ".join("changed" if i in at else w for i, w in enumerate(item)) for at in places]
+    docs = spark.createDataFrame([(i, f"{words(rng, 5)} {t} {words(rng, 5)}") for i, t in enumerate(texts)], "doc_id long, text string")
+    tests = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert decontamination.benchmark_overlaps(docs, tests).count() == len(places)
+
+
+def test_overlaps_of_short_items_and_scripts_without_blanks(spark):
+    items = ["Four words are enough", "地球绕着太阳转一圈需要多长时间", "人工智能", "in the end"]
+    texts = [f"before {items[0].lower()}, after", f"问题：{items[1]}？", f"关于{items[2]}的文章", "this is in the end clean", None, "太阳"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tests = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = decontamination.benchmark_overlaps(docs, tests).select("doc_id", "item_id").collect()
+    assert sorted(map(tuple, got)) == [(0, 0), (1, 1)]
+
+
 def test_top_k_equals_full_scoring(spark):
     rng = np.random.default_rng(4)
     values = rng.integers(-3, 4, (400, 6))  # small numbers give many ties
@@ -326,6 +347,31 @@ def test_warc_skips_rejected_content():
     assert re.fullmatch("u:1", rows[0]["record_id"])
 
 
+def test_warc_reads_plain_archives(spark, tmp_path):
+    warc.register_warc(spark)
+    record = b"WARC/1.0\r\nWARC-Type: %s\r\nWARC-Record-ID: <u:1>\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
+    (tmp_path / "a.warc").write_bytes(record % b"warcinfo" + record % b"resource")
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(record % b"warcinfo") + gzip.compress(record % b"resource"))
+    wanted = spark.read.format("warc").load(str(tmp_path)).where("record_type = 'resource'")
+    assert [bytes(r["payload"]) for r in wanted.collect()] == [b"hello"] * 2
+    assert len(spark.read.format("warc").load(str(tmp_path)).collect()) == 4
+
+
+def test_warc_does_not_inflate_rejected_payloads():
+    noise = random.Random(4).randbytes(100_000)
+    rows = [{"record_id": f"u:{i}", "record_type": kind, "payload": noise} for i, kind in enumerate(["resource", "response"])]
+    first, second = (warc._member(warc.record_bytes(r, "2024-01-01T00:00:00Z")) for r in rows)
+    # deliberately damaged content: inflating it would fail
+    damaged = first[:50_000] + bytes(20_000) + first[70_000:]
+    wanted = [lambda row: row["record_type"] == "response"]
+    got = list(warc.compressed_records(io.BytesIO(damaged + second), wanted, True))
+    assert [(r["record_id"], r["payload"]) for r in got] == [("u:1", noise)]
+    with pytest.raises(Exception):
+        list(warc.compressed_records(io.BytesIO(damaged + second), [], True))
+    assert [r["payload_length"] for r in warc.compressed_records(io.BytesIO(damaged + second), [], False)] == [100_000] * 2
+    assert gzip.decompress(second).endswith(noise + b"\r\n\r\n")
+
+
 def test_words_need_a_letter_and_stay_short():
     assert language.words_of("́̂ 12 !") == [] == language.words_of(None)
     assert language.words_of("Café x") == ["café", "x"]
