@@ -47,11 +47,17 @@ def mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The mix: each document as often as its source's target asks for.
 
     One row per copy, numbered by ``copy``; ``taken`` is the row's words, ``size``,
-    ``source_size`` and ``target`` are as in ``mix_copies``.
+    ``source_size`` and ``target`` are as in ``mix_copies``.  Columns of the documents with one
+    of these names are replaced.  Documents may have no id or share one; exactly repeated rows
+    get the same number of copies.
     """
-    plan = mix_copies(docs).where("copies > 0").dropDuplicates(["doc_id"])
-    return docs.join(plan, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))) \
-        .drop("copies").withColumn("taken", F.col("size"))
+    row = F.struct("doc_id", F.xxhash64("text", "source").alias("content"))
+    plan = mix_copies(docs.select(row.alias("doc_id"), "text", "source")).where("copies > 0") \
+        .groupBy(F.col("doc_id").alias("row")).agg(*(F.max(c).alias(c) for c in ("size", "source_size", "target", "copies")))
+    own = docs.drop("size", "source_size", "target", "copy", "taken")
+    rows = own.select(row.alias("row"), F.struct("*").alias("doc")).join(plan, "row")
+    return rows.select("doc.*", "size", "source_size", "target", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"),
+                       F.col("size").alias("taken"))
 
 
 STAGES = [("toxicity", toxicity), ("line dedup", line_dedup), ("near dedup", near_dedup),
