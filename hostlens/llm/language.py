@@ -13,6 +13,7 @@ sent to all tasks, which spares most of a text the joins and changes no result.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
@@ -32,13 +33,17 @@ LONGEST = 5
 UNDETERMINED = "und"
 # longer runs, as in scripts without blanks, are read in pieces
 _LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]{0,999}")
+# the same for texts of Latin letters and common punctuation, in half the time
+_LATIN = re.compile(f"[{''.join(chr(c) for c in range(0x300) if chr(c).isalpha())}]{{1,1000}}")
+_BEYOND_LATIN = re.compile("[^\0-\u02ff\u2000-\u206f\u20a0-\u20bf]")
 _FLUSH = 150_000
 _ASKED = 50_000
 
 
 def words_of(text: str | None) -> list[str]:
     """Runs of letters, which may carry marks, in lower case."""
-    return _LETTERS.findall(text.lower()) if text else []
+    text = (text or "").lower()
+    return (_LETTERS if _BEYOND_LATIN.search(text) else _LATIN).findall(text)
 
 
 def _sequences(word: str) -> Iterator[str]:

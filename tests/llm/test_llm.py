@@ -373,6 +373,8 @@ def test_warc_does_not_inflate_rejected_payloads():
 
 
 def test_words_need_a_letter_and_stay_short():
+    every = "".join(map(chr, range(0x300))) + "„Straße“ – 5 € x²"
+    assert language.words_of(every) == language.words_of(every + "。")
     assert language.words_of("́̂ 12 !") == [] == language.words_of(None)
     assert language.words_of("Café x") == ["café", "x"]
     assert [len(w) for w in language.words_of("a" * 2500)] == [1000, 1000, 500]
