@@ -8,7 +8,8 @@ format and by the text around it.  They learn from the corpus itself: what the c
 patterns found is personal, proposals that fit no pattern are not.  What fits a pattern but
 fails its check (a mistyped card number, say) and what is written like a phone number
 without a country code are left for the model to judge.  A
-threshold per kind, set on examples that the trees have not seen, selects what is added.
+threshold per kind selects what is added.  Every example teaches the trees and every example
+counts for the thresholds, scored there by trees that have not seen its text.
 
 All work is done by DataFrame expressions and Spark ML.  Only spans and a few characters
 around them leave the scan, never whole texts.
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -44,8 +45,6 @@ GENERATORS = {
 """In order of preference where chosen proposals overlap."""
 DIGITS = (7, 19)
 """How many digits an added number has: fewer say little, more are several numbers in a row."""
-EXAMPLES = 20_000
-"""Expected number of proposals of each label that trees and thresholds learn from, half each."""
 PRECISION = 0.98
 FEATURES = ["digits", "letters", "length", "groups", "longest", "dots", "spaces", "dashes", "plus",
             "brackets", "at", "cue", "version", "tied"]
@@ -124,7 +123,7 @@ def _beside(rows: DataFrame, taken: DataFrame) -> DataFrame:
 def _thresholds(scored: DataFrame) -> dict[str, float]:
     """For each kind, the lowest score from which on ``PRECISION`` of the examples are personal."""
     bins = scored.groupBy("kind", F.floor(F.col("score") * 100).alias("bin")).agg(
-        F.sum("label").alias("good"), F.count(F.lit(1)).alias("n"))
+        F.sum(F.col("label") * F.col("n")).alias("good"), F.sum("n").alias("n"))
     above = Window.partitionBy("kind").orderBy(F.desc("bin"))
     share = F.sum("good").over(above) / F.sum("n").over(above)
     rows = bins.withColumn("share", share).where(F.col("share") >= PRECISION).groupBy("kind").agg(
@@ -132,6 +131,19 @@ def _thresholds(scored: DataFrame) -> dict[str, float]:
     return {r["kind"]: max(0.5, r["bin"] / 100) for r in rows}
 
 
+def _trees(examples: DataFrame) -> GBTClassificationModel:
+    """Trees that learn from all examples, each as often as it occurs."""
+    total = {r["label"]: r["n"] for r in examples.groupBy("label").agg(F.sum("n").alias("n")).collect()}
+    # both labels weigh the same, so the rarer one is not crowded out
+    size = F.when(F.col("label") == 1, total[1.0]).otherwise(total[0.0])
+    weighted = examples.withColumn("weight", F.col("n") * sum(total.values()) / (2 * size))
+    return GBTClassifier(maxIter=10, maxDepth=3, seed=7, cacheNodeIds=False, weightCol="weight").fit(weighted)
+
+
+def _score(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
+    return model.transform(rows).withColumn("score", vector_to_array("probability")[1])
+
+
 def _added(proposals: DataFrame, raw: DataFrame, base: DataFrame) -> DataFrame:
     """Proposals that the trees take for personal data, beside the base spans."""
     described = _described(proposals)
@@ -141,29 +153,26 @@ def _added(proposals: DataFrame, raw: DataFrame, base: DataFrame) -> DataFrame:
     rows = staged(_beside(open_rows, raw.select("_row", "start", "end")), "pii-proposals")
     dialled = F.col("found").rlike(f"^(?:{GENERATORS['dialled']})$")
     labelled = rows.where(~F.col("_open") | (F.col("_free") & ~dialled)).withColumn("label", (~F.col("_open")).cast("double"))
-    counts = {r["label"]: r["n"] for r in labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if len(counts) < 2:
+    # equal examples become one row with their number: a small table that still holds them all
+    half = F.pmod(F.xxhash64("_row"), F.lit(2)).alias("half")
+    counted = staged(labelled.groupBy(half, "kind", "label", *FEATURES).agg(F.count(F.lit(1)).alias("n"))
+                     .hint("rebalance"), "pii-examples")
+    seen = {(r["half"], r["label"]) for r in counted.select("half", "label").distinct().collect()}
+    # a half is scored by trees that learn from the other one, which needs both labels for that
+    scorable = [i for i in (0, 1) if {(1 - i, 0.0), (1 - i, 1.0)} <= seen and seen & {(i, 0.0), (i, 1.0)}]
+    if not scorable:
         return rows.limit(0).select("_row", "kind", "start", "end")
-    # thinned out by hash to EXAMPLES of each label, so the rarer one is not crowded out
-    draw = F.pmod(F.xxhash64("_row", "start", F.lit(7)), F.lit(1 << 20))
-    keep = reduce(lambda a, b: a | b, [(F.col("label") == label) & (draw < min(1.0, EXAMPLES / n) * (1 << 20))
-                                       for label, n in counts.items()])
-    sample = staged(labelled.where(keep).withColumn("part", F.pmod(F.xxhash64("_row"), F.lit(2))), "pii-examples")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    learn, check = (assembler.transform(sample.where(F.col("part") == i)) for i in (0, 1))
-    if learn.select("label").distinct().count() < 2:
-        return rows.limit(0).select("_row", "kind", "start", "end")
-    model = GBTClassifier(maxIter=10, maxDepth=3, seed=7, cacheNodeIds=False).fit(learn.coalesce(1))
-
-    def score(df: DataFrame) -> DataFrame:
-        return model.transform(df).withColumn("score", vector_to_array("probability")[1])
-
-    limits = _thresholds(score(check).select("kind", "label", "score"))
+    examples = assembler.transform(counted)
+    scored = [_score(_trees(examples.where(F.col("half") != i)), examples.where(F.col("half") == i))
+              .select("kind", "label", "n", "score") for i in scorable]
+    limits = _thresholds(reduce(DataFrame.unionByName, scored))
+    model = _trees(examples)
     chosen = F.lit(False)
     for kind, limit in limits.items():
         chosen |= (F.col("kind") == kind) & (F.col("score") >= limit)
     chosen &= (F.col("at") > 0) | F.col("digits").between(*DIGITS)
-    found = staged(score(assembler.transform(rows.where("_open"))).where(chosen)
+    found = staged(_score(model, assembler.transform(rows.where("_open"))).where(chosen)
                    .select("_row", "generator", "kind", "start", "end"), "pii-found")
     added = found.limit(0).drop("generator")
     for generator in GENERATORS:

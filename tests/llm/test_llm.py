@@ -281,6 +281,18 @@ def test_personal_data_finds_national_phone_numbers(spark):
     assert all(len(got[i]) == 1 for i in range(300))
 
 
+def test_personal_data_thresholds_count_every_example(spark):
+    rng = random.Random(3)
+    # all addresses and numbers are made up; one in twenty tokens of this form is no address
+    rows = []
+    for i in range(1000):
+        tokens = ["abc@defg.hi", "abc@defg.hi", *(f"{rng.randrange(10, 99)}-{rng.randrange(10, 99)}" for _ in range(60))]
+        rows.append(" a ".join(["a", *tokens, *(["ab.cd@efghi"] if i % 10 == 0 else []), "a"]))
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = pii.personal_data(docs).select(F.sum(F.size("base")), F.sum(F.size("spans"))).first()
+    assert tuple(got) == (2000, 2000)
+
+
 def test_url_rules_and_models(spark):
     urls = {1: "http://X.Example.ORG/es/1", 2: "https://a.org/?q", 3: "http://borg/", 4: None, 5: "no scheme",
             6: "http://org", 7: "http://a.com/de/#x", 8: "http://example.org/en/12"}
