@@ -1,12 +1,18 @@
 """A host holding a third of all findings: the join to hosts is split by
-adaptive execution, and results are unchanged."""
+adaptive execution, and results are unchanged.  Findings without a service:
+the merge spreads them over its tasks."""
 
 from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+from hostlens.operators.assessment import merge_everything
 from hostlens.plans.search import vulns_export_rows
-from hostlens.sources.tables import HOSTS, REFS, SERVICES, VULNS, VULNS_REFS
+from hostlens.sources.nessus import nessus_items
+from hostlens.sources.nmap import nmap_observations
+from hostlens.sources.tables import HOSTS, NESSUS_HOSTS, NMAP_HOSTS, REFS, SERVICES, VULNS, VULNS_REFS, Inventory
 
 SKEW_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -49,3 +55,31 @@ def test_hot_host_join_is_split_and_exact(spark):
     want = Counter((by_id[h][1], by_id[h][2], None, name, names[1 + v % 2], info)
                    for v, h, _, name, info, _ in vulns)
     assert got == want
+
+
+def test_findings_without_service_are_spread_and_exact(spark):
+    # a made-up inventory for the test: two host rows of one address, whose services merge
+    rows = {"hosts": [(i, "10.0.0.1", *[None] * 8) for i in (1, 2)],
+            "services": [(i, i, 22, "tcp", "open", "ssh", "", None) for i in (1, 2)],
+            "vulns": [(v, 2, 2 if v % 10 == 0 else None, "plugin", "", None) for v in range(1, 401)],
+            "refs": [], "vulns_refs": []}
+    schemas = {"hosts": HOSTS, "services": SERVICES, "vulns": VULNS, "refs": REFS, "vulns_refs": VULNS_REFS}
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    old = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        merged = merge_everything(Inventory(**{k: spark.createDataFrame(v, schemas[k]) for k, v in rows.items()}),
+                                  nmap_observations(spark.createDataFrame([], NMAP_HOSTS)),
+                                  nessus_items(spark.createDataFrame([], NESSUS_HOSTS)))
+        got = merged.vulns.select("id", "host_id", "service_id", F.spark_partition_id().alias("task")).collect()
+        [service] = merged.services.collect()
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert sorted((r["id"], r["host_id"], r["service_id"]) for r in got) == \
+        [(v, 1, service["id"] if v % 10 == 0 else None) for v in range(1, 401)]
+    assert len({r["task"] for r in got if r["service_id"] is None}) > 1
