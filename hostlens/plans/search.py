@@ -207,7 +207,9 @@ def vulns_export_rows(hosts: DataFrame, services: DataFrame, vulns: DataFrame,
     v = vulns.join(hosts.select(F.col("id").alias("host_id"), "address",
                                 F.col("name").alias("hostname")), "host_id")
     lists = sr.ref_name_lists(vulns_refs, refs).withColumnRenamed("vuln_id", "id")
-    j = (v.join(services.select(F.col("id").alias("service_id"), "port"), "service_id", "left")
+    # findings about a whole host have no service: their own ids spread them over the tasks
+    of_service = (F.coalesce(v["service_id"], v["id"]) == F.col("service")) & v["service_id"].isNotNull()
+    j = (v.join(services.select(F.col("id").alias("service"), "port"), of_service, "left")
          .join(lists, "id", "left"))
     return j.select(F.col("address").alias("Host"), F.col("hostname").alias("Hostname"),
                     F.col("port").alias("Port"), F.col("name").alias("Vulnerability"),
@@ -220,8 +222,8 @@ def services_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None
     (network order) and port; returns the rows read back from the file."""
     rows = services_export_rows(table(spark, data_dir, "hosts"), table(spark, data_dir, "services"))
     path = f"{out_dir or new_work_dir(spark, 'export')}/services.csv"
-    write_csv(rows, path, [ip_sort_key(F.col("Host")), F.col("Port")], single_file)
-    return read_csv_export(spark, path, SERVICES_EXPORT_SCHEMA)
+    ranges = write_csv(rows, path, [ip_sort_key(F.col("Host")), F.col("Port")], single_file)
+    return read_csv_export(spark, path, SERVICES_EXPORT_SCHEMA, ranges)
 
 
 def vulns_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -232,8 +234,8 @@ def vulns_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
                              table(spark, data_dir, "vulns"), table(spark, data_dir, "vulns_refs"),
                              table(spark, data_dir, "refs"))
     path = f"{out_dir or new_work_dir(spark, 'export')}/vulns.csv"
-    write_csv(rows, path, [ip_sort_key(F.col("Host")), F.col("Vulnerability")], single_file)
-    return read_csv_export(spark, path, VULNS_EXPORT_SCHEMA)
+    ranges = write_csv(rows, path, [ip_sort_key(F.col("Host")), F.col("Vulnerability")], single_file)
+    return read_csv_export(spark, path, VULNS_EXPORT_SCHEMA, ranges)
 
 
 def hosts_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -246,5 +248,5 @@ def hosts_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
         ("os_flavor", "OS Flavor"), ("purpose", "Purpose"), ("mac", "MAC"), ("info", "Info"),
         ("comments", "Comments"), ("service_count", "Open Services")]])
     path = f"{out_dir or new_work_dir(spark, 'export')}/hosts.csv"
-    write_csv(rows, path, [ip_sort_key(F.col("Address")), F.col("Hostname")], single_file)
-    return read_csv_export(spark, path, HOSTS_EXPORT_SCHEMA)
+    ranges = write_csv(rows, path, [ip_sort_key(F.col("Address")), F.col("Hostname")], single_file)
+    return read_csv_export(spark, path, HOSTS_EXPORT_SCHEMA, ranges)
